@@ -51,6 +51,17 @@ class BookRun:
         self.by_fund = by_fund
         self.include_stock = include_stock
 
+    def materialize(self, path: str) -> None:
+        """Write the netted and priced positions below ``path`` and read them
+        back, so every report table starts from stored rows instead of
+        recomputing (and, after a lost executor, re-reading) the whole input."""
+        self.netted.write.mode("overwrite").parquet(f"{path}/netted")
+        self.__dict__["netted"] = self.netted.sparkSession.read.parquet(f"{path}/netted")
+        for name in ("unexpired", "enriched", "priced"):
+            self.__dict__.pop(name, None)
+        self.priced.write.mode("overwrite").parquet(f"{path}/priced")
+        self.__dict__["priced"] = self.priced.sparkSession.read.parquet(f"{path}/priced")
+
     @cached_property
     def netted(self) -> DataFrame:
         return P.net_positions(self.positions, self.by_fund)

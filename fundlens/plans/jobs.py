@@ -409,3 +409,70 @@ def holdings_links(spark: SparkSession, root: str) -> DataFrame:
 def redirect_targets(spark: SparkSession, root: str) -> DataFrame:
     """The intraday file target of each intraday page."""
     return PG.redirect_targets(Landed(spark, root).site_pages).select("fetch_id", "target_url", "reason")
+
+
+# ---------------------------------------------------------------- stored tables
+def holdings_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Type every landed holdings day into the archive table and return it."""
+    from fundlens.session import run_dir
+    from fundlens.sources.ingest import HoldingsArchive
+
+    archive = HoldingsArchive(spark, run_dir(spark, "holdings_ingest"))
+    archive.ingest(Landed(spark, root).holding_rows)
+    return archive.table().select(*HS.HOLDING_COLUMNS, "valid")
+
+
+def incremental_archive_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the typed holdings archive up to date a batch of days at a time."""
+    from fundlens.session import run_dir
+    from fundlens.sources.ingest import HoldingsArchive
+
+    archive = HoldingsArchive(spark, run_dir(spark, "incremental_archive_refresh"))
+    archive.refresh(Landed(spark, root).holding_rows)
+    return archive.table().select(*HS.HOLDING_COLUMNS, "valid")
+
+
+def trades_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Type every landed intraday line into the trades table and return it."""
+    from fundlens.session import run_dir
+    from fundlens.sources.ingest import TradesArchive
+
+    archive = TradesArchive(spark, run_dir(spark, "trades_ingest"))
+    archive.ingest(Landed(spark, root).trade_rows)
+    return archive.table().select(*TS.TRADE_COLUMNS)
+
+
+def market_data_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Flatten every landed chain response into the chains table and return it."""
+    from fundlens.session import run_dir
+    from fundlens.sources.ingest import ChainArchive
+
+    archive = ChainArchive(spark, run_dir(spark, "market_data_ingest"))
+    archive.ingest(Landed(spark, root).chain_responses)
+    return archive.table().select(*feeds.CHAIN_COLUMNS)
+
+
+def snapshot_download_run(spark: SparkSession, root: str) -> DataFrame:
+    """The files each day's download saves, with failures and pages without a
+    target stored beside the day's manifest."""
+    from fundlens.session import run_dir
+    from fundlens.sources import store
+
+    out = run_dir(spark, "snapshot_download_run")
+    pages = Landed(spark, root).site_pages
+    links = PG.holdings_links(pages).select(
+        F.to_date("fetched_at").alias("fetch_day"), "fund", F.lit("holdings").alias("kind"), "url", "file_name"
+    )
+    targets = PG.redirect_targets(pages)
+    intraday = targets.filter(F.col("target_url").isNotNull()).select(
+        F.to_date("fetched_at").alias("fetch_day"), F.lit(None).cast("string").alias("fund"),
+        F.lit("intraday").alias("kind"), F.col("target_url").alias("url"), F.lit(None).cast("string").alias("file_name"),
+    )
+    manifest = links.unionByName(intraday).dropDuplicates(["fetch_day", "fund", "kind", "url"])
+    store.write_days(manifest, f"{out}/manifest", "fetch_day")
+    failed = pages.filter(F.col("status") != 200).select(
+        F.to_date("fetched_at").alias("fetch_day"), "fetch_id", "fund", "kind", "url", "status"
+    )
+    failed.write.mode("overwrite").parquet(f"{out}/failed_fetches")
+    targets.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/rejected_pages")
+    return spark.read.parquet(f"{out}/manifest").select("fetch_day", "fund", "kind", "url", "file_name")
