@@ -42,36 +42,49 @@ def is_fund_option(col: Column) -> Column:
     return col.rlike(FUND_OPTION_PATTERN)
 
 
-def fund_option_terms(col: Column) -> dict[str, Column]:
-    """Contract terms of a fund-format symbol; all null when it does not match.
+# The fund pattern with its last two strike digits captured too (capturing does
+# not change what matches), anchored so that one replace packs the leftmost
+# match's groups: root, date digits, side, cut strike digits, dropped digits.
+_FUND_PACKED = r"(?s)^.*?\d*([a-zA-Z]+)\s+(\d+)([C|P])(\d+\.?\d*)(\d{2}).*$"
+_SEP = "#"
+
+
+def fund_option_parts(col: Column) -> Column:
+    """The five groups of the first fund-pattern match as an array, or null.
+
+    One regular-expression replace parses the symbol, instead of one search
+    per group.
+    """
+    packed = F.regexp_replace(col, _FUND_PACKED, _SEP.join(f"${i}" for i in range(1, 6)))
+    return F.when(is_fund_option(col), F.split(packed, _SEP))
+
+
+def terms_from_parts(parts: Column) -> dict[str, Column]:
+    """Contract terms from ``fund_option_parts``; all null for a non-option.
 
     ``expiry`` is null when the date digits are not a valid ``yyMMdd``
     (two-digit years read as 20yy).  ``strike`` is the one-decimal cut the
     monitor prices at; ``strike_exact`` reads all eight digits after the side.
     """
-    root = _group(col, FUND_OPTION_PATTERN, 1)
-    date_digits = _group(col, FUND_OPTION_PATTERN, 2)
-    side = _group(col, FUND_OPTION_PATTERN, 3)
-    cut = _group(col, FUND_OPTION_PATTERN, 4)
-    exact_digits = F.regexp_extract(
-        F.regexp_extract(col, FUND_OPTION_PATTERN, 0), r"[C|P](\d{1,8})\d*$", 1
-    )
-    expiry = F.when(
-        F.length(date_digits) == 6, F.call_function("try_to_date", date_digits, F.lit("yyMMdd"))
-    )
+    root, date_digits, side, cut, dropped = (F.get(parts, i) for i in range(5))
+    exact_digits = F.substring(F.concat(cut, dropped), 1, 8)
     return {
         "underlying": root,
         "date_digits": date_digits,
-        "expiry": expiry,
+        "expiry": F.when(
+            F.length(date_digits) == 6, F.call_function("try_to_date", date_digits, F.lit("yyMMdd"))
+        ),
         "call_put": F.when(side.isNull(), None).when(side == "C", "CALL").otherwise("PUT"),
         "strike": (cut.try_cast("decimal(20,4)") / 10).try_cast(PRICE),
-        "strike_exact": F.when(
-            cut.isNotNull() & (exact_digits != ""),
-            (exact_digits.try_cast("decimal(20,4)") / 1000).try_cast(PRICE),
-        ),
+        "strike_exact": (exact_digits.try_cast("decimal(20,4)") / 1000).try_cast(PRICE),
     }
 
 
+def fund_option_terms(col: Column) -> dict[str, Column]:
+    """Contract terms of a fund-format symbol (see ``terms_from_parts``)."""
+    return terms_from_parts(fund_option_parts(col))
+
+
 def classify_holding_symbol(col: Column) -> Column:
     """CASH, OPTION or STOCK, first match wins; null for a null symbol."""
     is_cash = F.lit(False)

@@ -15,8 +15,11 @@ TERM_COLUMNS = ["underlying", "expiry", "call_put", "strike", "strike_exact"]
 def with_terms(df: DataFrame, symbol_col: str = "symbol") -> DataFrame:
     """Adds underlying, expiry, call_put, strike (one-decimal cut) and
     strike_exact; ``date_digits`` keeps the raw expiry digits."""
-    terms = S.fund_option_terms(F.col(symbol_col))
-    return df.select("*", *[terms[c].alias(c) for c in ["date_digits", *TERM_COLUMNS]])
+    parsed = df.withColumn("_parts", S.fund_option_parts(F.col(symbol_col)))
+    terms = S.terms_from_parts(F.col("_parts"))
+    return parsed.select(
+        *[c for c in df.columns], *[terms[c].alias(c) for c in ["date_digits", *TERM_COLUMNS]]
+    )
 
 
 def contract_master(symbols: DataFrame, symbol_col: str = "symbol") -> DataFrame:

@@ -86,12 +86,17 @@ def option_chains(chain_responses: DataFrame) -> DataFrame:
     parsed once: side -> expiry key (``yyyy-MM-dd:days``) -> strike key -> list.
     """
     j = _decoded(F.col("body"), CHAIN_BODY_SCHEMA)
-    decoded = chain_responses.select(
+    decoded = chain_responses.filter(F.col("status") == 200).select(
         "response_id", "requested_at", "as_of", F.col("symbol").alias("underlying"), "status", j.alias("j")
-    ).filter(_usable(F.col("status"), F.col("j")))
-    sides = F.array(
-        F.struct(F.lit("CALL").alias("call_put"), F.col("j.callExpDateMap").alias("m")),
-        F.struct(F.lit("PUT").alias("call_put"), F.col("j.putExpDateMap").alias("m")),
+    )
+    # An unusable body explodes to no rows; testing it inside the generator
+    # (not in a filter) keeps the JSON parse to one per response.
+    sides = F.when(
+        _usable(F.col("status"), F.col("j")),
+        F.array(
+            F.struct(F.lit("CALL").alias("call_put"), F.col("j.callExpDateMap").alias("m")),
+            F.struct(F.lit("PUT").alias("call_put"), F.col("j.putExpDateMap").alias("m")),
+        ),
     )
     keep = ["response_id", "requested_at", "as_of", "underlying", F.col("j.underlyingPrice").alias("underlying_price")]
     by_side = decoded.select(*keep, F.explode(sides).alias("side"))
@@ -138,12 +143,13 @@ def chain_audit(chain_responses: DataFrame) -> DataFrame:
 def earnings_calendar(earnings_responses: DataFrame) -> DataFrame:
     """One row per calendar entry of every usable earnings response."""
     j = _decoded(F.col("body"), EARNINGS_BODY_SCHEMA)
-    decoded = earnings_responses.select(
+    decoded = earnings_responses.filter(F.col("status") == 200).select(
         "response_id", "requested_at", F.col("symbol").alias("underlying"), "status", j.alias("j")
-    ).filter(_usable(F.col("status"), F.col("j")))
+    )
+    entries = F.when(_usable(F.col("status"), F.col("j")), F.col("j.earningsCalendar"))
     return decoded.select(
         "response_id", "requested_at", "underlying",
-        F.posexplode("j.earningsCalendar").alias("seq", "e"),
+        F.posexplode(entries).alias("seq", "e"),
     ).select(
         "response_id",
         "requested_at",
@@ -171,10 +177,11 @@ def broker_positions(broker_accounts: DataFrame) -> DataFrame:
     j = _decoded(F.col("body"), ACCOUNT_BODY_SCHEMA)
     decoded = broker_accounts.select(
         "fetch_id", "fetched_at", "login_id", "account_seq", "account_hash", j.alias("j")
-    ).filter(F.col("j").isNotNull() & F.col("j")[CORRUPT].isNull())
+    )
+    readable = F.col("j").isNotNull() & F.col("j")[CORRUPT].isNull()
     flat = decoded.select(
         "fetch_id", "fetched_at", "login_id", "account_seq", "account_hash",
-        F.posexplode("j.securitiesAccount.positions").alias("position_no", "p"),
+        F.posexplode(F.when(readable, F.col("j.securitiesAccount.positions"))).alias("position_no", "p"),
     )
     asset = F.col("p.instrument.assetType")
     raw_symbol = F.col("p.instrument.symbol")
