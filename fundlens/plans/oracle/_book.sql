@@ -105,3 +105,76 @@ priced AS (
 valued AS (
   SELECT *, (price - intrinsic)::DECIMAL(12,4) AS extrinsic, CASE WHEN in_the_money THEN 1 ELSE 0 END AS itm FROM priced
 )
+,
+-- Non-blank lines of every intraday file, signed by their own side code.
+tlines AS (
+  SELECT snapshot_date, source_file, row_no, fund, ticker AS symbol, type AS side,
+    TRY_CAST(quantity AS DECIMAL(18,4)) AS quantity,
+    CASE WHEN type IN ('B', 'BC') THEN 1 WHEN type IN ('S', 'SS') THEN -1 END AS own_sign
+  FROM trade_rows
+  WHERE coalesce(trade_date, fund, ticker, type, CAST(quantity AS VARCHAR), CAST(price AS VARCHAR), order_ref, broker) IS NOT NULL
+),
+carried AS (
+  SELECT *, last_value(own_sign IGNORE NULLS) OVER (
+      PARTITION BY snapshot_date, source_file ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sign
+  FROM tlines
+),
+intraday AS (SELECT * FROM carried WHERE snapshot_date = (SELECT d FROM latest) AND source_file = 'Fund_Intraday - intraday.csv'),
+-- Latest earnings response per symbol on or before the pricing day, and its pick.
+eresp AS (
+  SELECT symbol, arg_max({'status': status, 'body': body}, (requested_at, response_id)) AS r
+  FROM earnings_responses WHERE requested_at::DATE <= (SELECT d FROM latest) GROUP BY symbol
+),
+eentries AS (
+  SELECT symbol AS underlying, seq, TRY_CAST(r.body::JSON->'earningsCalendar'->seq->>'date' AS DATE) AS earnings_date
+  FROM (SELECT *, unnest(range(CAST(json_array_length(r.body::JSON->'earningsCalendar') AS BIGINT))) AS seq
+        FROM eresp WHERE r.status = 200 AND r.body IS NOT NULL AND json_valid(r.body)
+          AND json_type(r.body::JSON->'earningsCalendar') = 'ARRAY')
+),
+epick AS (
+  SELECT underlying, max(seq) AS seq, arg_max(earnings_date, seq) AS earnings_date
+  FROM eentries
+  WHERE earnings_date BETWEEN (SELECT d FROM latest) - 1 AND (SELECT d FROM latest) + 100
+  GROUP BY underlying
+),
+edays AS (
+  SELECT u.underlying, coalesce(p.earnings_date, DATE '2099-12-31') AS earnings_date,
+    datediff('day', (SELECT d FROM latest), coalesce(p.earnings_date, DATE '2099-12-31'))::INTEGER AS days_to_earnings
+  FROM (SELECT DISTINCT regexp_extract(symbol, '\d*([a-zA-Z]+)\s+(\d+)([C|P])(\d+\.?\d*)\d{2}', 1) AS underlying
+        FROM classified WHERE asset_class = 'OPTION') u
+  LEFT JOIN epick p USING (underlying)
+),
+-- Look-backs of every (fund, symbol) over the distinct history lines.
+ranked_history AS (
+  SELECT fund, symbol, weight, quantity,
+    row_number() OVER (PARTITION BY fund, symbol
+                       ORDER BY holding_date DESC, snapshot_date DESC, row_no DESC, source_file DESC) AS obs
+  FROM hlines WHERE holding_date IS NOT NULL AND fund IS NOT NULL AND symbol IS NOT NULL
+),
+lookbacks AS (
+  SELECT fund, symbol, max(obs) AS n,
+    max(CASE WHEN obs = 2 THEN weight END) AS w1, max(CASE WHEN obs = 3 THEN weight END) AS w2,
+    max(CASE WHEN obs = 6 THEN weight END) AS w5,
+    max(CASE WHEN obs = 2 THEN quantity END) AS q1, max(CASE WHEN obs = 3 THEN quantity END) AS q2,
+    max(CASE WHEN obs = 6 THEN quantity END) AS q5
+  FROM ranked_history GROUP BY fund, symbol
+),
+with_history AS (
+  SELECT p.*,
+    CASE WHEN p.weight = 0 OR l.n IS NULL THEN 0 WHEN l.n >= 2 THEN l.w1 ELSE 0 END::DECIMAL(12,4) AS weight_1,
+    CASE WHEN p.weight = 0 OR l.n IS NULL THEN 0 WHEN l.n >= 3 THEN l.w2 ELSE 0 END::DECIMAL(12,4) AS weight_2,
+    CASE WHEN p.weight = 0 OR l.n IS NULL THEN 0 WHEN l.n >= 6 THEN l.w5 ELSE 0 END::DECIMAL(12,4) AS weight_5,
+    CASE WHEN p.weight = 0 OR l.n IS NULL THEN 0 WHEN l.n >= 2 THEN l.q1 ELSE 0 END::DECIMAL(18,4) AS quantity_1,
+    CASE WHEN p.weight = 0 OR l.n IS NULL THEN 0 WHEN l.n >= 3 THEN l.q2 ELSE 0 END::DECIMAL(18,4) AS quantity_2,
+    CASE WHEN p.weight = 0 OR l.n IS NULL THEN 0 WHEN l.n >= 6 THEN l.q5 ELSE 0 END::DECIMAL(18,4) AS quantity_5
+  FROM netted p LEFT JOIN lookbacks l ON l.fund = p.fund AND l.symbol = p.symbol
+),
+report AS (
+  SELECT v.*, h.weight_1, h.weight_2, h.weight_5, h.quantity_1, h.quantity_2, h.quantity_5, e.days_to_earnings,
+    CASE WHEN (v.itm = 1 AND v.days_to_expiry <= 5) OR v.extrinsic <= v.strike * 0.01 THEN 1 ELSE 0 END AS action_needed,
+    coalesce(v.itm = 1 AND v.days_to_expiry <= 5, false) AS rule_expiry,
+    coalesce(v.extrinsic <= v.strike * 0.01, false) AS rule_extrinsic
+  FROM valued v
+  JOIN with_history h ON h.source_file = v.source_file AND h.symbol = v.symbol AND h.asset_class = 'OPTION'
+  LEFT JOIN edays e ON e.underlying = v.underlying
+)
