@@ -2,7 +2,7 @@
 
 import pytest
 
-from fundlens.plans import jobs
+from fundlens.plans import jobs, runs
 from fundlens.plans.oracle import oracle_queries
 from tests.compare import diff, duck
 from tests.conftest import data_dir
@@ -14,6 +14,7 @@ QUERIES = oracle_queries()
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_job_matches_sql(spark, name, folder):
     root = str(data_dir() / folder)
-    got = getattr(jobs, name)(spark, root).collect()
+    job = getattr(jobs, name, None) or getattr(runs, name)
+    got = job(spark, root).collect()
     want = duck(root).sql(QUERIES[name]).fetchall()
     assert not diff(got, want), diff(got, want)
