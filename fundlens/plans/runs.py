@@ -115,9 +115,13 @@ def intraday_report_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_html(spark: SparkSession, root: str) -> DataFrame:
-    """HTML lines of every latest holdings portfolio's four tables."""
-    book = HoldingsReportRun(spark, root).book
-    return book_lines(book, highlight=True).select("source_file", "section", "part", "row_order", "html")
+    """HTML lines of every portfolio's four tables (exposure, options, stock,
+    cash): the newest intraday file and each latest holdings file, with the
+    highlight rules on."""
+    lines = book_lines(IntradayReportRun(spark, root).book, highlight=True).unionByName(
+        book_lines(HoldingsReportRun(spark, root).book, highlight=True)
+    )
+    return lines.select("book", "source_file", "section", "part", "row_order", "html")
 
 
 def daily_report(spark: SparkSession, root: str) -> DataFrame:
