@@ -68,32 +68,32 @@ def holdings_links(site_pages: DataFrame, host: str = SITE_HOST, button_class: s
     An anchor counts when it is outside comments, its class attribute equals
     the button class and its ``href`` (``&amp;`` decoded) contains both
     ``holdings`` and the page's fund ticker, case-sensitive.  Relative links
-    get the host.  ``link_no`` numbers the counted anchors of a page from 0.
+    get the host.  ``link_no`` numbers the counted anchors of a page from 0;
+    the anchors are filtered and numbered inside the page's own row, so the
+    job needs no shuffle.
     """
-    pages = site_pages.filter((F.col("kind") == "fund_page") & (F.col("status") == 200))
+    pages = site_pages.filter(
+        (F.col("kind") == "fund_page") & (F.col("status") == 200) & F.col("fund").isNotNull()
+    )
     clean = F.regexp_replace(F.coalesce(F.col("body"), F.lit("")), _COMMENT, "")
-    anchors = pages.select(
-        "fetch_id", "fetched_at", "fund",
-        F.posexplode(F.regexp_extract_all(clean, F.lit(_ANCHOR), 0)).alias("anchor_no", "tag"),
+    anchors = F.transform(
+        F.regexp_extract_all(clean, F.lit(_ANCHOR), 0),
+        lambda tag: F.struct(
+            _attr(tag, "class").alias("cls"),
+            F.replace(_attr(tag, "href"), F.lit("&amp;"), F.lit("&")).alias("href"),
+        ),
     )
-    href = F.replace(_attr(F.col("tag"), "href"), F.lit("&amp;"), F.lit("&"))
-    matched = anchors.select(
-        "fetch_id", "fetched_at", "fund", "anchor_no",
-        _attr(F.col("tag"), "class").alias("cls"), href.alias("href"),
-    ).filter(
-        (F.col("cls") == button_class)
-        & F.col("href").contains("holdings")
-        & F.col("fund").isNotNull()
-        & (F.instr(F.col("href"), F.col("fund")) > 0)
+    counted = F.filter(
+        anchors,
+        lambda a: (a["cls"] == button_class) & a["href"].contains("holdings") & a["href"].contains(F.col("fund")),
     )
-    url = F.when(F.col("href").startswith("http"), F.col("href")).otherwise(F.concat(F.lit(host), F.col("href")))
-    with_url = matched.withColumn("url", url)
-    from pyspark.sql import Window
-
-    order = Window.partitionBy("fetch_id").orderBy("anchor_no")
-    return with_url.select(
+    links = pages.select("fetch_id", "fetched_at", "fund", F.posexplode(counted).alias("link_no", "a"))
+    url = F.when(F.col("a.href").startswith("http"), F.col("a.href")).otherwise(
+        F.concat(F.lit(host), F.col("a.href"))
+    )
+    return links.withColumn("url", url).select(
         "fetch_id",
-        (F.row_number().over(order) - 1).cast("int").alias("link_no"),
+        F.col("link_no").cast("int").alias("link_no"),
         "fund",
         "url",
         F.substring_index(_path_of(F.col("url")), "/", -1).alias("file_name"),
