@@ -4,6 +4,7 @@ import pytest
 
 from fundlens.plans import jobs, runs
 from fundlens.plans.oracle import oracle_queries
+from fundlens.streaming import ingest as streams
 from tests.compare import diff, duck
 from tests.conftest import data_dir
 
@@ -14,7 +15,7 @@ QUERIES = oracle_queries()
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_job_matches_sql(spark, name, folder):
     root = str(data_dir() / folder)
-    job = getattr(jobs, name, None) or getattr(runs, name)
+    job = getattr(jobs, name, None) or getattr(runs, name, None) or getattr(streams, name)
     got = job(spark, root).collect()
     want = duck(root).sql(QUERIES[name]).fetchall()
     assert not diff(got, want), diff(got, want)
