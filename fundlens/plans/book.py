@@ -52,15 +52,25 @@ class BookRun:
         self.include_stock = include_stock
 
     def materialize(self, path: str) -> None:
-        """Write the netted and priced positions below ``path`` and read them
-        back, so every report table starts from stored rows instead of
-        recomputing (and, after a lost executor, re-reading) the whole input."""
-        self.netted.write.mode("overwrite").parquet(f"{path}/netted")
-        self.__dict__["netted"] = self.netted.sparkSession.read.parquet(f"{path}/netted")
-        for name in ("unexpired", "enriched", "priced"):
+        """Write the netted and priced positions, the look-back table and the
+        earnings days below ``path`` and read them back, so every report table
+        starts from stored rows instead of recomputing (and, after a lost
+        executor, re-reading) the whole input.  The look-back table is the
+        costliest step of a run (a window over the whole archive); stored, it
+        is computed once however many tables use it."""
+        spark = self.positions.sparkSession
+
+        def stored(df: DataFrame, name: str) -> DataFrame:
+            df.write.mode("overwrite").parquet(f"{path}/{name}")
+            return spark.read.parquet(f"{path}/{name}")
+
+        self.__dict__["netted"] = stored(self.netted, "netted")
+        if self.lookback_table is not None:
+            self.lookback_table = stored(self.lookback_table, "lookbacks")
+        self.__dict__["earnings_days"] = stored(self.earnings_days, "earnings_days")
+        for name in ("unexpired", "enriched", "priced", "option_report", "cash_report", "exposure_input", "exposure"):
             self.__dict__.pop(name, None)
-        self.priced.write.mode("overwrite").parquet(f"{path}/priced")
-        self.__dict__["priced"] = self.priced.sparkSession.read.parquet(f"{path}/priced")
+        self.__dict__["priced"] = stored(self.priced, "priced")
 
     @cached_property
     def netted(self) -> DataFrame:

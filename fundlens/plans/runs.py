@@ -43,14 +43,24 @@ def book_lines(book: BookRun, highlight: bool = False) -> DataFrame:
 
 
 def write_book(book: BookRun, out: str, highlight: bool = False) -> None:
-    """Store the book's report tables, rejects and HTML section lines."""
+    """Store the book's report tables, rejects and HTML section lines; the
+    HTML lines are built from the stored tables, not recomputed."""
+    spark = book.positions.sparkSession
     book.materialize(f"{out}/work")
-    book.option_report.write.mode("overwrite").parquet(f"{out}/options")
-    book.stock_report.write.mode("overwrite").parquet(f"{out}/stock")
-    book.cash_report.write.mode("overwrite").parquet(f"{out}/cash")
-    book.exposure.write.mode("overwrite").parquet(f"{out}/exposure")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    options = stored(book.option_report, "options")
+    stock = stored(book.stock_report, "stock")
+    cash = stored(book.cash_report, "cash")
+    exposure = stored(book.exposure, "exposure")
     book.rejected.write.mode("overwrite").parquet(f"{out}/rejected")
-    book_lines(book, highlight).write.mode("overwrite").parquet(f"{out}/html_lines")
+    portfolios = book.netted.select(*RD.PORTFOLIO).distinct()
+    RD.report_lines(portfolios, exposure, options, stock, cash, highlight=highlight).write.mode(
+        "overwrite"
+    ).parquet(f"{out}/html_lines")
 
 
 class HoldingsReportRun:
