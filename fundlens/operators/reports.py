@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions import values as V
+from fundlens.operators.ordering import numbered_within
 
 PORTFOLIO = ["book", "snapshot_date", "source_file"]
 
@@ -54,14 +55,18 @@ def option_report(flagged: DataFrame, earnings_days: DataFrame) -> DataFrame:
 
 def ordered_option_report(report: DataFrame) -> DataFrame:
     """``report_order``: 1-based position within each portfolio sorted by
-    fund, underlying, days to expiry, then the position's first line."""
-    order = Window.partitionBy(*PORTFOLIO).orderBy(
-        F.col("fund").asc_nulls_first(),
-        F.col("underlying").asc_nulls_first(),
-        F.col("days_to_expiry").asc_nulls_first(),
-        F.col("first_row_no"),
+    fund, underlying, days to expiry, then the position's first line.
+
+    Rows are numbered within each (fund, underlying) of a portfolio and
+    offset by the sizes of the blocks before it, so no task sorts a whole
+    file's report."""
+    return numbered_within(
+        report,
+        PORTFOLIO,
+        [F.col("fund"), F.col("underlying")],
+        [F.col("days_to_expiry").asc_nulls_first(), F.col("first_row_no")],
+        "report_order",
     )
-    return report.withColumn("report_order", F.row_number().over(order).cast("int"))
 
 
 def stock_report(netted: DataFrame) -> DataFrame:
