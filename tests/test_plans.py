@@ -23,8 +23,9 @@ def test_no_python_or_cartesian(spark, name):
 
 def test_lookback_limits_before_shuffle(spark):
     df = jobs.weight_lookback(spark, ROOT)
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "WindowGroupLimit" in text
+    text = plan(df)
+    partial = text.index("WindowGroupLimit", text.index("Exchange hashpartitioning(fund"))
+    assert text[partial:].split("\n")[0].rstrip().endswith("Partial")
 
 
 def test_latest_day_filter_reaches_the_scan(spark):
