@@ -97,14 +97,23 @@ def carry_direction(lines: DataFrame, block_rows: int = 1 << 16) -> DataFrame:
     )
 
 
-def intraday_positions(trades: DataFrame, block_rows: int = 1 << 16) -> DataFrame:
-    """Non-blank intraday lines as positions of the ``intraday`` book: signed
-    by carried direction, classified without a cash class, weight 0.
+# How a trade line with an unknown side code is signed.
+UNKNOWN_SIDE_RULES = ("carry", "reject")
 
-    Lines whose sign cannot be resolved keep ``sign`` null; ``net_positions``
-    leaves them out and the rejects report lists them.
+
+def intraday_positions(trades: DataFrame, block_rows: int = 1 << 16, unknown_side: str = "carry") -> DataFrame:
+    """Non-blank intraday lines as positions of the ``intraday`` book: signed,
+    classified without a cash class, weight 0.
+
+    ``unknown_side="carry"`` gives a line with an unknown side code the sign
+    of the nearest earlier known line of its file (``carry_direction``);
+    ``"reject"`` leaves every such line unsigned.  Lines whose sign cannot be
+    resolved keep ``sign`` null; ``net_positions`` leaves them out and the
+    rejects report lists them.
     """
-    signed = carry_direction(trades, block_rows)
+    if unknown_side not in UNKNOWN_SIDE_RULES:
+        raise ValueError(f"unknown_side must be one of {UNKNOWN_SIDE_RULES}, not {unknown_side!r}")
+    signed = carry_direction(trades, block_rows) if unknown_side == "carry" else signed_trades(trades)
     return signed.select(
         F.lit("intraday").alias("book"),
         "snapshot_date",

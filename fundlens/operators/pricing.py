@@ -112,6 +112,7 @@ def rejected_positions(
     netted: DataFrame,
     contracts: DataFrame,
     as_of: dt.date,
+    exact_strike: bool = False,
 ) -> DataFrame:
     """Positions left out of the report, each with a reason.
 
@@ -120,7 +121,8 @@ def rejected_positions(
     ``no_quote``: an unexpired option with no matching contract.
     ``null_price``: matched, but bid, ask or spot is missing.
     Expired options are not rejects: every netted option is exactly one of
-    priced, expired or rejected.
+    priced, expired or rejected.  ``exact_strike`` matches contracts on the
+    strike written in the symbol, as the book then does.
     """
     from fundlens.operators.contracts import with_terms
 
@@ -129,6 +131,8 @@ def rejected_positions(
         F.lit(None).cast(V.QTY).alias("quantity"), F.lit("blank_symbol").alias("reason"),
     )
     options = with_terms(netted.filter(F.col("asset_class") == "OPTION"))
+    if exact_strike:
+        options = options.withColumn("strike", F.col("strike_exact"))
     bad = options.filter(F.col("expiry").isNull()).select(
         "book", "snapshot_date", "source_file", "symbol", F.col("first_row_no").alias("row_no"),
         "fund", "quantity", F.lit("bad_expiry").alias("reason"),

@@ -31,6 +31,13 @@ class BookRun:
     earnings_responses: landed earnings responses, or None for no earnings.
     lookback_table: ``history_lookbacks`` of the archive, or None when the
     book has no history (the intraday book): every look-back is then 0.
+    by_fund: net per fund as well as per symbol (recommended for files
+    shared by several funds).
+    include_stock: let netted stock count toward delta and covered-call
+    capacity.
+    exact_strike: price each option at the strike written in its symbol
+    instead of the one-decimal cut, so a 12.25 strike is not looked up at
+    12.2.
     """
 
     def __init__(
@@ -42,6 +49,7 @@ class BookRun:
         lookback_table: DataFrame | None = None,
         by_fund: bool = False,
         include_stock: bool = False,
+        exact_strike: bool = False,
     ):
         self.positions = positions
         self.contracts = contracts
@@ -50,6 +58,7 @@ class BookRun:
         self.lookback_table = lookback_table
         self.by_fund = by_fund
         self.include_stock = include_stock
+        self.exact_strike = exact_strike
 
     def materialize(self, path: str) -> None:
         """Write the netted and priced positions, the look-back table and the
@@ -78,7 +87,10 @@ class BookRun:
 
     @cached_property
     def unexpired(self) -> DataFrame:
-        return C.unexpired_positions(self.netted, self.as_of)
+        unexpired = C.unexpired_positions(self.netted, self.as_of)
+        if self.exact_strike:
+            return unexpired.withColumn("strike", F.col("strike_exact"))
+        return unexpired
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -94,7 +106,7 @@ class BookRun:
         lines = self.positions
         if "sign" in lines.columns:
             lines = lines.filter(F.col("sign").isNotNull() | F.col("symbol").isNull())
-        return R.rejected_positions(lines, self.netted, self.contracts, self.as_of)
+        return R.rejected_positions(lines, self.netted, self.contracts, self.as_of, self.exact_strike)
 
     def with_history(self, df: DataFrame) -> DataFrame:
         if self.lookback_table is None:

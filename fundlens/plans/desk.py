@@ -75,6 +75,11 @@ class Desk:
     def intraday_positions(self) -> DataFrame:
         return P.intraday_positions(self.intraday_lines)
 
+    def intraday_positions_with(self, unknown_side: str = "carry") -> DataFrame:
+        if unknown_side == "carry":
+            return self.intraday_positions
+        return P.intraday_positions(self.intraday_lines, unknown_side=unknown_side)
+
     # market data ----------------------------------------------------------
     def chains_on(self, day: dt.date | None) -> DataFrame:
         responses = self.landed.chain_responses.filter(F.col("as_of") == F.lit(day))
@@ -85,18 +90,20 @@ class Desk:
         return R.first_contract(self.chains_on(self.as_of))
 
     # books ----------------------------------------------------------------
-    def holdings_book(self, by_fund: bool = False, include_stock: bool = False) -> BookRun:
+    def holdings_book(self, by_fund: bool = False, include_stock: bool = False,
+                      exact_strike: bool = False) -> BookRun:
         return BookRun(
             self.latest_positions, self.contracts, self.as_of,
             earnings_responses=self.landed.earnings_responses,
             lookback_table=self.lookback_table,
-            by_fund=by_fund, include_stock=include_stock,
+            by_fund=by_fund, include_stock=include_stock, exact_strike=exact_strike,
         )
 
-    def intraday_book(self, by_fund: bool = False, include_stock: bool = False) -> BookRun:
+    def intraday_book(self, by_fund: bool = False, include_stock: bool = False,
+                      exact_strike: bool = False, unknown_side: str = "carry") -> BookRun:
         return BookRun(
-            self.intraday_positions, self.contracts, self.as_of,
+            self.intraday_positions_with(unknown_side), self.contracts, self.as_of,
             earnings_responses=self.landed.earnings_responses,
             lookback_table=None,
-            by_fund=by_fund, include_stock=include_stock,
+            by_fund=by_fund, include_stock=include_stock, exact_strike=exact_strike,
         )

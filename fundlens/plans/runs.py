@@ -67,7 +67,7 @@ class HoldingsReportRun:
     """The latest snapshot's holdings files, reported per file."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date | None = None,
-                 by_fund: bool = False, include_stock: bool = False):
+                 by_fund: bool = False, include_stock: bool = False, exact_strike: bool = False):
         self.spark = spark
         self.desk = Desk(spark, root, as_of)
         day = self.desk.latest_day
@@ -81,6 +81,7 @@ class HoldingsReportRun:
             lookback_table=H.history_lookbacks(history),
             by_fund=by_fund,
             include_stock=include_stock,
+            exact_strike=exact_strike,
         )
 
     def run(self, out: str, highlight: bool = False) -> DataFrame:
@@ -92,14 +93,17 @@ class IntradayReportRun:
     """The newest intraday file, netted across funds and reported as one book."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date | None = None,
-                 by_fund: bool = False, include_stock: bool = False):
+                 by_fund: bool = False, include_stock: bool = False, exact_strike: bool = False,
+                 unknown_side: str = "carry"):
         self.spark = spark
         self.desk = Desk(spark, root, as_of)
-        self.book = self.desk.intraday_book(by_fund=by_fund, include_stock=include_stock)
+        self.book = self.desk.intraday_book(
+            by_fund=by_fund, include_stock=include_stock, exact_strike=exact_strike, unknown_side=unknown_side
+        )
 
     def rejected_trades(self) -> DataFrame:
         """Trade lines with no resolvable sign, and lines without a ticker."""
-        lines = self.desk.intraday_positions
+        lines = self.book.positions
         return lines.filter(F.col("sign").isNull() & F.col("symbol").isNotNull()).select(
             "book", "snapshot_date", "source_file", "symbol", "row_no", "fund", "quantity",
             F.lit("no_direction").alias("reason"),

@@ -173,3 +173,31 @@ def test_negative_stock_capacity_floors_down(spark):
     run = BookRun(df, contracts(spark), AS_OF, include_stock=True)
     (row,) = run.exposure.collect()
     assert row["covered_call_capacity"] == D("-2")
+
+
+def test_exact_strike_prices_the_written_strike(spark):
+    # a listed 12.25 call: the one-decimal cut looks it up at 12.2 and misses
+    extra = [(dt.date(2025, 2, 7), "CALL", "12.25", "89.50", "89.90", 35, True, "0.99", "0.00", "-0.01", "0.01")]
+    rows = [
+        (n, dt.datetime(2025, 1, 3, 10), AS_OF, "ABC", e, s, D(k), 0, D("102.00"), D(b), D(a), days, itm,
+         D(de), D(g), D(t), D(v), 100, D("30"))
+        for n, (e, s, k, b, a, days, itm, de, g, t, v) in enumerate(CHAIN + extra)
+    ]
+    chains = spark.createDataFrame(
+        rows,
+        "response_id bigint, requested_at timestamp, as_of date, underlying string, expiry date, "
+        "call_put string, strike decimal(12,4), seq int, underlying_price decimal(12,4), bid decimal(12,4), "
+        "ask decimal(12,4), days_to_expiry int, in_the_money boolean, delta decimal(12,4), gamma decimal(12,4), "
+        "theta decimal(12,4), vega decimal(12,4), open_interest bigint, volatility decimal(12,4)",
+    )
+    listed = R.first_contract(chains)
+    cut = BookRun(positions(spark), listed, AS_OF)
+    assert {r["symbol"]: r["reason"] for r in cut.rejected.collect()} == {BOOK[4][1]: "no_quote"}
+    exact = BookRun(positions(spark), listed, AS_OF, exact_strike=True)
+    assert {r["symbol"]: r["reason"] for r in exact.rejected.collect()} == {BOOK[1][1]: "no_quote"}
+    got = by_symbol(exact.priced, "strike", "price", "intrinsic", "extrinsic")
+    assert got[BOOK[4][1]] == (D("12.25"), D("89.7"), D("89.75"), D("-0.05"))
+    # the other options carry whole strikes, so they price the same either way,
+    # except 100.01 which now looks for a 100.01 put that is not listed
+    assert BOOK[1][1] not in got
+    assert set(got) == {BOOK[0][1], BOOK[2][1], BOOK[4][1]}

@@ -45,3 +45,21 @@ def test_blank_lines_dropped(spark):
     typed = {r["row_no"]: r for r in TS.typed_trades(raw).collect()}
     assert typed[1]["trade_day"] == DAY and typed[1]["valid"]
     assert not typed[3]["valid"]
+
+
+def test_unknown_side_rejected_instead_of_carried(spark):
+    rows = [(1, "A", "S1", "SS", D(2)), (2, "A", "S1", "X", D(3)), (3, "B", "S2", "BC", D(4))]
+    carried = {r["row_no"]: r["sign"] for r in P.intraday_positions(lines(spark, rows)).collect()}
+    assert carried == {1: -1, 2: -1, 3: 1}
+    rejected = {r["row_no"]: r["sign"] for r in P.intraday_positions(lines(spark, rows), unknown_side="reject").collect()}
+    assert rejected == {1: -1, 2: None, 3: 1}
+    netted = {r["symbol"]: r["quantity"] for r in P.net_positions(
+        P.intraday_positions(lines(spark, rows), unknown_side="reject")).collect()}
+    assert netted == {"S1": D(-2), "S2": D(4)}
+
+
+def test_unknown_side_rule_is_checked(spark):
+    import pytest
+
+    with pytest.raises(ValueError):
+        P.intraday_positions(lines(spark, []), unknown_side="guess")
