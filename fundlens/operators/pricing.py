@@ -25,6 +25,10 @@ VENDOR_FIELDS = [
     "volatility",
 ]
 
+# Order in which responses and their listed contracts are preferred for a
+# pricing key: earliest request first, then response id, then list position.
+PICK_ORDER = ("requested_at", "response_id", "seq")
+
 # Days to expiry at or under which an in-the-money option needs action, and the
 # share of the strike at or under which extrinsic value does.
 NEAR_EXPIRY_DAYS = 5
@@ -42,10 +46,7 @@ def first_contract(chains: DataFrame) -> DataFrame:
     keyed = chains.filter(
         F.col("expiry").isNotNull() & F.col("strike").isNotNull() & F.col("underlying").isNotNull()
     )
-    pick = F.min_by(
-        F.struct("response_id", *VENDOR_FIELDS),
-        F.struct("requested_at", "response_id", "seq"),
-    )
+    pick = F.min_by(F.struct("response_id", *VENDOR_FIELDS), F.struct(*PICK_ORDER))
     return keyed.groupBy(*CHAIN_KEY).agg(pick.alias("c")).select(
         *CHAIN_KEY, "c.response_id", *[F.col(f"c.{f}").alias(f) for f in VENDOR_FIELDS]
     )

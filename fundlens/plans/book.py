@@ -89,7 +89,7 @@ class BookRun:
     def unexpired(self) -> DataFrame:
         unexpired = C.unexpired_positions(self.netted, self.as_of)
         if self.exact_strike:
-            return unexpired.withColumn("strike", F.col("strike_exact"))
+            return unexpired.withColumn("strike_cut", F.col("strike")).withColumn("strike", F.col("strike_exact"))
         return unexpired
 
     @cached_property

@@ -15,6 +15,7 @@ from fundlens.functions import symbols as S
 from fundlens.functions import values as V
 from fundlens.operators import audits as A
 from fundlens.operators import contracts as C
+from fundlens.operators import coverage as CV
 from fundlens.operators import crosswalks as W
 from fundlens.operators import earnings as E
 from fundlens.operators import exposure as X
@@ -140,6 +141,16 @@ def strike_cut_audit(spark: SparkSession, root: str) -> DataFrame:
     return C.strike_cut_audit(Desk(spark, root).holdings_book().netted)
 
 
+def strike_cut_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Greek exposure per file, underlying and fund of the latest options
+    whose one-decimal cut strike differs from the written strike, priced at
+    the written strike: what the daily report misses or misprices."""
+    priced = Desk(spark, root).holdings_book(exact_strike=True).priced
+    return X.greek_exposure(priced.filter(F.col("strike_cut") != F.col("strike"))).select(
+        "source_file", "underlying", "fund", "delta", "gamma", "vega", "theta", "covered_call_capacity"
+    )
+
+
 def chain_request_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The chain requests both books need."""
     d = Desk(spark, root)
@@ -160,6 +171,16 @@ def first_contract(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def late_chain_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Pricing keys priced from a chain response that landed after the pricing day."""
+    return CV.late_chain_responses(feeds.option_chains(Landed(spark, root).chain_responses))
+
+
+def chain_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Requested chain keys that no landed response can price, with why."""
+    return CV.chain_coverage(Landed(spark, root).chain_responses)
+
+
 def earnings_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Every calendar entry of the usable earnings responses."""
     return feeds.earnings_calendar(Landed(spark, root).earnings_responses)

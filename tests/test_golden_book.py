@@ -201,3 +201,9 @@ def test_exact_strike_prices_the_written_strike(spark):
     # except 100.01 which now looks for a 100.01 put that is not listed
     assert BOOK[1][1] not in got
     assert set(got) == {BOOK[0][1], BOOK[2][1], BOOK[4][1]}
+    # exposure of the positions the cut misprices: only the 12.25 call
+    from fundlens.operators import exposure as X
+
+    cut_only = exact.priced.filter(F.col("strike_cut") != F.col("strike"))
+    (row,) = X.greek_exposure(cut_only).collect()
+    assert (row["delta"], row["theta"], row["covered_call_capacity"]) == (D("4.95"), D("-0.05"), D("5"))
