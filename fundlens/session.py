@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables and stream checkpoints go below it, so every executor can
-    reach them and a lost executor costs no state.
+    reach them and a lost executor costs no state.  Only a session with a
+    ``local`` master and no such folder gets a fresh local one (there, one
+    machine runs every executor); a cluster session without it is an error.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -19,6 +22,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fundlens-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
