@@ -34,15 +34,22 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def _run(df: DataFrame, out: str, checkpoint: str) -> None:
-    query = (
+def _run(df: DataFrame, out: str, checkpoint: str, day_col: str | None = None) -> None:
+    """Run ``df`` into a Parquet file sink until the landed input is used up.
+
+    The sink's log and the checkpoint make the output exactly-once across
+    restarts; ``day_col`` partitions the sink by day so readers of a few days
+    skip the rest."""
+    writer = (
         df.writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    if day_col:
+        writer = writer.partitionBy(day_col)
+    query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -53,7 +60,7 @@ def ingest_chain_stream(responses: DataFrame, base: str) -> None:
     unusable ones into ``<base>/chain_audit``, each with its own checkpoint."""
     base = base.rstrip("/")
     chains = feeds.option_chains(responses).select(*feeds.CHAIN_COLUMNS)
-    _run(chains, f"{base}/chains", f"{base}/_checkpoints/chains")
+    _run(chains, f"{base}/chains", f"{base}/_checkpoints/chains", "as_of")
     _run(feeds.chain_audit(responses), f"{base}/chain_audit", f"{base}/_checkpoints/chain_audit")
 
 
@@ -61,7 +68,7 @@ def ingest_trade_stream(trade_rows: DataFrame, base: str) -> None:
     """Type streamed trade lines into ``<base>/trades``; blank lines dropped."""
     base = base.rstrip("/")
     typed = TS.typed_trades(trade_rows).select(*TS.TRADE_COLUMNS)
-    _run(typed, f"{base}/trades", f"{base}/_checkpoints/trades")
+    _run(typed, f"{base}/trades", f"{base}/_checkpoints/trades", "snapshot_date")
 
 
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
