@@ -1,4 +1,6 @@
-"""Properties over whole landed folders."""
+"""Properties over whole landed folders, and of the symbol crosswalks."""
+
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,3 +52,35 @@ def test_repartitioning_changes_nothing(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_broker_unified_round_trip_on_whole_cent_strikes(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from fundlens.functions import symbols as S
+
+    # roots of up to five characters leave at least one blank before the date
+    contract = st.tuples(
+        st.text(alphabet="ABCDEFGHIJKLMNOPQRSTUVWXYZ", min_size=1, max_size=4),
+        st.sampled_from(["", "1", "2"]),
+        st.dates(min_value=dt.date(2020, 1, 1), max_value=dt.date(2039, 12, 31)),
+        st.sampled_from(["C", "P"]),
+        st.integers(min_value=1, max_value=9_999_999),
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(contract, min_size=1, max_size=300))
+    def check(batch):
+        rows = []
+        for letters, digits, day, side, cents in batch:
+            root = letters + digits
+            broker = f"{root:<6}{day:%y%m%d}{side}{cents * 10:08d}"
+            rows.append((broker,))
+        df = spark.createDataFrame(rows, "broker string")
+        unified = S.unified_from_broker(F.col("broker"))
+        back = df.select("broker", S.broker_from_unified(unified).alias("back"), unified.alias("u"))
+        bad = back.filter(~F.col("back").eqNullSafe(F.col("broker")))
+        assert bad.count() == 0, bad.limit(5).collect()
+
+    check()
