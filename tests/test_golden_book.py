@@ -207,3 +207,14 @@ def test_exact_strike_prices_the_written_strike(spark):
     cut_only = exact.priced.filter(F.col("strike_cut") != F.col("strike"))
     (row,) = X.greek_exposure(cut_only).collect()
     assert (row["delta"], row["theta"], row["covered_call_capacity"]) == (D("4.95"), D("-0.05"), D("5"))
+
+
+def test_mid_price_rounds_half_even(spark):
+    # half-cent ties go to the even cent: 1.005 -> 1.00, 1.015 -> 1.02
+    rows = [("A", D("1.00"), D("1.01")), ("B", D("1.01"), D("1.02")), ("C", D("2.00"), D("2.03"))]
+    df = spark.createDataFrame(rows, "symbol string, bid decimal(12,4), ask decimal(12,4)").select(
+        "symbol", "bid", "ask", F.lit(D("10")).cast("decimal(12,4)").alias("underlying_price"),
+        F.lit(D("12")).cast("decimal(12,4)").alias("strike"), F.lit("CALL").alias("call_put"),
+    )
+    got = {r["symbol"]: r["price"] for r in R.option_valuation(df).collect()}
+    assert got == {"A": D("1.00"), "B": D("1.02"), "C": D("2.02")}
