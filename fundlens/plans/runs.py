@@ -172,9 +172,14 @@ def exposure_for_days(holding_rows: DataFrame, chain_responses: DataFrame, days:
 
 
 def exposure_history(spark: SparkSession, root: str, out: str | None = None,
-                     batch_days: int = 31, max_batches: int | None = None) -> DataFrame:
+                     batch_days: int = 92, max_batches: int | None = None) -> DataFrame:
     """Exposure over the whole archive, written per snapshot day; a restart
-    skips the days already written."""
+    skips the days already written.
+
+    Each batch of ``batch_days`` days is one pass over the landed rows and
+    chains of those days; a quarter per batch keeps the number of passes low
+    on a first run over a long archive while a stop loses at most one
+    quarter's work."""
     from fundlens.sources.tables import Landed
 
     out = out or run_dir(spark, "exposure_history")
