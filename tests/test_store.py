@@ -76,3 +76,18 @@ def test_archive_arrival_replaces_same_named_files_only(spark, scratch):
     archive.store_arrival(spark, second, f"{scratch}/archive", f"{scratch}/stage1")
     got = rows_of(spark.read.parquet(f"{scratch}/archive"), archive.ARCHIVE_COLUMNS)
     assert got == [(other, "A", 1, "old"), (day, "A", 1, "a1-new"), (day, "B", 1, "b1")]
+
+
+def test_exposure_history_resumes_after_stop(spark, scratch):
+    from fundlens.plans import runs
+
+    whole = runs.exposure_history(spark, ROOT, out=f"{scratch}/whole")
+    out = f"{scratch}/parts"
+    runs.exposure_history(spark, ROOT, out=out, batch_days=30, max_batches=1)
+    first = spark.read.parquet(f"{out}/exposure").select("snapshot_date").distinct().count()
+    resumed = runs.exposure_history(spark, ROOT, out=out, batch_days=30)
+    cols = whole.columns
+    assert 0 < first < whole.select("snapshot_date").distinct().count()
+    assert rows_of(resumed, cols) == rows_of(whole, cols)
+    done = spark.read.parquet(f"{out}/progress").groupBy("day").count()
+    assert done.filter(F.col("count") > 1).count() == 0
