@@ -131,9 +131,13 @@ def intraday_report_run(spark: SparkSession, root: str) -> DataFrame:
 def report_html(spark: SparkSession, root: str) -> DataFrame:
     """HTML lines of every portfolio's four tables (exposure, options, stock,
     cash): the newest intraday file and each latest holdings file, with the
-    highlight rules on."""
-    lines = book_lines(IntradayReportRun(spark, root).book, highlight=True).unionByName(
-        book_lines(HoldingsReportRun(spark, root).book, highlight=True)
+    highlight rules on.  Both books are stored first, so each table is built
+    from stored rows."""
+    out = run_dir(spark, "report_html")
+    write_book(IntradayReportRun(spark, root).book, f"{out}/intraday", highlight=True)
+    write_book(HoldingsReportRun(spark, root).book, f"{out}/holdings", highlight=True)
+    lines = spark.read.parquet(f"{out}/intraday/html_lines").unionByName(
+        spark.read.parquet(f"{out}/holdings/html_lines")
     )
     return lines.select("book", "source_file", "section", "part", "row_order", "html")
 
