@@ -41,3 +41,46 @@ def test_document_written_in_order(spark):
     text = "".join(p.read_text() for p in sorted(Path(out.removeprefix("file:")).glob("part-*")))
     assert text.startswith("<html>") and text.rstrip().endswith("</body></html>")
     assert text.index("<h2>intraday") < text.index("</body></html>")
+
+
+def _cell_text(value):
+    """A value as Spark writes it into a cell, escaped."""
+    text = "" if value is None else str(value)
+    for raw, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
+        text = text.replace(raw, entity)
+    return text
+
+
+def test_table_lines_equal_rows_rendered_by_hand(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from fundlens.operators import history as H
+    from fundlens.operators import render as RD
+    from fundlens.plans.book import BookRun
+    from tests.test_golden_book import AS_OF, FILE, contracts, history, positions
+
+    # one made-up stock line whose symbol needs escaping
+    odd = spark.createDataFrame(
+        [("holdings", AS_OF, FILE, 99, "FAB", 'A&B<"C">', "STOCK", D("3"), D("0.01"))],
+        "book string, snapshot_date date, source_file string, row_no bigint, fund string, symbol string, "
+        "asset_class string, quantity decimal(18,4), weight decimal(12,4)",
+    )
+    book = BookRun(positions(spark).unionByName(odd), contracts(spark), AS_OF,
+                   lookback_table=H.history_lookbacks(history(spark)))
+    portfolios = book.netted.select(*RD.PORTFOLIO).distinct()
+    lines = RD.report_lines(portfolios, book.exposure, book.option_report, book.stock_report, book.cash_report)
+    for section, table, headers, order in (
+        ("options", book.option_report, RD.OPTION_HEADERS, ["report_order"]),
+        ("stock", book.stock_report, RD.STOCK_HEADERS, ["first_row_no"]),
+        ("cash", book.cash_report, RD.CASH_HEADERS, ["first_row_no"]),
+    ):
+        rows = sorted(table.collect(), key=lambda r: tuple(r[c] for c in order))
+        want = ["<tr>" + "".join(f"<td>{_cell_text(r[c])}</td>" for c in headers) + "</tr>" for r in rows]
+        got = [r["html"] for r in lines.filter((F.col("section") == section) & (F.col("part") == 1))
+               .orderBy("row_order").collect()]
+        assert got == want, section
+        orders = [r["row_order"] for r in lines.filter((F.col("section") == section) & (F.col("part") == 1)).collect()]
+        assert sorted(orders) == list(range(1, len(rows) + 1))
+    assert any("A&amp;B&lt;&quot;C&quot;&gt;" in h for h in [r["html"] for r in lines.collect()])
+    assert dt.date(2025, 1, 8).isoformat() in "".join(r["html"] for r in lines.collect())
