@@ -51,16 +51,13 @@ def chain_coverage(chain_responses: DataFrame) -> DataFrame:
     was usable (failed status, no body, unreadable body), ``not_listed`` when
     usable responses list no contract at that expiry and strike.
     """
-    audit_failed = feeds.response_audit(chain_responses, feeds.CHAIN_BODY_SCHEMA).select(
-        "response_id", F.lit(True).alias("failed")
-    )
-    requests = chain_responses.select(
-        "response_id", "as_of", F.col("symbol").alias("underlying"), "contract_type", "strike_text",
-        F.col("from_date").alias("expiry"), "requested_at",
-    ).join(audit_failed, "response_id", "left")
+    requests = feeds.response_outcomes(
+        chain_responses, feeds.CHAIN_BODY_SCHEMA,
+        keep=["as_of", "symbol", "contract_type", "strike_text", "from_date", "requested_at"],
+    ).withColumnRenamed("symbol", "underlying").withColumnRenamed("from_date", "expiry")
     per_key = requests.groupBy(*REQUEST_KEY).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.sum(F.when(F.col("failed").isNull(), F.lit(1)).otherwise(F.lit(0))).alias("usable_responses"),
+        F.sum(F.when(F.col("reason").isNull(), F.lit(1)).otherwise(F.lit(0))).alias("usable_responses"),
         F.min("requested_at").alias("first_requested_at"),
     )
     priced = R.first_contract(feeds.option_chains(chain_responses)).select(

@@ -67,16 +67,25 @@ def _usable(status: Column, parsed: Column) -> Column:
     return (status == 200) & parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
-def response_audit(responses: DataFrame, schema: str, key: str = "response_id") -> DataFrame:
-    """Responses that give no rows: a failed status, no body, or a body that
-    does not decode.  One row per response with its status and a reason."""
-    parsed = responses.select(key, "status", "body", _decoded(F.col("body"), schema).alias("j"))
+def response_outcomes(responses: DataFrame, schema: str, key: str = "response_id",
+                      keep: list[str] | None = None) -> DataFrame:
+    """Every response with its status and ``reason``: null when it is usable,
+    else ``failed_status``, ``no_body`` or ``unreadable_body``.  One pass over
+    the responses; ``keep`` names request columns to carry along."""
+    keep = keep or []
+    parsed = responses.select(key, *keep, "status", "body", _decoded(F.col("body"), schema).alias("j"))
     reason = (
         F.when(F.col("status") != 200, F.lit("failed_status"))
         .when(F.col("body").isNull(), F.lit("no_body"))
         .when(F.col("j").isNull() | F.col("j")[CORRUPT].isNotNull(), F.lit("unreadable_body"))
     )
-    return parsed.select(key, "status", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return parsed.select(key, *keep, "status", reason.alias("reason"))
+
+
+def response_audit(responses: DataFrame, schema: str, key: str = "response_id") -> DataFrame:
+    """Responses that give no rows: a failed status, no body, or a body that
+    does not decode.  One row per response with its status and a reason."""
+    return response_outcomes(responses, schema, key).filter(F.col("reason").isNotNull())
 
 
 def option_chains(chain_responses: DataFrame) -> DataFrame:

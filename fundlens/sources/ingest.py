@@ -97,10 +97,7 @@ class ChainArchive:
     def ingest(self, chain_responses: DataFrame) -> None:
         """Replace the pricing days present in ``chain_responses``."""
         store.write_days(feeds.option_chains(chain_responses), self.table_path, "as_of")
-        audit = feeds.chain_audit(chain_responses)
-        outcomes = chain_responses.select("response_id", "as_of", "status").join(
-            audit.select("response_id", "reason"), "response_id", "left"
-        )
+        outcomes = feeds.response_outcomes(chain_responses, feeds.CHAIN_BODY_SCHEMA, keep=["as_of"])
         store.write_days(outcomes, self.outcome_path, "as_of")
 
     def table(self) -> DataFrame:
