@@ -139,10 +139,18 @@ def rejected_positions(
         "fund", "quantity", F.lit("bad_expiry").alias("reason"),
     )
     live = options.filter(F.col("expiry") >= F.lit(as_of)).withColumn("as_of", F.lit(as_of))
-    matched = live.join(contracts, CHAIN_KEY, "left")
-    unpriced = matched.filter(~is_priced()).select(
+    unpriced = unpriced_options(live, contracts).select(
         "book", "snapshot_date", "source_file", "symbol", F.col("first_row_no").alias("row_no"),
-        "fund", "quantity",
-        F.when(F.col("response_id").isNull(), F.lit("no_quote")).otherwise(F.lit("null_price")).alias("reason"),
+        "fund", "quantity", "reason",
     )
     return blanks.unionByName(bad).unionByName(unpriced)
+
+
+def unpriced_options(live: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Unexpired options (with contract terms and their ``as_of``) that no
+    contract prices: ``reason`` is ``no_quote`` when no contract matches the
+    key, ``null_price`` when the match lacks bid, ask or spot."""
+    matched = live.join(contracts, CHAIN_KEY, "left")
+    return matched.filter(~is_priced()).withColumn(
+        "reason", F.when(F.col("response_id").isNull(), F.lit("no_quote")).otherwise(F.lit("null_price"))
+    )

@@ -175,6 +175,25 @@ def exposure_for_days(holding_rows: DataFrame, chain_responses: DataFrame, days:
     return X.greek_exposure(priced, keys=EXPOSURE_HISTORY_KEY)
 
 
+def rejected_history(spark: SparkSession, root: str) -> DataFrame:
+    """Options left out of the archive-wide exposure, per snapshot day and
+    file, with the reason: ``bad_expiry`` (date digits that are no date),
+    ``no_quote`` or ``null_price`` against the day's own chains.  Expired
+    options are not rejects.  Read from the same valid lines and netting as
+    ``exposure_history``, so the two together account for every unexpired
+    option of every day."""
+    from fundlens.sources.tables import Landed
+
+    t = Landed(spark, root)
+    netted = P.net_positions(valid_holdings_positions(t.holding_rows))
+    options = C.with_terms(netted.filter(F.col("asset_class") == "OPTION"))
+    columns = ["snapshot_date", "source_file", "fund", "symbol", "quantity", "reason"]
+    bad = options.filter(F.col("expiry").isNull()).withColumn("reason", F.lit("bad_expiry"))
+    live = options.filter(F.col("expiry") >= F.col("snapshot_date")).withColumn("as_of", F.col("snapshot_date"))
+    contracts = R.first_contract(feeds.option_chains(t.chain_responses))
+    return bad.select(*columns).unionByName(R.unpriced_options(live, contracts).select(*columns))
+
+
 def exposure_history(spark: SparkSession, root: str, out: str | None = None,
                      batch_days: int = 92, max_batches: int | None = None) -> DataFrame:
     """Exposure over the whole archive, written per snapshot day; a restart

@@ -84,3 +84,29 @@ def test_broker_unified_round_trip_on_whole_cent_strikes(spark):
         assert bad.count() == 0, bad.limit(5).collect()
 
     check()
+
+
+def test_archive_options_priced_or_rejected(spark):
+    from fundlens.operators import pricing as R
+    from fundlens.plans import runs
+    from fundlens.sources import feeds
+    from fundlens.sources.tables import Landed
+
+    root = str(data_dir() / "sf0.01")
+    t = Landed(spark, root)
+    netted = P.net_positions(runs.valid_holdings_positions(t.holding_rows))
+    options = with_terms(netted.filter(F.col("asset_class") == "OPTION"))
+    live = options.filter(F.col("expiry") >= F.col("snapshot_date")).withColumn("as_of", F.col("snapshot_date"))
+    contracts = R.first_contract(feeds.option_chains(t.chain_responses))
+    key = ["snapshot_date", "source_file", "symbol"]
+    priced = R.enrich_options(live, contracts).filter(R.is_priced()).select(*key)
+    rejected = runs.rejected_history(spark, root).filter(F.col("reason") != "bad_expiry").select(*key)
+    def keys(df):
+        rows = [tuple(r) for r in df.collect()]
+        assert len(rows) == len(set(rows))
+        return set(rows)
+
+    priced_keys, rejected_keys, live_keys = keys(priced), keys(rejected), keys(live.select(*key))
+    assert not priced_keys & rejected_keys
+    assert priced_keys | rejected_keys == live_keys
+    assert rejected_keys
