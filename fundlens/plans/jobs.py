@@ -151,10 +151,13 @@ def strike_cut_exposure(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def chain_request_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """The chain requests both books need."""
+def chain_request_manifest(spark: SparkSession, root: str, exact_strike: bool = False) -> DataFrame:
+    """The chain requests both books need; with ``exact_strike`` the strikes
+    written in the symbols, as books priced that way look them up."""
     d = Desk(spark, root)
-    unexpired = d.holdings_book().unexpired.unionByName(d.intraday_book().unexpired, allowMissingColumns=True)
+    unexpired = d.holdings_book(exact_strike=exact_strike).unexpired.unionByName(
+        d.intraday_book(exact_strike=exact_strike).unexpired, allowMissingColumns=True
+    )
     return C.chain_request_manifest(unexpired)
 
 

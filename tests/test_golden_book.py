@@ -218,3 +218,17 @@ def test_mid_price_rounds_half_even(spark):
     )
     got = {r["symbol"]: r["price"] for r in R.option_valuation(df).collect()}
     assert got == {"A": D("1.00"), "B": D("1.02"), "C": D("2.02")}
+
+
+def test_manifest_requests_the_strikes_the_book_prices(spark):
+    from fundlens.operators import contracts as C
+
+    def requests(book):
+        return {(r["contract_type"], r["strike_text"], r["from_date"]) for r in C.chain_request_manifest(book.unexpired).collect()}
+
+    cut = requests(BookRun(positions(spark), contracts(spark), AS_OF))
+    exact = requests(BookRun(positions(spark), contracts(spark), AS_OF, exact_strike=True))
+    feb = dt.date(2025, 2, 7)
+    assert ("CALL", "12.2", feb) in cut and ("PUT", "100", feb) in cut
+    assert ("CALL", "12.25", feb) in exact and ("PUT", "100.01", feb) in exact
+    assert ("CALL", "100", feb) in cut & exact
