@@ -1,6 +1,7 @@
 """Run one named job over a folder of landed tables.
 
     python -m fundlens greek_exposure /data/landed --out /data/reports/exposure
+    python -m fundlens chain_request_manifest /data/landed --option exact_strike=true
     python -m fundlens --list
 
 Without ``--out`` the first rows are shown.  With it the job's rows are
@@ -31,6 +32,16 @@ def named_jobs() -> dict:
     return found
 
 
+def _typed(value: str):
+    """``true``/``false`` as booleans, whole numbers as ints, else the text."""
+    if value.lower() in ("true", "false"):
+        return value.lower() == "true"
+    try:
+        return int(value)
+    except ValueError:
+        return value
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="fundlens", description="Run a fundlens job over landed tables.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -39,6 +50,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
     parser.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
+    parser.add_argument("--option", action="append", default=[],
+                        help="job setting key=value, for jobs that take one (true/false and numbers are typed)")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
 
@@ -55,9 +68,15 @@ def main(argv: list[str] | None = None) -> None:
 
     from fundlens.session import build_session
 
+    job = available[args.job]
+    options = {key: _typed(value) for key, value in (item.split("=", 1) for item in args.option)}
+    accepted = set(list(inspect.signature(job).parameters)[2:])
+    unknown = set(options) - accepted
+    if unknown:
+        parser.error(f"{args.job} takes no setting {sorted(unknown)}; it takes {sorted(accepted) or 'none'}")
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(f"fundlens-{args.job}", master=args.master, **conf)
-    result = available[args.job](spark, args.root)
+    result = job(spark, args.root, **options)
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

@@ -23,3 +23,13 @@ def test_job_written_to_a_folder(spark, scratch):
     got = spark.read.parquet(out)
     assert got.columns == ["source_file", "underlying", "fund", "delta", "gamma", "vega", "theta"]
     assert got.count() > 0 and got.filter(F.col("underlying").isNull()).count() == 0
+
+
+def test_job_settings_are_passed_and_checked(spark, scratch):
+    import pytest
+
+    out = os.path.join(scratch, "manifest")
+    main(["chain_request_manifest", str(data_dir() / "sf0.001"), "--option", "exact_strike=true", "--out", out])
+    assert spark.read.parquet(out).columns == ["underlying", "contract_type", "strike_text", "from_date", "to_date"]
+    with pytest.raises(SystemExit):
+        main(["greek_exposure", str(data_dir() / "sf0.001"), "--option", "exact_strike=true"])
