@@ -77,7 +77,8 @@ class BookRun:
         if self.lookback_table is not None:
             self.lookback_table = stored(self.lookback_table, "lookbacks")
         self.__dict__["earnings_days"] = stored(self.earnings_days, "earnings_days")
-        for name in ("unexpired", "enriched", "priced", "option_report", "cash_report", "exposure_input", "exposure"):
+        for name in ("unexpired", "enriched", "priced", "option_rows", "option_report", "cash_report",
+                     "exposure_input", "exposure"):
             self.__dict__.pop(name, None)
         self.__dict__["priced"] = stored(self.priced, "priced")
 
@@ -128,11 +129,16 @@ class BookRun:
             picks = E.earnings_pick(self.earnings_responses, self.as_of)
         return E.days_to_earnings(underlyings, picks, self.as_of)
 
+    @cached_property
+    def option_rows(self) -> DataFrame:
+        """The option table without its report order, for views that do not
+        show it (numbering costs a second pass over the priced options)."""
+        return T.option_report(self.with_history(self.priced), self.earnings_days)
+
     @cached_property
     def option_report(self) -> DataFrame:
-        return T.ordered_option_report(
-            T.option_report(self.with_history(self.priced), self.earnings_days)
-        )
+        """The option table with ``report_order``."""
+        return T.ordered_option_report(self.option_rows)
 
     @cached_property
     def stock_report(self) -> DataFrame:

@@ -334,7 +334,7 @@ def combined_book(spark: SparkSession, root: str) -> DataFrame:
 
 def option_report(spark: SparkSession, root: str) -> DataFrame:
     """The option table of the latest holdings."""
-    return Desk(spark, root).holdings_book().option_report.select(*T.OPTION_REPORT_COLUMNS)
+    return Desk(spark, root).holdings_book().option_rows.select(*T.OPTION_REPORT_COLUMNS)
 
 
 def ordered_option_report(spark: SparkSession, root: str) -> DataFrame:
@@ -360,14 +360,14 @@ def cash_report(spark: SparkSession, root: str) -> DataFrame:
 
 def report_highlights(spark: SparkSession, root: str) -> DataFrame:
     """Option table rows marked by the three highlight rules."""
-    return T.report_highlights(Desk(spark, root).holdings_book().option_report).select(
+    return T.report_highlights(Desk(spark, root).holdings_book().option_rows).select(
         "source_file", "option_symbol", "hl_itm", "hl_expiry", "hl_earnings"
     )
 
 
 def action_watchlist(spark: SparkSession, root: str) -> DataFrame:
     """Latest priced options that need action, across all funds."""
-    return T.action_watchlist(Desk(spark, root).holdings_book().option_report).select(
+    return T.action_watchlist(Desk(spark, root).holdings_book().option_rows).select(
         "source_file", "option_symbol", "fund", "underlying", "quantity", "extrinsic",
         "days_to_expiry", "days_to_earnings", "rule",
     )
@@ -375,7 +375,7 @@ def action_watchlist(spark: SparkSession, root: str) -> DataFrame:
 
 def earnings_before_expiry(spark: SparkSession, root: str) -> DataFrame:
     """Latest priced options with earnings on or before expiry."""
-    return T.earnings_before_expiry(Desk(spark, root).holdings_book().option_report).select(
+    return T.earnings_before_expiry(Desk(spark, root).holdings_book().option_rows).select(
         "source_file", "option_symbol", "fund", "days_to_expiry", "days_to_earnings"
     )
 
