@@ -338,8 +338,16 @@ def option_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ordered_option_report(spark: SparkSession, root: str) -> DataFrame:
-    """Option table rows numbered in report order per file."""
-    return Desk(spark, root).holdings_book().option_report.select(
+    """Option table rows numbered in report order per file.
+
+    The unnumbered rows (one day's priced options) are checkpointed to the
+    shared folder first, so the block sizes and the numbered rows both read
+    stored rows instead of netting and pricing the day twice."""
+    from fundlens.session import shared_dir
+
+    shared_dir(spark)
+    rows = Desk(spark, root).holdings_book().option_rows.checkpoint(eager=True)
+    return T.ordered_option_report(rows).select(
         "source_file", "option_symbol", "fund", "underlying", "days_to_expiry", "report_order"
     )
 
