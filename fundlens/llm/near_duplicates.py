@@ -11,9 +11,10 @@ Candidates are verified by aligning the shingle sequences inside the band that
 the similarity allows.  With ``m`` aligned shingles, similarity is
 ``m / (n1 + n2 - m)``: the Jaccard similarity of the shingles that keep their
 order.  One minus it obeys the triangle inequality, which the search uses: the
-documents of a bucket are compared with a few centres of the bucket, not with
-each other, and only a document that the inequality leaves open is compared
-further.  A bucket whose documents all belong to one class is finished.
+documents of a bucket are compared with one centre of the bucket, not with each
+other, and only documents that the inequality leaves open are compared further,
+in finer buckets and only across classes.  A bucket whose documents all belong
+to one class is finished.
 
 Defined cases: documents with equal word sequences are one node and never
 expanded into pairs; texts without any word belong together only when they are
@@ -38,8 +39,12 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 PICKS = 3
-MATRIX_SHINGLES = 20_000
+MATRIX_CELLS = 500_000
+FINE_SKETCHES = 512
+FINE_PICKS = 20
+FINE_FROM = 80
 BROADCAST_IDS = 2_000_000
+BUCKET = ["band", "sketch"]
 
 _SEEDS = mix(np.arange(1, 1001, dtype=np.uint64)) | np.uint64(1)
 
@@ -63,7 +68,7 @@ def order_sketches(shingles: np.ndarray, count: int, picks: int) -> np.ndarray:
     seeds = _SEEDS[:count, None]
     if len(shingles) <= picks:
         chosen = np.tile(np.arange(len(shingles)), (count, 1))
-    elif len(shingles) <= MATRIX_SHINGLES:
+    elif len(shingles) * count <= MATRIX_CELLS:
         chosen = np.sort(np.argpartition(shingles[None, :] * seeds, picks - 1, axis=1)[:, :picks], axis=1)
     else:
         chosen = np.stack([np.sort(np.argpartition(shingles * s, picks - 1)[:picks]) for s in _SEEDS[:count]])
@@ -146,85 +151,107 @@ def _distances(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, schema)
 
 
-def duplicate_classes(
-    docs: DataFrame, similarity: float = SIMILARITY, sketches: int = SKETCHES, picks: int = PICKS
-) -> DataFrame:
+def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, class_id)``, one row per row of ``docs``; ``class_id`` is the
     smallest ``doc_id`` of the class."""
-    reach = 1 - similarity + 1e-9
     texts = docs.select("doc_id", "text")
-    signed = stored(_signatures(texts, sketches, picks), "near_duplicates")
+    signed = stored(_signatures(texts, SKETCHES, PICKS), "near_duplicates")
     digest = ["digest_a", "digest_b"]
     copies = signed.where("digest_a is not null and doc_id is not null").groupBy(*digest).agg(F.min("doc_id").alias("node"))
-    nodes = (
-        signed.where("sketches is not null").join(copies, [*digest], "left_semi")
-        .join(copies.select(F.col("node").alias("doc_id"), *digest), ["doc_id", *digest], "left_semi")
+    nodes = signed.where("sketches is not null").join(
+        copies.select(F.col("node").alias("doc_id"), *digest), ["doc_id", *digest], "left_semi"
     )
-    bucket = ["band", "sketch"]
-    pool = nodes.select("doc_id", "shingles", F.posexplode("sketches").alias(*bucket)).distinct()
-    shared = pool.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1").select(*bucket)
-    pool = stored(pool.join(shared, bucket), "near_duplicates")
+    labels = _linked(texts, nodes, similarity)
+    own = F.col("doc_id")
+    classes = copies.join(labels, copies.node == labels.id, "left").select(*digest, F.coalesce("root", "node").alias("class_id"))
+    return signed.join(classes, digest, "left").select("doc_id", F.when(own.isNotNull(), F.coalesce("class_id", own)).alias("class_id"))
+
+
+def _linked(texts: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """``(id, root)`` of the nodes that are near copies of one with a smaller id."""
+    reach = 1 - similarity + 1e-9
+    pool = _shared_buckets(nodes)
     members = pool.select("doc_id").distinct()
     if members.count() <= BROADCAST_IDS:
         members = F.broadcast(members)
     candidates = stored(texts.join(members, "doc_id"), "near_duplicates")
 
-    labels = links = None
-    centres = 1
+    def compared(pairs: DataFrame) -> DataFrame:
+        """Distances of ``(a, b)``; pairs of too different length are left out."""
+        near = pairs.groupBy("a", "b").agg(F.first("ratio").alias("ratio")).where(F.col("ratio") >= 2 * similarity - 1)
+        side = lambda name: candidates.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+        return stored(_distances(near.join(side("a"), "a").join(side("b"), "b")), "near_duplicates")
+
+    # first, every member of a bucket meets the one with most company in all its buckets
+    heaviest = F.min(F.struct((-F.col("company")).alias("order"), F.col("doc_id").alias("b"), F.col("shingles").alias("size_b")))
+    centre = pool.groupBy(*BUCKET).agg(heaviest.alias("c")).select(*BUCKET, "c.b", "c.size_b")
+    met = pool.join(centre, BUCKET).where("doc_id <> b").select(*BUCKET, F.col("doc_id").alias("a"), "b", _ratio().alias("ratio"))
+    measured = compared(met)
+    links = measured.where(F.col("distance") <= reach).select("a", "b")
+    labels = components(links)
+    left = stored(_left_open(met, measured, pool, reach), "near_duplicates")
+
+    # then the few that are still open share finer buckets and meet more and more
+    # centres of other classes there, members of the bucket's largest class first
+    pool = _finer_buckets(left, candidates)
+    centres = 8
     while True:
-        alive = pool.withColumn("root", F.col("doc_id"))
-        if labels is not None:
-            alive = pool.join(labels, pool.doc_id == labels.id, "left").select(
-                *pool.columns, F.coalesce("root", "doc_id").alias("root")
-            )
-            open_ = alive.groupBy(*bucket).agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi")
-            alive = stored(alive.join(open_.select(*bucket), bucket), "near_duplicates")
-            if alive.isEmpty():
-                break
-        elif pool.isEmpty():
-            break
-        rank = F.row_number().over(Window.partitionBy(*bucket).orderBy("doc_id"))
-        centre = alive.select(*bucket, "doc_id", "root", "shingles", rank.alias("r")).where(F.col("r") <= centres)
-        if centres == 1:
-            centre = alive.groupBy(*bucket).agg(F.min(F.struct("doc_id", "root", "shingles")).alias("c")).select(*bucket, "c.*")
-        centre = centre.select(*bucket, F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("shingles").alias("size_b"))
-        met = alive.join(centre, bucket).where("doc_id <> b and root <> root_b").withColumnRenamed("doc_id", "a")
-        sizes = F.least("shingles", "size_b") / F.greatest("shingles", "size_b")
-        pairs = met.groupBy("a", "b").agg(F.first(sizes).alias("ratio"))
-        near = pairs.where(F.col("ratio") >= 2 * similarity - 1)
-        texted = near.join(candidates.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-            candidates.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
+        alive = pool.join(labels, pool.doc_id == labels.id, "left").select(*pool.columns, F.coalesce("root", "doc_id").alias("root"))
+        sizes = alive.groupBy(*BUCKET, "root").agg(F.count("*").alias("n"))
+        largest = sizes.groupBy(*BUCKET).agg(F.max(F.struct("n", "root")).alias("m"), F.count("*").alias("classes"))
+        alive = stored(alive.join(largest.where("classes > 1").select(*BUCKET, F.col("m.root").alias("main")), BUCKET), "near_duplicates")
+        if alive.isEmpty():
+            return labels
+        main_first = Window.partitionBy(*BUCKET).orderBy(F.col("root") != F.col("main"), F.desc("company"), "doc_id")
+        centre = alive.select(
+            *BUCKET, F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("shingles").alias("size_b"),
+            F.row_number().over(main_first).alias("r"),
+        ).where(F.col("r") <= centres)
+        met = alive.join(centre, BUCKET).where("root <> root_b").select(
+            F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b"), _ratio().alias("ratio")
         )
-        measured = stored(_distances(texted), "near_duplicates")
-        found = measured.where(F.col("distance") <= reach).select("a", "b")
-        if labels is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
+        found = compared(met).where(F.col("distance") <= reach).select("a", "b")
+        if not found.isEmpty():
+            links = links.union(found)
             labels = components(links)
-        if centres == 1:
-            pool = stored(_left_open(met, measured, pool, reach, bucket), "near_duplicates")
-        else:
-            pool = stored(
-                alive.join(centre.select(*bucket, F.col("b").alias("doc_id")), [*bucket, "doc_id"], "left_anti")
-                .select(*pool.columns), "near_duplicates",
-            )
-        centres *= 16
+        met_all = centre.select(*BUCKET, F.col("b").alias("doc_id"))
+        pool = stored(alive.join(met_all, [*BUCKET, "doc_id"], "left_anti").select(*pool.columns), "near_duplicates")
+        centres *= 8
+
+
+def _ratio():
+    return F.least("shingles", "size_b") / F.greatest("shingles", "size_b")
 
-    own = F.col("doc_id")
-    if labels is None:
-        return signed.join(copies, digest, "left").select("doc_id", F.coalesce("node", own).alias("class_id"))
-    classes = copies.join(labels, copies.node == labels.id, "left").select(*digest, F.coalesce("root", "node").alias("class_id"))
-    return signed.join(classes, digest, "left").select("doc_id", F.when(own.isNotNull(), F.coalesce("class_id", own)).alias("class_id"))
 
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """One row per node and sketch that it shares with others; ``company`` is
+    how many rows the node's buckets hold together."""
+    pool = nodes.select("doc_id", "shingles", F.posexplode("sketches").alias(*BUCKET)).distinct()
+    shared = pool.groupBy(*BUCKET).agg(F.count("*").alias("n")).where("n > 1")
+    pool = stored(pool.join(shared, BUCKET), "near_duplicates")
+    return pool.join(pool.groupBy("doc_id").agg(F.sum("n").alias("company")), "doc_id").drop("n")
 
-def _left_open(met: DataFrame, measured: DataFrame, pool: DataFrame, reach: float, bucket: list[str]) -> DataFrame:
+
+def _finer_buckets(left: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The open rows under sketches of more shingles, which loosely related
+    texts rarely share.  Short texts keep their buckets; texts of middling
+    length are in both, so every pair that may match still meets."""
+    ids = left.where(F.col("shingles") >= FINE_FROM).select("doc_id").distinct()
+    fine = _signatures(candidates.join(ids, "doc_id"), FINE_SKETCHES, FINE_PICKS).where("sketches is not null")
+    finer = _shared_buckets(fine.withColumn("sketches", F.transform("sketches", lambda s: F.xxhash64(s, F.lit("fine")))))
+    short = left.where(F.col("shingles") < FINE_FROM / SIMILARITY)
+    return stored(short.unionByName(finer.select(*short.columns)), "near_duplicates")
+
+
+def _left_open(met: DataFrame, measured: DataFrame, pool: DataFrame, reach: float) -> DataFrame:
     """The bucket rows that may still have an unfound link after every member
-    was compared with the bucket's first document.
+    was compared with the bucket's centre.
 
     A member near the centre can only match one that is not when their
     distances to the centre differ by at most ``reach``."""
-    judged = met.select(*bucket, "a", "b").join(measured, ["a", "b"], "left").select(
-        *bucket, F.col("a").alias("doc_id"), F.coalesce("distance", F.lit(1.0)).alias("distance")
-    ).groupBy(*bucket, "doc_id").agg(F.min("distance").alias("distance"))
-    unmatched = judged.where(F.col("distance") > reach).groupBy(*bucket).agg(F.min("distance").alias("nearest"))
-    still = judged.join(unmatched, bucket).where(F.col("nearest") - F.col("distance") <= reach)
-    return pool.join(still.select(*bucket, "doc_id"), [*bucket, "doc_id"], "left_semi").select(*pool.columns)
+    judged = met.join(measured, ["a", "b"], "left").select(
+        *BUCKET, F.col("a").alias("doc_id"), F.coalesce("distance", 1 - F.col("ratio")).alias("distance")
+    )
+    unmatched = judged.where(F.col("distance") > reach).groupBy(*BUCKET).agg(F.min("distance").alias("nearest"))
+    still = judged.join(unmatched, BUCKET).where(F.col("nearest") - F.col("distance") <= reach)
+    return pool.join(still.select(*BUCKET, "doc_id"), [*BUCKET, "doc_id"], "left_semi")
