@@ -203,11 +203,11 @@ def _linked(texts: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
         if alive.isEmpty():
             return labels
         main_first = Window.partitionBy(*BUCKET).orderBy(F.col("root") != F.col("main"), F.desc("company"), "doc_id")
-        centre = alive.select(
-            *BUCKET, F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("shingles").alias("size_b"),
-            F.row_number().over(main_first).alias("r"),
-        ).where(F.col("r") <= centres)
-        met = alive.join(centre, BUCKET).where("root <> root_b").select(
+        ranked = alive.withColumn("r", F.row_number().over(main_first))
+        centre = ranked.where(F.col("r") <= centres).select(
+            *BUCKET, F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("shingles").alias("size_b"), F.col("r").alias("r_b")
+        )
+        met = ranked.join(centre, BUCKET).where("root <> root_b and r_b < r").select(
             F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b"), _ratio().alias("ratio")
         )
         found = compared(met).where(F.col("distance") <= reach).select("a", "b")
@@ -226,7 +226,8 @@ def _ratio():
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """One row per node and sketch that it shares with others; ``company`` is
     how many rows the node's buckets hold together."""
-    pool = nodes.select("doc_id", "shingles", F.posexplode("sketches").alias(*BUCKET)).distinct()
+    once = nodes.dropDuplicates(["doc_id", "shingles", "sketches"])  # repeated rows, before there is a row per sketch
+    pool = once.select("doc_id", "shingles", F.posexplode("sketches").alias(*BUCKET))
     shared = pool.groupBy(*BUCKET).agg(F.count("*").alias("n")).where("n > 1")
     pool = stored(pool.join(shared, BUCKET), "near_duplicates")
     return pool.join(pool.groupBy("doc_id").agg(F.sum("n").alias("company")), "doc_id").drop("n")
@@ -238,6 +239,7 @@ def _finer_buckets(left: DataFrame, candidates: DataFrame) -> DataFrame:
     length are in both, so every pair that may match still meets."""
     ids = left.where(F.col("shingles") >= FINE_FROM).select("doc_id").distinct()
     fine = _signatures(candidates.join(ids, "doc_id"), FINE_SKETCHES, FINE_PICKS).where("sketches is not null")
+    fine = stored(fine, "near_duplicates")
     finer = _shared_buckets(fine.withColumn("sketches", F.transform("sketches", lambda s: F.xxhash64(s, F.lit("fine")))))
     short = left.where(F.col("shingles") < FINE_FROM / SIMILARITY)
     return stored(short.unionByName(finer.select(*short.columns)), "near_duplicates")
