@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 FUND_OPTION_PATTERN = r"\d*([a-zA-Z]+)\s+(\d+)([C|P])(\d+\.?\d*)\d{2}"
 # broker: 1 root letters, 2 root digits, 3 date digits, 4 side, 5 strike digits
 BROKER_OPTION_PATTERN = r"([a-zA-Z]+)(\d*)\s+(\d+)([C|P])(\d+\.?\d*)"
+# the same grammar as a whole symbol: six date digits and C or P
+BROKER_OPTION_SYMBOL = r"^[a-zA-Z]+\d*\s+\d{6}[CP]\d+\.?\d*$"
 # unified: 1 root letters, 2 root digits, 3 date digits, 4 side, 5 strike
 UNIFIED_OPTION_PATTERN = r"([a-zA-Z]+)(\d*)_(\d+)([C|P])(\d+\.?\d*)"
 

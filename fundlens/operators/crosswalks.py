@@ -15,7 +15,7 @@ def unified_symbols(broker_option_symbols: DataFrame) -> DataFrame:
     """Distinct broker option symbols that match the broker grammar, with
     their unified form."""
     distinct = broker_option_symbols.select(F.col("broker_symbol")).filter(
-        F.col("broker_symbol").rlike(S.BROKER_OPTION_PATTERN)
+        F.col("broker_symbol").rlike(S.BROKER_OPTION_SYMBOL)
     ).distinct()
     return distinct.select("broker_symbol", S.unified_from_broker(F.col("broker_symbol")).alias("unified_symbol"))
 

@@ -27,7 +27,8 @@ def combined_book(priced: DataFrame, stock: DataFrame) -> DataFrame:
     )
     zero = F.lit(0).cast(V.PRICE)
     return opts.unionByName(stocks, allowMissingColumns=True).fillna(0, ["gamma", "theta", "vega"]).select(
-        "book", "snapshot_date", "source_file", "symbol", "underlying", "fund", "call_put", "quantity",
+        "book", "snapshot_date", "source_file", "symbol", "underlying", "fund", "call_put",
+        F.coalesce("quantity", F.lit(0)).cast(V.QTY).alias("quantity"),
         *[F.coalesce(F.col(g), zero).cast(V.PRICE).alias(g) for g in ("delta", "gamma", "theta", "vega")],
     )
 

@@ -57,14 +57,14 @@ def ordered_option_report(report: DataFrame) -> DataFrame:
     """``report_order``: 1-based position within each portfolio sorted by
     fund, underlying, days to expiry, then the position's first line.
 
-    Rows are numbered within each (fund, underlying) of a portfolio and
+    Rows are numbered within each (fund, underlying, days to expiry) of a portfolio and
     offset by the sizes of the blocks before it, so no task sorts a whole
     file's report."""
     return numbered_within(
         report,
         PORTFOLIO,
-        [F.col("fund"), F.col("underlying")],
-        [F.col("days_to_expiry").asc_nulls_first(), F.col("first_row_no")],
+        [F.col("fund"), F.col("underlying"), F.col("days_to_expiry")],
+        [F.col("first_row_no")],
         "report_order",
     )
 

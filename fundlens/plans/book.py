@@ -151,7 +151,10 @@ class BookRun:
     @cached_property
     def exposure_input(self) -> DataFrame:
         if self.include_stock:
-            return X.combined_book(self.priced, self.netted.filter(F.col("asset_class") == "STOCK"))
+            # stock counts only beside options: it adds to their groups and forms none
+            groups = self.priced.select("book", "snapshot_date", "source_file", F.col("underlying").alias("symbol"), "fund")
+            stock = self.netted.filter(F.col("asset_class") == "STOCK")
+            return X.combined_book(self.priced, stock.join(groups.distinct(), groups.columns, "left_semi"))
         return self.priced
 
     @cached_property

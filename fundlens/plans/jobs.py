@@ -444,42 +444,44 @@ def redirect_targets(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- stored tables
-def holdings_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Type every landed holdings day into the archive table and return it."""
+def holdings_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Type every landed holdings day into the archive table and return it.
+    With a lasting folder ``out``, only new and changed days are written, and a
+    stopped run resumes at the first unwritten day."""
     from fundlens.session import run_dir
     from fundlens.sources.ingest import HoldingsArchive
 
-    archive = HoldingsArchive(spark, run_dir(spark, "holdings_ingest"))
-    archive.ingest(Landed(spark, root).holding_rows)
+    archive = HoldingsArchive(spark, out or run_dir(spark, "holdings_ingest"))
+    archive.refresh(Landed(spark, root).holding_rows, batch_days=92)
     return archive.table().select(*HS.HOLDING_COLUMNS, "valid")
 
 
-def incremental_archive_refresh(spark: SparkSession, root: str) -> DataFrame:
+def incremental_archive_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Bring the typed holdings archive up to date a batch of days at a time."""
     from fundlens.session import run_dir
     from fundlens.sources.ingest import HoldingsArchive
 
-    archive = HoldingsArchive(spark, run_dir(spark, "incremental_archive_refresh"))
+    archive = HoldingsArchive(spark, out or run_dir(spark, "incremental_archive_refresh"))
     archive.refresh(Landed(spark, root).holding_rows)
     return archive.table().select(*HS.HOLDING_COLUMNS, "valid")
 
 
-def trades_ingest(spark: SparkSession, root: str) -> DataFrame:
+def trades_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Type every landed intraday line into the trades table and return it."""
     from fundlens.session import run_dir
     from fundlens.sources.ingest import TradesArchive
 
-    archive = TradesArchive(spark, run_dir(spark, "trades_ingest"))
+    archive = TradesArchive(spark, out or run_dir(spark, "trades_ingest"))
     archive.ingest(Landed(spark, root).trade_rows)
     return archive.table().select(*TS.TRADE_COLUMNS)
 
 
-def market_data_ingest(spark: SparkSession, root: str) -> DataFrame:
+def market_data_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Flatten every landed chain response into the chains table and return it."""
     from fundlens.session import run_dir
     from fundlens.sources.ingest import ChainArchive
 
-    archive = ChainArchive(spark, run_dir(spark, "market_data_ingest"))
+    archive = ChainArchive(spark, out or run_dir(spark, "market_data_ingest"))
     archive.ingest(Landed(spark, root).chain_responses)
     return archive.table().select(*feeds.CHAIN_COLUMNS)
 

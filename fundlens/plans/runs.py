@@ -31,6 +31,14 @@ def valid_holdings_positions(holding_rows: DataFrame) -> DataFrame:
     return P.holdings_positions(lines)
 
 
+def invalid_options(holding_rows: DataFrame) -> DataFrame:
+    """Option lines that the typed table marks as invalid, with the reason."""
+    lines = typed_holdings_table(holding_rows).filter(~F.col("valid"))
+    options = P.holdings_positions(lines.filter(F.col("symbol").isNotNull())).filter(F.col("asset_class") == "OPTION")
+    reasons = lines.select("snapshot_date", "source_file", "row_no", "reason")
+    return options.join(reasons, ["snapshot_date", "source_file", "row_no"])
+
+
 def portfolios_of(book: BookRun) -> DataFrame:
     return book.netted.select(*RD.PORTFOLIO).distinct()
 
@@ -84,8 +92,14 @@ class HoldingsReportRun:
             exact_strike=exact_strike,
         )
 
+    def invalid_lines(self) -> DataFrame:
+        """Option lines left out because a field is missing or not typed."""
+        rows = self.desk.landed.holding_rows.filter(F.col("snapshot_date") == F.lit(self.desk.latest_day))
+        return invalid_options(rows).select(*self.book.rejected.columns)
+
     def run(self, out: str, highlight: bool = False) -> DataFrame:
         write_book(self.book, out, highlight)
+        self.invalid_lines().write.mode("append").parquet(f"{out}/rejected")
         return self.spark.read.parquet(f"{out}/exposure")
 
 
@@ -178,10 +192,10 @@ def exposure_for_days(holding_rows: DataFrame, chain_responses: DataFrame, days:
 def rejected_history(spark: SparkSession, root: str) -> DataFrame:
     """Options left out of the archive-wide exposure, per snapshot day and
     file, with the reason: ``bad_expiry`` (date digits that are no date),
-    ``no_quote`` or ``null_price`` against the day's own chains.  Expired
-    options are not rejects.  Read from the same valid lines and netting as
-    ``exposure_history``, so the two together account for every unexpired
-    option of every day."""
+    ``no_quote`` or ``null_price`` against the day's own chains, or what makes
+    the line invalid (then one row per line).  Expired options are not
+    rejects.  Together with ``exposure_history`` this accounts for every
+    unexpired option line of every day."""
     from fundlens.sources.tables import Landed
 
     t = Landed(spark, root)
@@ -191,13 +205,14 @@ def rejected_history(spark: SparkSession, root: str) -> DataFrame:
     bad = options.filter(F.col("expiry").isNull()).withColumn("reason", F.lit("bad_expiry"))
     live = options.filter(F.col("expiry") >= F.col("snapshot_date")).withColumn("as_of", F.col("snapshot_date"))
     contracts = R.first_contract(feeds.option_chains(t.chain_responses))
-    return bad.select(*columns).unionByName(R.unpriced_options(live, contracts).select(*columns))
+    unpriced = R.unpriced_options(live, contracts).select(*columns)
+    return bad.select(*columns).unionByName(unpriced).unionByName(invalid_options(t.holding_rows).select(*columns))
 
 
 def exposure_history(spark: SparkSession, root: str, out: str | None = None,
-                     batch_days: int = 92, max_batches: int | None = None) -> DataFrame:
+                     batch_days: int = 92) -> DataFrame:
     """Exposure over the whole archive, written per snapshot day; a restart
-    skips the days already written.
+    skips the days already written, unless their holdings or chains have changed.
 
     Each batch of ``batch_days`` days is one pass over the landed rows and
     chains of those days; a quarter per batch keeps the number of passes low
@@ -211,6 +226,6 @@ def exposure_history(spark: SparkSession, root: str, out: str | None = None,
         spark, t.holding_rows, "snapshot_date",
         lambda rows, days: exposure_for_days(rows, t.chain_responses, days),
         f"{out}/exposure", f"{out}/progress", "snapshot_date",
-        batch_days=batch_days, max_batches=max_batches,
+        batch_days=batch_days, also_read=t.chain_responses.withColumn("day", F.col("as_of")),
     )
     return spark.read.parquet(f"{out}/exposure").select(*EXPOSURE_HISTORY_KEY, *EXPOSURE_COLUMNS[2:])

@@ -17,13 +17,18 @@ from fundlens.functions import values as V
 CORRUPT = "_corrupt_record"
 _JSON_OPTS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
 
+CHAIN_RESPONSE_SCHEMA = (
+    "response_id long, requested_at timestamp, as_of date, symbol string, contract_type string, strike_text string, "
+    "from_date date, to_date date, status int, body string"
+)
+# Fields are read as text and typed one by one: a number that is not one (such
+# as "NaN") is null then, and does not make the whole body unreadable.
 CONTRACT_SCHEMA = (
-    "struct<bid:decimal(12,4), ask:decimal(12,4), last:decimal(12,4), daysToExpiration:int, "
-    "inTheMoney:boolean, delta:decimal(12,4), gamma:decimal(12,4), theta:decimal(12,4), "
-    "vega:decimal(12,4), openInterest:bigint, volatility:decimal(12,4)>"
+    "struct<bid:string, ask:string, last:string, daysToExpiration:string, inTheMoney:string, delta:string, "
+    "gamma:string, theta:string, vega:string, openInterest:string, volatility:string>"
 )
 CHAIN_BODY_SCHEMA = (
-    "struct<underlyingPrice:decimal(12,4), "
+    "struct<underlyingPrice:string, "
     f"callExpDateMap:map<string, map<string, array<{CONTRACT_SCHEMA}>>>, "
     f"putExpDateMap:map<string, map<string, array<{CONTRACT_SCHEMA}>>>, "
     f"{CORRUPT}:string>"
@@ -107,7 +112,7 @@ def option_chains(chain_responses: DataFrame) -> DataFrame:
             F.struct(F.lit("PUT").alias("call_put"), F.col("j.putExpDateMap").alias("m")),
         ),
     )
-    keep = ["response_id", "requested_at", "as_of", "underlying", F.col("j.underlyingPrice").alias("underlying_price")]
+    keep = ["response_id", "requested_at", "as_of", "underlying", F.col("j.underlyingPrice").try_cast(V.PRICE).alias("underlying_price")]
     by_side = decoded.select(*keep, F.explode(sides).alias("side"))
     by_expiry = by_side.select(
         "response_id", "requested_at", "as_of", "underlying", "underlying_price",
@@ -131,16 +136,16 @@ def option_chains(chain_responses: DataFrame) -> DataFrame:
         F.col("strike_key").try_cast(V.PRICE).alias("strike"),
         F.col("seq").cast("int").alias("seq"),
         "underlying_price",
-        F.col("c.bid").alias("bid"),
-        F.col("c.ask").alias("ask"),
-        F.col("c.daysToExpiration").alias("days_to_expiry"),
-        F.col("c.inTheMoney").alias("in_the_money"),
-        F.col("c.delta").alias("delta"),
-        F.col("c.gamma").alias("gamma"),
-        F.col("c.theta").alias("theta"),
-        F.col("c.vega").alias("vega"),
-        F.col("c.openInterest").alias("open_interest"),
-        F.col("c.volatility").alias("volatility"),
+        F.col("c.bid").try_cast(V.PRICE).alias("bid"),
+        F.col("c.ask").try_cast(V.PRICE).alias("ask"),
+        F.col("c.daysToExpiration").try_cast("int").alias("days_to_expiry"),
+        F.col("c.inTheMoney").try_cast("boolean").alias("in_the_money"),
+        F.col("c.delta").try_cast(V.PRICE).alias("delta"),
+        F.col("c.gamma").try_cast(V.PRICE).alias("gamma"),
+        F.col("c.theta").try_cast(V.PRICE).alias("theta"),
+        F.col("c.vega").try_cast(V.PRICE).alias("vega"),
+        F.col("c.openInterest").try_cast("bigint").alias("open_interest"),
+        F.col("c.volatility").try_cast(V.PRICE).alias("volatility"),
         "requested_at",
     )
 

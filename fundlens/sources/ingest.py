@@ -49,14 +49,14 @@ class HoldingsArchive:
         prints = store.day_fingerprints(holding_rows, "snapshot_date").withColumnRenamed("snapshot_date", "day")
         store.Progress(self.spark, self.progress_path).record(prints, "ingest")
 
-    def refresh(self, holding_rows: DataFrame, batch_days: int = 31, max_batches: int | None = None):
+    def refresh(self, holding_rows: DataFrame, batch_days: int = 31):
         """Write the days not yet processed (or landed again with other
         content), a batch of days at a time; a stopped refresh resumes at the
         next unwritten day."""
         return store.incremental_write(
             self.spark, holding_rows, "snapshot_date", lambda rows, _days: typed_holdings_table(rows),
             self.table_path, self.progress_path, "snapshot_date",
-            batch_days=batch_days, max_batches=max_batches,
+            batch_days=batch_days,
         )
 
     def table(self) -> DataFrame:
@@ -101,8 +101,21 @@ class ChainArchive:
         store.write_days(outcomes, self.outcome_path, "as_of")
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path)
+        """Contracts of the responses that their day's outcomes list as usable.
+        A day that lands again without any contract has new outcomes only, and
+        they leave its earlier contracts out."""
+        usable = self._outcomes().filter(F.col("reason").isNull()).select("as_of", "response_id")
+        chains = self.spark.read.schema(self._chain_schema()).parquet(self.table_path)
+        return chains.join(usable, ["as_of", "response_id"], "left_semi")
+
+    def _outcomes(self) -> DataFrame:
+        return self.spark.read.schema("response_id long, status int, reason string, as_of date").parquet(self.outcome_path)
+
+    def _chain_schema(self):
+        """Known beforehand, so that a table without rows can be read too."""
+        empty = self.spark.createDataFrame([], feeds.CHAIN_RESPONSE_SCHEMA)
+        return feeds.option_chains(empty).schema
 
     def audit(self) -> DataFrame:
         """Responses that gave no contracts, with status and reason."""
-        return self.spark.read.parquet(self.outcome_path).filter(F.col("reason").isNotNull())
+        return self._outcomes().filter(F.col("reason").isNotNull())

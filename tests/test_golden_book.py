@@ -163,15 +163,24 @@ def test_exposure_with_stock(spark):
     assert rows["ABC"]["covered_call_capacity"] == D("12")
 
 
-def test_negative_stock_capacity_floors_down(spark):
-    rows = [("holdings", AS_OF, FILE, 1, "FAB", "XYZ", None, D("-150"), D("1"))]
-    df = spark.createDataFrame(
-        rows,
-        "book string, snapshot_date date, source_file string, row_no bigint, fund string, symbol string, "
-        "asset_class string, quantity decimal(18,4), weight decimal(12,4)",
-    ).withColumn("asset_class", F.lit("STOCK"))
-    run = BookRun(df, contracts(spark), AS_OF, include_stock=True)
-    (row,) = run.exposure.collect()
+def test_stock_counts_only_beside_options(spark):
+    rows = [("holdings", AS_OF, FILE, 90, "FAB", "XYZ", "STOCK", D("-150"), D("1"))]
+    alone = spark.createDataFrame(rows, positions(spark).schema)
+    run = BookRun(positions(spark).unionByName(alone), contracts(spark), AS_OF, include_stock=True)
+    assert "XYZ" not in {r["underlying"] for r in run.exposure.collect()}
+
+
+def test_stock_capacity_rounds_down_and_missing_quantity_is_zero(spark):
+    from fundlens.operators import exposure as X
+
+    stock = spark.createDataFrame(
+        [("holdings", AS_OF, FILE, "XYZ", "FAB", D("-150")), ("holdings", AS_OF, FILE, "XYZ", "FAB", None)],
+        "book string, snapshot_date date, source_file string, symbol string, fund string, quantity decimal(18,4)",
+    )
+    run = BookRun(positions(spark), contracts(spark), AS_OF)
+    book = X.combined_book(run.priced, stock)
+    assert book.filter("quantity is null").count() == 0
+    (row,) = X.greek_exposure(book).filter("underlying = 'XYZ'").collect()
     assert row["covered_call_capacity"] == D("-2")
 
 

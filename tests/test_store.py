@@ -1,10 +1,13 @@
 """Stored tables: day replacement, resume after a stop, and archive merges."""
 
 import datetime as dt
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from fundlens.sources import archive
+from fundlens.sources import archive, feeds
+from fundlens.sources import store as store_module
 from fundlens.sources.ingest import ChainArchive, HoldingsArchive, TradesArchive
 from fundlens.sources.tables import read_table
 from tests.conftest import data_dir
@@ -16,12 +19,28 @@ def rows_of(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_refresh_resumes_after_stop_and_equals_one_ingest(spark, scratch):
+def stop_after(monkeypatch, batches):
+    """Lets the next ``batches`` writes of days through and fails the one after."""
+    write, calls = store_module.write_days, []
+
+    def failing(*args):
+        if len(calls) == batches:
+            raise RuntimeError("stopped")
+        calls.append(args)
+        write(*args)
+
+    monkeypatch.setattr(store_module, "write_days", failing)
+
+
+def test_refresh_resumes_after_stop_and_equals_one_ingest(spark, scratch, monkeypatch):
     raw = read_table(spark, ROOT, "holding_rows")
     whole = HoldingsArchive(spark, f"{scratch}/whole")
     whole.ingest(raw)
     parts = HoldingsArchive(spark, f"{scratch}/parts")
-    first = parts.refresh(raw, batch_days=20, max_batches=2)
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stop_after(stopped, 2)
+        parts.refresh(raw, batch_days=20)
+    first = [r[0] for r in parts.table().select("snapshot_date").distinct().collect()]
     assert len(first) == 40
     rest = parts.refresh(raw, batch_days=20)
     assert not set(first) & set(rest)
@@ -78,12 +97,14 @@ def test_archive_arrival_replaces_same_named_files_only(spark, scratch):
     assert got == [(other, "A", 1, "old"), (day, "A", 1, "a1-new"), (day, "B", 1, "b1")]
 
 
-def test_exposure_history_resumes_after_stop(spark, scratch):
+def test_exposure_history_resumes_after_stop(spark, scratch, monkeypatch):
     from fundlens.plans import runs
 
     whole = runs.exposure_history(spark, ROOT, out=f"{scratch}/whole")
     out = f"{scratch}/parts"
-    runs.exposure_history(spark, ROOT, out=out, batch_days=30, max_batches=1)
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stop_after(stopped, 1)
+        runs.exposure_history(spark, ROOT, out=out, batch_days=30)
     first = spark.read.parquet(f"{out}/exposure").select("snapshot_date").distinct().count()
     resumed = runs.exposure_history(spark, ROOT, out=out, batch_days=30)
     cols = whole.columns
@@ -91,3 +112,37 @@ def test_exposure_history_resumes_after_stop(spark, scratch):
     assert rows_of(resumed, cols) == rows_of(whole, cols)
     done = spark.read.parquet(f"{out}/progress").groupBy("day").count()
     assert done.filter(F.col("count") > 1).count() == 0
+
+
+def test_exposure_history_takes_in_late_chains(spark, scratch):
+    from fundlens.plans import runs
+
+    landed, late = f"{scratch}/landed", f"{scratch}/late"
+    days = [dt.date(2024, 6, 3), dt.date(2024, 6, 4)]
+    lines = read_table(spark, ROOT, "holding_rows").filter(F.col("snapshot_date").isin(days))
+    chains = read_table(spark, ROOT, "chain_responses").filter(F.col("as_of").isin(days))
+    for folder, seen in ((landed, chains.filter(F.col("as_of") == days[0])), (late, chains)):
+        lines.write.parquet(f"{folder}/holding_rows.parquet")
+        seen.write.parquet(f"{folder}/chain_responses.parquet")
+    runs.exposure_history(spark, landed, out=f"{scratch}/out")
+    after = runs.exposure_history(spark, late, out=f"{scratch}/out")
+    fresh = runs.exposure_history(spark, late, out=f"{scratch}/fresh")
+    assert rows_of(after, fresh.columns) == rows_of(fresh, fresh.columns)
+    written = spark.read.parquet(f"{scratch}/out/progress").groupBy("day").count().collect()
+    assert {r["day"]: r["count"] for r in written} == {days[0]: 1, days[1]: 2}
+
+
+def test_chain_day_without_contracts_leaves_no_old_ones(spark, scratch):
+    body = '{"underlyingPrice": 102.0, "callExpDateMap": {"2025-02-07:35": {"100.0": [{"bid": 3.1, "ask": 3.3, "delta": "NaN"}]}}}'
+    day = dt.datetime(2025, 1, 3)
+    row = lambda i, status, text: (i, day, day.date(), "ABC", "CALL", "100", day.date(), day.date(), status, text)
+    schema = feeds.CHAIN_RESPONSE_SCHEMA
+    chains = ChainArchive(spark, scratch)
+    chains.ingest(spark.createDataFrame([row(1, 200, body)], schema))
+    (contract,) = chains.table().collect()
+    assert contract["bid"] == Decimal("3.1") and contract["delta"] is None
+    chains.ingest(spark.createDataFrame([row(2, 500, None)], schema))
+    assert chains.table().count() == 0 and chains.audit().count() == 1
+    empty = ChainArchive(spark, f"{scratch}/empty")
+    empty.ingest(spark.createDataFrame([row(3, 500, None)], schema))
+    assert empty.table().count() == 0

@@ -57,3 +57,12 @@ def test_broker_symbol_of_fund_symbol(spark):
 def test_strike_text(spark):
     assert one(spark, lambda c: S.strike_text(c.cast("decimal(12,4)")), "100") == "100"
     assert one(spark, lambda c: S.strike_text(c.cast("decimal(12,4)")), "12.2") == "12.2"
+
+
+def test_unified_crosswalk_takes_whole_symbols_only(spark):
+    from fundlens.operators import crosswalks
+
+    listed = ["JD    240524C00032000", "JD    2405C00032000", "JD    240524|00032000", "JD1   240524P00032500"]
+    df = spark.createDataFrame([(s,) for s in listed], "broker_symbol string")
+    got = {r["broker_symbol"]: r["unified_symbol"] for r in crosswalks.unified_symbols(df).collect()}
+    assert got == {"JD    240524C00032000": "JD_240524C32.0", "JD1   240524P00032500": "JD1_240524P32.5"}
