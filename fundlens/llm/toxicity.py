@@ -157,7 +157,8 @@ class ToxicityGrammar:
         for n, (clean, toxic) in seen.items():
             clean, toxic = (_surroundings(parts) for parts in (clean, toxic))
             share = toxic[1].sum() / max(toxic[1].sum() + clean[1].sum(), 1)
-            least = math.log(1e-2 / (len(toxic[0]) + len(clean[0]))) / math.log(min(max(share, 1e-3), 0.95))
+            # enough surroundings that chance alone would make about one term of the whole vocabulary
+            least = math.log(1 / (len(toxic[0]) + len(clean[0]) + 1)) / math.log(min(max(share, 1e-3), 0.95))
             place = np.minimum(np.searchsorted(clean[0], toxic[0]), max(len(clean[0]) - 1, 0))
             other = np.where(clean[0][place] == toxic[0], clean[1][place], 0) if len(clean[0]) else np.zeros(len(toxic[0]))
             odds = np.log((toxic[1] + 0.5) / (other + 0.5) * (1 - share) / share)
