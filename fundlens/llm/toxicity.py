@@ -28,7 +28,7 @@ from pyspark.sql.types import DoubleType, StructField
 from fundlens.llm.sampling import labelled_sample
 from fundlens.llm.textscan import Words, mix, text_slices, with_text_results, word_hash
 
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 3000
 PREFIXES = (4, 5, 6)
 INSULT, THREAT, TARGET, NEGATION, REPORT = 1, 2, 3, 4, 5
 
