@@ -23,6 +23,7 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from fundlens.llm.sampling import labelled_sample
@@ -210,9 +211,11 @@ def _surroundings(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityGrammar:
     """A grammar fitted on a bounded sample of ``docs`` that ``labels``
-    (``doc_id``, ``toxic``) marks."""
-    marked = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    sample = labelled_sample(marked, "toxic", rows).select("text", "toxic").distinct()
+    (``doc_id``, ``toxic``) marks.  The sample is drawn from ids and lengths;
+    only then do its few ids fetch their texts."""
+    marked = docs.select("doc_id", F.length("text").alias("chars")).join(labels.select("doc_id", "toxic"), "doc_id")
+    chosen = labelled_sample(marked, "toxic", rows, chars="chars").select("doc_id", "toxic")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct()
     return ToxicityGrammar().learn([(r["text"], r["toxic"]) for r in sample.toLocalIterator()])
 
 
