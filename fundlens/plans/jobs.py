@@ -20,6 +20,7 @@ from fundlens.operators import crosswalks as W
 from fundlens.operators import earnings as E
 from fundlens.operators import exposure as X
 from fundlens.operators import history as H
+from fundlens.operators import outcomes as O
 from fundlens.operators import positions as P
 from fundlens.operators import pricing as R
 from fundlens.operators import reports as T
@@ -302,6 +303,23 @@ def fund_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def expiry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How the options that funds held into expiry ended, and at what value."""
+    t = Landed(spark, root)
+    held = O.held_into_expiry(t.holding_rows, HS.latest_snapshot_date(t.holding_rows))
+    return O.expiry_outcomes(held, feeds.underlying_prices(t.chain_responses))
+
+
+def option_rolls(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a fund replaced written options by others."""
+    return O.option_rolls(Landed(spark, root).trade_rows)
+
+
+def volatility_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Each underlying's option volatility against its own past year."""
+    return O.volatility_rank(R.first_contract(feeds.option_chains(Landed(spark, root).chain_responses)))
+
+
 # ---------------------------------------------------------------- exposure and reports
 def greek_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Greek exposure of the latest holdings per file, underlying and fund."""

@@ -150,6 +150,19 @@ def option_chains(chain_responses: DataFrame) -> DataFrame:
     )
 
 
+def underlying_prices(chain_responses: DataFrame) -> DataFrame:
+    """The underlying's price in every usable chain response that states one,
+    whether or not it lists contracts."""
+    decoded = chain_responses.filter(F.col("status") == 200).select(
+        "response_id", "requested_at", "as_of", F.col("symbol").alias("underlying"), "status",
+        _decoded(F.col("body"), CHAIN_BODY_SCHEMA).alias("j"),
+    )
+    price = F.when(_usable(F.col("status"), F.col("j")), F.col("j.underlyingPrice").try_cast(V.PRICE))
+    return decoded.select("response_id", "requested_at", "as_of", "underlying", price.alias("underlying_price")).filter(
+        F.col("underlying_price").isNotNull()
+    )
+
+
 def chain_audit(chain_responses: DataFrame) -> DataFrame:
     return response_audit(chain_responses, CHAIN_BODY_SCHEMA)
 
