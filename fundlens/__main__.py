@@ -13,6 +13,7 @@ their own write them below ``spark.checkpoint.dir``; pass it with
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from fundlens.plans import jobs, runs
@@ -33,13 +34,16 @@ def named_jobs() -> dict:
 
 
 def _typed(value: str):
-    """``true``/``false`` as booleans, whole numbers as ints, else the text."""
+    """``true``/``false`` as booleans, whole numbers as ints, ``2025-01-31`` as
+    a date, else the text."""
     if value.lower() in ("true", "false"):
         return value.lower() == "true"
-    try:
-        return int(value)
-    except ValueError:
-        return value
+    for read in (int, lambda text: dt.datetime.strptime(text, "%Y-%m-%d").date()):
+        try:
+            return read(value)
+        except ValueError:
+            pass
+    return value
 
 
 def main(argv: list[str] | None = None) -> None:

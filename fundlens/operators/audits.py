@@ -76,29 +76,41 @@ def position_changes(history: DataFrame) -> DataFrame:
     """Net quantity change per fund and symbol between a fund's consecutive
     snapshot days, lots summed, symbols that appear or vanish included.
 
-    Each fund's snapshot days are paired with the previous one (a window over
-    days, one row per day), then the day's quantities are outer-joined with
-    the previous day's on (day, fund, symbol).
+    The lines are summed once per day, fund and symbol.  Each daily total then
+    looks at the symbol's neighbouring totals and at the fund's calendar (one
+    row per fund and day): a neighbour that is not on the fund's previous day
+    means the symbol is new, and one that is not on its next day means that it
+    vanished then.
     """
     lines = history.filter(F.col("fund").isNotNull() & F.col("symbol").isNotNull())
-    qty = lines.groupBy("snapshot_date", "fund", "symbol").agg(F.sum("quantity").cast(V.QTY).alias("quantity"))
-    days = lines.select("fund", "snapshot_date").distinct()
+    totals = lines.groupBy("snapshot_date", "fund", "symbol").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast(V.QTY).alias("quantity")
+    )
     by_day = Window.partitionBy("fund").orderBy("snapshot_date")
-    pairs = days.withColumn("previous_date", F.lag("snapshot_date").over(by_day)).filter(
-        F.col("previous_date").isNotNull()
+    calendar = lines.select("fund", "snapshot_date").distinct().select(
+        "fund", "snapshot_date",
+        F.lag("snapshot_date").over(by_day).alias("day_before"),
+        F.lead("snapshot_date").over(by_day).alias("day_after"),
     )
-    current = qty.join(pairs, ["fund", "snapshot_date"], "inner").select(
-        "snapshot_date", "fund", "symbol", "quantity"
+    of_symbol = Window.partitionBy("fund", "symbol").orderBy("snapshot_date")
+    near = totals.select(
+        "*",
+        F.lag(F.struct("snapshot_date", "quantity")).over(of_symbol).alias("last"),
+        F.lead("snapshot_date").over(of_symbol).alias("next_held"),
+    ).join(calendar, ["fund", "snapshot_date"])
+    zero = F.lit(0).cast(V.QTY)
+    held = F.struct(
+        F.when(F.col("day_before").isNotNull(), F.col("snapshot_date")).alias("snapshot_date"),
+        F.col("quantity"),
+        F.when(F.col("last.snapshot_date") == F.col("day_before"), F.col("last.quantity")).otherwise(zero)
+        .alias("previous_quantity"),
     )
-    previous = qty.withColumnRenamed("snapshot_date", "previous_date").withColumnRenamed(
-        "quantity", "previous_quantity"
-    ).join(pairs, ["fund", "previous_date"], "inner").select(
-        "snapshot_date", "fund", "symbol", "previous_quantity"
+    vanished = F.struct(
+        F.when(~F.col("next_held").eqNullSafe(F.col("day_after")), F.col("day_after")).alias("snapshot_date"),
+        zero.alias("quantity"),
+        F.col("quantity").alias("previous_quantity"),
     )
-    joined = current.join(previous, ["snapshot_date", "fund", "symbol"], "full_outer")
-    q = F.coalesce(F.col("quantity"), F.lit(0)).cast(V.QTY)
-    p = F.coalesce(F.col("previous_quantity"), F.lit(0)).cast(V.QTY)
-    return joined.select(
-        "snapshot_date", "fund", "symbol",
-        q.alias("quantity"), p.alias("previous_quantity"), (q - p).cast(V.QTY).alias("change"),
-    ).filter(F.col("change") != 0)
+    change = (F.col("c.quantity") - F.col("c.previous_quantity")).cast(V.QTY)
+    return near.select("fund", "symbol", F.explode(F.array(held, vanished)).alias("c")).select(
+        "c.snapshot_date", "fund", "symbol", "c.quantity", "c.previous_quantity", change.alias("change")
+    ).filter(F.col("snapshot_date").isNotNull() & (F.col("change") != 0))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.functions import symbols as S
 from fundlens.functions import values as V
 
 EXPOSURE_GREEKS = ("delta", "gamma", "vega", "theta")
@@ -37,6 +38,7 @@ def greek_exposure(
     book: DataFrame,
     keys: tuple[str, ...] = ("book", "snapshot_date", "source_file", "underlying", "fund"),
     include_capacity: bool = True,
+    also: list[Column] | None = None,
 ) -> DataFrame:
     """Σ greek × quantity per group, no contract multiplier.  Delta and theta
     are rounded half-even to 4 places; gamma and vega stay exact.
@@ -44,8 +46,9 @@ def greek_exposure(
     Covered-call capacity is Σ call quantity plus floor(Σ stock quantity / 100);
     the stock term only counts when stock rows are in ``book`` (see
     ``combined_book``), and floor rounds toward minus infinity (-150 -> -2).
+    ``also`` adds aggregates of the same groups.
     """
-    aggs = []
+    aggs = list(also or [])
     for g in EXPOSURE_GREEKS:
         total = F.sum(F.col(g) * F.col("quantity"))
         if g in ROUNDED_GREEKS:
@@ -70,3 +73,30 @@ def exposure_by_underlying(priced: DataFrame) -> DataFrame:
         .cast(V.QTY)
         .alias("covered_call_capacity"),
     )
+
+
+def book_after_trades(held_lines: DataFrame, trade_positions: DataFrame) -> DataFrame:
+    """One row per fund and symbol held or traded: ``held``, ``traded`` (signed)
+    and their sum ``quantity``.  Funds are compared without surrounding blanks;
+    lines without a fund or symbol are left out."""
+    zero = F.lit(0).cast(V.QTY)
+    total = lambda c: F.coalesce(F.sum(c), zero).cast(V.QTY).alias(c)
+    lines = held_lines.select(F.trim("fund").alias("fund"), "symbol", F.col("quantity").alias("held"), zero.alias("traded"))
+    trades = trade_positions.select(F.trim("fund").alias("fund"), "symbol", zero.alias("held"), F.col("quantity").alias("traded"))
+    sums = lines.unionByName(trades).dropna(subset=["fund", "symbol"]).groupBy("fund", "symbol").agg(total("held"), total("traded"))
+    return sums.withColumn("quantity", (F.col("held") + F.col("traded")).cast(V.QTY)).withColumn(
+        "asset_class", S.classify_holding_symbol(F.col("symbol"))
+    )
+
+
+def exposure_after_trades(priced: DataFrame) -> DataFrame:
+    """Unrounded exposure per fund and underlying of ``book_after_trades``, with
+    the parts of delta that were held and traded.  Missing Greeks count 0."""
+    summed = lambda greek, by: F.sum(F.coalesce(F.col(greek), F.lit(0)) * F.col(by)).cast("decimal(38,8)")
+    calls = F.sum(F.when(F.col("call_put") == "CALL", F.col("quantity")).otherwise(F.lit(0)))
+    return priced.groupBy("fund", "underlying").agg(
+        summed("delta", "held").alias("held_delta"),
+        summed("delta", "traded").alias("traded_delta"),
+        *[summed(g, "quantity").alias(g) for g in EXPOSURE_GREEKS],
+        calls.cast(V.QTY).alias("covered_call_capacity"),
+    )

@@ -56,8 +56,13 @@ def lookbacks(history: DataFrame, value_cols: dict[str, str]) -> DataFrame:
     return grouped.select(*out)
 
 
-def history_lookbacks(history: DataFrame) -> DataFrame:
-    """Weight and quantity look-backs of every (fund, symbol) in the archive."""
+def history_lookbacks(history: DataFrame, positions: DataFrame | None = None) -> DataFrame:
+    """Weight and quantity look-backs of every (fund, symbol) in the archive, or
+    only of those in ``positions``: other lines are then dropped before the
+    window, so a day's report does not sort the whole archive."""
+    if positions is not None:
+        held = positions.select(*HISTORY_KEY).distinct()
+        history = history.join(held, HISTORY_KEY, "left_semi")
     return lookbacks(history, {"weight": "weight", "quantity": "quantity"})
 
 

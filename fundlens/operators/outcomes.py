@@ -12,6 +12,7 @@ from fundlens.functions import symbols as S
 from fundlens.functions import values as V
 from fundlens.operators import contracts as C
 from fundlens.operators import positions as P
+from fundlens.operators import pricing as R
 from fundlens.sources import holdings as HS
 
 GAIN = "decimal(38,8)"
@@ -116,3 +117,37 @@ def volatility_rank(contracts: DataFrame, past_days: int = YEAR_DAYS) -> DataFra
         "as_of", "underlying", "volatility", F.size("past").cast("bigint").alias("past_days"),
         F.when(F.size("past") > 0, lower / F.size("past")).alias("volatility_rank"),
     )
+
+
+def gain_attribution(holding_rows: DataFrame, contracts: DataFrame) -> DataFrame:
+    """What each held option gained by the next snapshot day, and the parts of it
+    that the underlying's move, time and volatility explain.
+
+    Options need a price on both days.  The Greeks are those of the first day,
+    and a part with a missing input is null."""
+    lines = HS.holdings_history(holding_rows).withColumn("fund", F.trim("fund")).filter(F.col("fund").isNotNull())
+    options = lines.filter(S.classify_holding_symbol(F.col("symbol")) == "OPTION")
+    held = options.groupBy("snapshot_date", "fund", "symbol").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"))
+    # one row per snapshot day, so a single window task holds no more than the calendar
+    days = holding_rows.select("snapshot_date").distinct().withColumn(
+        "next_date", F.lead("snapshot_date").over(Window.orderBy("snapshot_date"))
+    )
+    terms = ["underlying", "expiry", "call_put", "strike"]
+    quoted = contracts.filter(R.is_priced()).withColumn("price", R.mid_price())
+    first = quoted.withColumnRenamed("as_of", "snapshot_date")
+    then = quoted.select(
+        F.col("as_of").alias("next_date"), *terms,
+        *[F.col(c).alias(f"next_{c}") for c in ("price", "underlying_price", "volatility")],
+    )
+    both = C.with_terms(held.join(days, "snapshot_date")).join(first, ["snapshot_date", *terms]).join(then, ["next_date", *terms])
+    number = lambda name: F.col(name).cast("double")
+    step = lambda name: number(f"next_{name}") - number(name)
+    quantity, move = number("quantity"), step("underlying_price")
+    return both.select(
+        "snapshot_date", "fund", "symbol", "next_date", F.col("quantity").cast(V.QTY).alias("quantity"),
+        (quantity * step("price")).alias("gain"),
+        (quantity * number("delta") * move).alias("delta_part"),
+        (quantity * number("gamma") * move * move / 2).alias("gamma_part"),
+        (quantity * number("theta") * F.datediff("next_date", "snapshot_date")).alias("theta_part"),
+        (quantity * number("vega") * step("volatility")).alias("vega_part"),
+    )

@@ -69,18 +69,22 @@ def is_priced() -> F.Column:
     return F.col("bid").isNotNull() & F.col("ask").isNotNull() & F.col("underlying_price").isNotNull()
 
 
+def mid_price() -> F.Column:
+    """Halfway between bid and ask, rounded half-even to cents."""
+    return F.bround((F.col("bid") + F.col("ask")) / 2, 2).cast(V.PRICE)
+
+
 def option_valuation(enriched: DataFrame) -> DataFrame:
     """Mid price rounded half-even to cents, intrinsic value by side and the
     extrinsic rest, which may be negative.  Rows missing bid, ask or spot are
     left out (the rejects report lists them)."""
     priced = enriched.filter(is_priced())
-    price = F.bround((F.col("bid") + F.col("ask")) / 2, 2).cast(V.PRICE)
     spot_minus_strike = F.col("underlying_price") - F.col("strike")
     intrinsic = F.when(
         F.col("call_put") == "CALL", F.greatest(spot_minus_strike, F.lit(0))
     ).otherwise(F.greatest(-spot_minus_strike, F.lit(0))).cast(V.PRICE)
     return (
-        priced.withColumn("price", price)
+        priced.withColumn("price", mid_price())
         .withColumn("intrinsic", intrinsic)
         .withColumn("extrinsic", (F.col("price") - F.col("intrinsic")).cast(V.PRICE))
     )

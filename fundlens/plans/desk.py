@@ -56,9 +56,15 @@ class Desk:
         treats copies of a line as one observation."""
         return HS.typed_holdings(self.landed.holding_rows)
 
+    def lookbacks_of(self, *asset_classes: str) -> DataFrame:
+        """Look-backs of the latest positions of these classes."""
+        held = self.latest_positions.filter(F.col("asset_class").isin(*asset_classes))
+        return H.history_lookbacks(self.history_lines, held)
+
     @cached_property
     def lookback_table(self) -> DataFrame:
-        return H.history_lookbacks(self.history_lines)
+        """Look-backs of the latest options and cash, the classes whose reports show them."""
+        return self.lookbacks_of("OPTION", "CASH")
 
     # intraday -------------------------------------------------------------
     @cached_property

@@ -4,10 +4,16 @@ Each job takes ``(spark, root)``: ``root`` holds the landed tables as
 ``<name>.parquet``.  Jobs return a DataFrame with a fixed column order; the
 ones that store tables write below ``spark.checkpoint.dir`` and return what
 they wrote, read back.
+
+Jobs on the latest holdings take ``as_of``, the day they are priced on (the
+newest snapshot day by default), and ``by_fund``, which nets each fund's
+positions apart.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,9 +137,10 @@ def contract_master(spark: SparkSession, root: str) -> DataFrame:
     return C.contract_master(symbols)
 
 
-def unexpired_positions(spark: SparkSession, root: str) -> DataFrame:
+def unexpired_positions(spark: SparkSession, root: str,
+                        as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
     """Latest netted holdings without options that expired before as_of."""
-    b = Desk(spark, root).holdings_book()
+    b = Desk(spark, root, as_of).holdings_book(by_fund=by_fund)
     return b.unexpired.select("source_file", "symbol", "asset_class", "fund", "expiry", "quantity")
 
 
@@ -190,15 +197,15 @@ def earnings_calendar(spark: SparkSession, root: str) -> DataFrame:
     return feeds.earnings_calendar(Landed(spark, root).earnings_responses)
 
 
-def earnings_pick(spark: SparkSession, root: str) -> DataFrame:
+def earnings_pick(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Each underlying's chosen earnings date for the pricing day."""
-    d = Desk(spark, root)
+    d = Desk(spark, root, as_of)
     return E.earnings_pick(d.landed.earnings_responses, d.as_of)
 
 
-def days_to_earnings(spark: SparkSession, root: str) -> DataFrame:
+def days_to_earnings(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Days to earnings of every option underlying in the latest holdings."""
-    return Desk(spark, root).holdings_book().earnings_days
+    return Desk(spark, root, as_of).holdings_book().earnings_days
 
 
 def quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -206,9 +213,9 @@ def quotes(spark: SparkSession, root: str) -> DataFrame:
     return feeds.quotes(Landed(spark, root).quote_responses).select("response_id", "quote_symbol", "quote")
 
 
-def position_quotes(spark: SparkSession, root: str) -> DataFrame:
+def position_quotes(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Latest netted positions with their newest quote."""
-    d = Desk(spark, root)
+    d = Desk(spark, root, as_of)
     flat = feeds.quotes(d.landed.quote_responses)
     return W.position_quotes(d.holdings_book().netted, flat, d.as_of).select(
         "source_file", "symbol", "quote_symbol", "quote"
@@ -216,35 +223,44 @@ def position_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- pricing
-def enrich_options(spark: SparkSession, root: str) -> DataFrame:
+def enrich_options(spark: SparkSession, root: str,
+                   as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
     """Unexpired latest options with their contract's vendor fields."""
-    b = Desk(spark, root).holdings_book()
+    b = Desk(spark, root, as_of).holdings_book(by_fund=by_fund)
     return b.enriched.select(
         "source_file", "symbol", "fund", "underlying", "expiry", "call_put", "strike", "quantity",
         *R.VENDOR_FIELDS,
     )
 
 
-def option_valuation(spark: SparkSession, root: str) -> DataFrame:
+def option_valuation(spark: SparkSession, root: str,
+                     as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
     """Mid price, intrinsic and extrinsic value of each priced latest option."""
-    b = Desk(spark, root).holdings_book()
+    b = Desk(spark, root, as_of).holdings_book(by_fund=by_fund)
     return b.priced.select("source_file", "symbol", "underlying", "strike", "price", "intrinsic", "extrinsic")
 
 
-def action_flags(spark: SparkSession, root: str) -> DataFrame:
-    """In-the-money flag and action flag of each priced latest option."""
-    b = Desk(spark, root).holdings_book()
-    return b.priced.select("source_file", "symbol", "itm", "days_to_expiry", "extrinsic", "action_needed")
+def action_flags(spark: SparkSession, root: str, as_of: dt.date | None = None, by_fund: bool = False,
+                 near_expiry_days: int = R.NEAR_EXPIRY_DAYS,
+                 low_extrinsic_share: str = R.LOW_EXTRINSIC_SHARE) -> DataFrame:
+    """In-the-money flag and action flag of each priced latest option, with the
+    thresholds of the two rules as settings."""
+    valued = R.option_valuation(Desk(spark, root, as_of).holdings_book(by_fund=by_fund).enriched)
+    return R.action_flags(valued, near_expiry_days, low_extrinsic_share).select(
+        "source_file", "symbol", "itm", "days_to_expiry", "extrinsic", "action_needed"
+    )
 
 
-def rejected_positions(spark: SparkSession, root: str) -> DataFrame:
+def rejected_positions(spark: SparkSession, root: str,
+                       as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
     """Latest holdings positions the report leaves out, with a reason."""
-    return Desk(spark, root).holdings_book().rejected.select("source_file", "symbol", "row_no", "fund", "reason")
+    return Desk(spark, root, as_of).holdings_book(by_fund=by_fund).rejected.select("source_file", "symbol", "row_no", "fund", "reason")
 
 
-def unpriced_exposure_by_fund(spark: SparkSession, root: str) -> DataFrame:
+def unpriced_exposure_by_fund(spark: SparkSession, root: str,
+                              as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
     """Rejected latest options per fund and reason."""
-    return A.unpriced_exposure_by_fund(Desk(spark, root).holdings_book().rejected).select(
+    return A.unpriced_exposure_by_fund(Desk(spark, root, as_of).holdings_book(by_fund=by_fund).rejected).select(
         "fund", "reason", "positions", "quantity"
     )
 
@@ -310,6 +326,12 @@ def expiry_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return O.expiry_outcomes(held, feeds.underlying_prices(t.chain_responses))
 
 
+def gain_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Why held options gained or lost by the next snapshot day."""
+    t = Landed(spark, root)
+    return O.gain_attribution(t.holding_rows, R.first_contract(feeds.option_chains(t.chain_responses)))
+
+
 def option_rolls(spark: SparkSession, root: str) -> DataFrame:
     """Days on which a fund replaced written options by others."""
     return O.option_rolls(Landed(spark, root).trade_rows)
@@ -321,41 +343,47 @@ def volatility_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- exposure and reports
-def greek_exposure(spark: SparkSession, root: str) -> DataFrame:
+def greek_exposure(spark: SparkSession, root: str, as_of: dt.date | None = None, by_fund: bool = False,
+                   include_stock: bool = False) -> DataFrame:
     """Greek exposure of the latest holdings per file, underlying and fund."""
-    return Desk(spark, root).holdings_book().exposure.select(
+    return Desk(spark, root, as_of).holdings_book(by_fund=by_fund, include_stock=include_stock).exposure.select(
         "source_file", "underlying", "fund", "delta", "gamma", "vega", "theta"
     )
 
 
-def covered_call_capacity(spark: SparkSession, root: str) -> DataFrame:
+def covered_call_capacity(spark: SparkSession, root: str, as_of: dt.date | None = None, by_fund: bool = False,
+                          include_stock: bool = False) -> DataFrame:
     """Covered-call capacity of the latest holdings per file, underlying and fund."""
-    return Desk(spark, root).holdings_book().exposure.select(
+    return Desk(spark, root, as_of).holdings_book(by_fund=by_fund, include_stock=include_stock).exposure.select(
         "source_file", "underlying", "fund", "covered_call_capacity"
     )
 
 
-def exposure_by_underlying(spark: SparkSession, root: str) -> DataFrame:
+def exposure_by_underlying(spark: SparkSession, root: str,
+                           as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
     """Latest Greek exposure per underlying over all funds and files."""
-    return X.exposure_by_underlying(Desk(spark, root).holdings_book().priced).select(
+    return X.exposure_by_underlying(Desk(spark, root, as_of).holdings_book(by_fund=by_fund).priced).select(
         "underlying", "funds", "delta", "gamma", "vega", "theta", "covered_call_capacity"
     )
 
 
-def combined_book(spark: SparkSession, root: str) -> DataFrame:
+def combined_book(spark: SparkSession, root: str,
+                  as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
     """Priced options and netted stock of the latest holdings stacked."""
-    b = Desk(spark, root).holdings_book()
+    b = Desk(spark, root, as_of).holdings_book(by_fund=by_fund)
     return X.combined_book(b.priced, b.netted.filter(F.col("asset_class") == "STOCK")).select(
         "source_file", "symbol", "underlying", "fund", "call_put", "quantity", "delta", "gamma", "theta", "vega"
     )
 
 
-def option_report(spark: SparkSession, root: str) -> DataFrame:
+def option_report(spark: SparkSession, root: str,
+                  as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
     """The option table of the latest holdings."""
-    return Desk(spark, root).holdings_book().option_rows.select(*T.OPTION_REPORT_COLUMNS)
+    return Desk(spark, root, as_of).holdings_book(by_fund=by_fund).option_rows.select(*T.OPTION_REPORT_COLUMNS)
 
 
-def ordered_option_report(spark: SparkSession, root: str) -> DataFrame:
+def ordered_option_report(spark: SparkSession, root: str,
+                          as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
     """Option table rows numbered in report order per file.
 
     The unnumbered rows (one day's priced options) are checkpointed to the
@@ -364,44 +392,50 @@ def ordered_option_report(spark: SparkSession, root: str) -> DataFrame:
     from fundlens.session import shared_dir
 
     shared_dir(spark)
-    rows = Desk(spark, root).holdings_book().option_rows.checkpoint(eager=True)
-    return T.ordered_option_report(rows).select(
-        "source_file", "option_symbol", "fund", "underlying", "days_to_expiry", "report_order"
-    )
+    shown = ["option_symbol", "fund", "underlying", "days_to_expiry"]
+    rows = Desk(spark, root, as_of).holdings_book(by_fund=by_fund).option_rows.select(
+        *T.PORTFOLIO, *shown, "first_row_no"
+    ).checkpoint(eager=True)
+    return T.ordered_option_report(rows).select("source_file", *shown, "report_order")
 
 
-def stock_report(spark: SparkSession, root: str) -> DataFrame:
+def stock_report(spark: SparkSession, root: str, as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
     """The stock table of the latest holdings."""
-    return Desk(spark, root).holdings_book().stock_report.select(
+    return Desk(spark, root, as_of).holdings_book(by_fund=by_fund).stock_report.select(
         "source_file", "symbol", "fund", "weight", "quantity", "delta", "unit", "call_put"
     )
 
 
-def cash_report(spark: SparkSession, root: str) -> DataFrame:
+def cash_report(spark: SparkSession, root: str, as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
     """The cash table of the latest holdings."""
-    return Desk(spark, root).holdings_book().cash_report.select(
+    d = Desk(spark, root, as_of)
+    cash = d.holdings_book(by_fund=by_fund).netted.filter(F.col("asset_class") == "CASH")
+    return T.cash_report(H.position_history(cash, d.lookbacks_of("CASH"))).select(
         "source_file", "symbol", "fund", "weight", "weight_1", "weight_2", "weight_5", "quantity"
     )
 
 
-def report_highlights(spark: SparkSession, root: str) -> DataFrame:
+def report_highlights(spark: SparkSession, root: str,
+                      as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
     """Option table rows marked by the three highlight rules."""
-    return T.report_highlights(Desk(spark, root).holdings_book().option_rows).select(
+    return T.report_highlights(Desk(spark, root, as_of).holdings_book(by_fund=by_fund).option_rows).select(
         "source_file", "option_symbol", "hl_itm", "hl_expiry", "hl_earnings"
     )
 
 
-def action_watchlist(spark: SparkSession, root: str) -> DataFrame:
+def action_watchlist(spark: SparkSession, root: str,
+                     as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
     """Latest priced options that need action, across all funds."""
-    return T.action_watchlist(Desk(spark, root).holdings_book().option_rows).select(
+    return T.action_watchlist(Desk(spark, root, as_of).holdings_book(by_fund=by_fund).option_rows).select(
         "source_file", "option_symbol", "fund", "underlying", "quantity", "extrinsic",
         "days_to_expiry", "days_to_earnings", "rule",
     )
 
 
-def earnings_before_expiry(spark: SparkSession, root: str) -> DataFrame:
+def earnings_before_expiry(spark: SparkSession, root: str,
+                           as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
     """Latest priced options with earnings on or before expiry."""
-    return T.earnings_before_expiry(Desk(spark, root).holdings_book().option_rows).select(
+    return T.earnings_before_expiry(Desk(spark, root, as_of).holdings_book(by_fund=by_fund).option_rows).select(
         "source_file", "option_symbol", "fund", "days_to_expiry", "days_to_earnings"
     )
 
@@ -446,9 +480,10 @@ def fetch_audit(spark: SparkSession, root: str) -> DataFrame:
     return PG.fetch_audit(Landed(spark, root).site_pages)
 
 
-def fund_page_manifest(spark: SparkSession, root: str) -> DataFrame:
+def fund_page_manifest(spark: SparkSession, root: str, host: str = PG.SITE_HOST,
+                       fund_path: str = PG.FUND_PAGE_PATH) -> DataFrame:
     """The pages a download run fetches."""
-    return PG.fund_page_manifest(Landed(spark, root).fund_roster)
+    return PG.fund_page_manifest(Landed(spark, root).fund_roster, host, fund_path)
 
 
 def holdings_links(spark: SparkSession, root: str) -> DataFrame:
@@ -505,26 +540,40 @@ def market_data_ingest(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def snapshot_download_run(spark: SparkSession, root: str) -> DataFrame:
-    """The files each day's download saves, with failures and pages without a
-    target stored beside the day's manifest."""
+    """The files each day's download saves, with the status of each fund's file.
+
+    Stored beside the day's manifest: failed fetches, usable pages without a
+    link or target, and roster funds whose page was not fetched that day."""
     from fundlens.session import run_dir
     from fundlens.sources import store
 
     out = run_dir(spark, "snapshot_download_run")
-    pages = Landed(spark, root).site_pages
-    links = PG.holdings_links(pages).select(
-        F.to_date("fetched_at").alias("fetch_day"), "fund", F.lit("holdings").alias("kind"), "url", "file_name"
-    )
-    targets = PG.redirect_targets(pages)
+    t = Landed(spark, root)
+    pages = t.site_pages.withColumn("fetch_day", F.to_date("fetched_at"))
+    found, targets = PG.holdings_links(pages), PG.redirect_targets(pages)
+    fetch_day = F.to_date("fetched_at").alias("fetch_day")
+    links = found.select(fetch_day, "fund", F.lit("holdings").alias("kind"), "url", "file_name")
     intraday = targets.filter(F.col("target_url").isNotNull()).select(
-        F.to_date("fetched_at").alias("fetch_day"), F.lit(None).cast("string").alias("fund"),
+        fetch_day, F.lit(None).cast("string").alias("fund"),
         F.lit("intraday").alias("kind"), F.col("target_url").alias("url"), F.lit(None).cast("string").alias("file_name"),
     )
-    manifest = links.unionByName(intraday).dropDuplicates(["fetch_day", "fund", "kind", "url"])
-    store.write_days(manifest, f"{out}/manifest", "fetch_day")
-    failed = pages.filter(F.col("status") != 200).select(
-        F.to_date("fetched_at").alias("fetch_day"), "fetch_id", "fund", "kind", "url", "status"
+    files = pages.filter(F.col("kind") == "holdings_csv").groupBy("fetch_day", "fund").agg(
+        F.max_by("status", F.struct("fetched_at", "fetch_id")).alias("file_status")
     )
-    failed.write.mode("overwrite").parquet(f"{out}/failed_fetches")
-    targets.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/rejected_pages")
-    return spark.read.parquet(f"{out}/manifest").select("fetch_day", "fund", "kind", "url", "file_name")
+    manifest = links.unionByName(intraday).dropDuplicates(["fetch_day", "fund", "kind", "url"])
+    store.write_days(manifest.join(files, ["fetch_day", "fund"], "left"), f"{out}/manifest", "fetch_day")
+
+    pages.filter(~F.col("status").eqNullSafe(200)).select("fetch_day", "fetch_id", "fund", "kind", "url", "status").write.parquet(
+        f"{out}/failed_fetches"
+    )
+    fund_pages = pages.filter(F.col("kind") == "fund_page")
+    linkless = fund_pages.filter(F.col("status") == 200).join(found.select("fetch_id"), "fetch_id", "left_anti")
+    linkless.select("fetch_id", fetch_day, F.lit("no_link").alias("reason")).unionByName(
+        targets.filter(F.col("reason").isNotNull()).select("fetch_id", fetch_day, "reason")
+    ).write.parquet(f"{out}/rejected_pages")
+    days = [row["fetch_day"] for row in pages.select("fetch_day").dropna().distinct().collect()]
+    if days:
+        t.fund_roster.select("fund", F.explode(F.array(*map(F.lit, days))).alias("fetch_day")).join(
+            fund_pages, ["fund", "fetch_day"], "left_anti"
+        ).write.parquet(f"{out}/funds_without_page")
+    return spark.read.parquet(f"{out}/manifest").select("fetch_day", "fund", "kind", "url", "file_name", "file_status")

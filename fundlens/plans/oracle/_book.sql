@@ -188,37 +188,28 @@ intraday_netted AS (
   FROM intraday WHERE symbol IS NOT NULL AND sign IS NOT NULL
   GROUP BY source_file, symbol, asset_class
 ),
--- Usable typed lines of every day (fund trimmed), as the report runs read them.
-valid_lines AS (
-  SELECT DISTINCT ON (snapshot_date, source_file, row_no)
-    snapshot_date, source_file, row_no,
-    coalesce(try_strptime(date_text, '%Y-%m-%d'), try_strptime(date_text, '%m/%d/%Y'))::DATE AS holding_date,
-    trim(account) AS fund, stock_ticker AS symbol,
-    TRY_CAST(shares AS DECIMAL(18,4)) AS quantity,
-    TRY_CAST(regexp_replace(trim(weightings), '%$', '') AS DECIMAL(12,4)) AS weight
-  FROM holding_rows
-),
-valid_netted AS (
+-- Every day's files netted and priced on their own day; missing quantities count 0.
+daily_netted AS (
   SELECT snapshot_date, source_file, symbol,
     CASE WHEN starts_with(symbol, '912') OR starts_with(symbol, 'FGXXX') OR starts_with(symbol, 'Cash') THEN 'CASH'
          WHEN regexp_matches(symbol, '\d*([a-zA-Z]+)\s+(\d+)([C|P])(\d+\.?\d*)\d{2}') THEN 'OPTION' ELSE 'STOCK' END AS asset_class,
-    arg_min({'f': fund}, row_no).f AS fund, sum(quantity)::DECIMAL(18,4) AS quantity
-  FROM valid_lines
-  WHERE holding_date IS NOT NULL AND fund IS NOT NULL AND symbol IS NOT NULL AND quantity IS NOT NULL AND weight IS NOT NULL
+    arg_min({'f': fund}, row_no).f AS fund, sum(coalesce(quantity, 0))::DECIMAL(18,4) AS quantity
+  FROM hlines
+  WHERE symbol IS NOT NULL
   GROUP BY snapshot_date, source_file, symbol, asset_class
 ),
-valid_terms AS (
+daily_terms AS (
   SELECT *,
     regexp_extract(symbol, '\d*([a-zA-Z]+)\s+(\d+)([C|P])(\d+\.?\d*)\d{2}', 1) AS underlying,
     try_strptime('20' || regexp_extract(symbol, '\d*([a-zA-Z]+)\s+(\d+)([C|P])(\d+\.?\d*)\d{2}', 2), '%Y%m%d')::DATE AS expiry,
     CASE WHEN regexp_extract(symbol, '\d*([a-zA-Z]+)\s+(\d+)([C|P])(\d+\.?\d*)\d{2}', 3) = 'C' THEN 'CALL' ELSE 'PUT' END AS call_put,
     (TRY_CAST(regexp_extract(symbol, '\d*([a-zA-Z]+)\s+(\d+)([C|P])(\d+\.?\d*)\d{2}', 4) AS DECIMAL(20,4)) * 0.1)::DECIMAL(12,4) AS strike
-  FROM valid_netted
+  FROM daily_netted
   WHERE asset_class = 'OPTION' AND length(regexp_extract(symbol, '\d*([a-zA-Z]+)\s+(\d+)([C|P])(\d+\.?\d*)\d{2}', 2)) = 6
 ),
-valid_priced AS (
+daily_priced AS (
   SELECT t.*, c.c.delta AS delta, c.c.gamma AS gamma, c.c.theta AS theta, c.c.vega AS vega
-  FROM valid_terms t JOIN first_contract c
+  FROM daily_terms t JOIN first_contract c
     ON c.as_of = t.snapshot_date AND c.underlying = t.underlying AND c.expiry = t.expiry
    AND c.call_put = t.call_put AND c.strike = t.strike
   WHERE t.expiry >= t.snapshot_date AND c.c.bid IS NOT NULL AND c.c.ask IS NOT NULL AND c.c.underlying_price IS NOT NULL

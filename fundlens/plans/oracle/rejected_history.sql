@@ -8,7 +8,7 @@ all_terms AS (
     END AS expiry,
     CASE WHEN regexp_extract(symbol, '\d*([a-zA-Z]+)\s+(\d+)([C|P])(\d+\.?\d*)\d{2}', 3) = 'C' THEN 'CALL' ELSE 'PUT' END AS call_put,
     (TRY_CAST(regexp_extract(symbol, '\d*([a-zA-Z]+)\s+(\d+)([C|P])(\d+\.?\d*)\d{2}', 4) AS DECIMAL(20,4)) * 0.1)::DECIMAL(12,4) AS strike
-  FROM valid_netted
+  FROM daily_netted
   WHERE asset_class = 'OPTION'
 )
 SELECT snapshot_date, source_file, fund, symbol, quantity, 'bad_expiry' AS reason
@@ -21,11 +21,3 @@ FROM all_terms t LEFT JOIN first_contract c
  AND c.call_put = t.call_put AND c.strike = t.strike
 WHERE t.expiry >= t.snapshot_date
   AND (c.c IS NULL OR c.c.bid IS NULL OR c.c.ask IS NULL OR c.c.underlying_price IS NULL)
-UNION ALL
-SELECT snapshot_date, source_file, fund, symbol, quantity,
-  concat_ws(',', CASE WHEN holding_date IS NULL THEN 'bad_holding_date' END, CASE WHEN fund IS NULL THEN 'missing_fund' END,
-    CASE WHEN quantity IS NULL THEN 'bad_quantity' END, CASE WHEN weight IS NULL THEN 'bad_weight' END) AS reason
-FROM valid_lines
-WHERE (holding_date IS NULL OR fund IS NULL OR quantity IS NULL OR weight IS NULL)
-  AND regexp_matches(symbol, '\d*([a-zA-Z]+)\s+(\d+)([C|P])(\d+\.?\d*)\d{2}')
-  AND NOT (symbol LIKE '912%' OR symbol LIKE 'FGXXX%' OR symbol LIKE 'Cash%')

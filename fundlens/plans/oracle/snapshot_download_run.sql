@@ -33,8 +33,13 @@ targets AS (
     SELECT fetch_day, NULL::VARCHAR AS fund, 'intraday' AS kind,
            replace(regexp_extract(script, 'const targetUrl = "([^"]+)"', 1), '#038;', '&') AS url
     FROM scripts WHERE regexp_matches(script, 'const targetUrl = "([^"]+)"')
+),
+files AS (
+    SELECT fetched_at::DATE AS fetch_day, fund, 'holdings' AS kind, arg_max({'s': status}, (fetched_at, fetch_id)).s AS file_status
+    FROM site_pages WHERE kind = 'holdings_csv' GROUP BY ALL
 )
 SELECT DISTINCT fetch_day, fund, kind, url,
        CASE WHEN kind = 'holdings' THEN
-           string_split(regexp_extract(url, '^(?:[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)?([^?#]*)', 1), '/')[-1] END AS file_name
-FROM (SELECT * FROM links UNION ALL SELECT * FROM targets)
+           string_split(regexp_extract(url, '^(?:[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)?([^?#]*)', 1), '/')[-1] END AS file_name,
+       file_status
+FROM (SELECT * FROM links UNION ALL SELECT * FROM targets) LEFT JOIN files USING (fetch_day, fund, kind)

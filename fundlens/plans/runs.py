@@ -8,9 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.functions import values as V
+from fundlens.operators import broker as B
 from fundlens.operators import contracts as C
 from fundlens.operators import exposure as X
-from fundlens.operators import history as H
 from fundlens.operators import positions as P
 from fundlens.operators import pricing as R
 from fundlens.operators import render as RD
@@ -19,24 +20,16 @@ from fundlens.plans.desk import Desk
 from fundlens.session import run_dir
 from fundlens.sources import feeds, store
 from fundlens.sources import holdings as HS
-from fundlens.sources.ingest import typed_holdings_table
+from fundlens.sources.tables import Landed
 
 EXPOSURE_COLUMNS = ["underlying", "fund", "delta", "gamma", "vega", "theta", "covered_call_capacity"]
 
 
-def valid_holdings_positions(holding_rows: DataFrame) -> DataFrame:
-    """Positions of the usable typed lines: dated, with fund, symbol,
-    quantity and weight."""
-    lines = typed_holdings_table(holding_rows).filter(F.col("valid"))
-    return P.holdings_positions(lines)
-
-
-def invalid_options(holding_rows: DataFrame) -> DataFrame:
-    """Option lines that the typed table marks as invalid, with the reason."""
-    lines = typed_holdings_table(holding_rows).filter(~F.col("valid"))
-    options = P.holdings_positions(lines.filter(F.col("symbol").isNotNull())).filter(F.col("asset_class") == "OPTION")
-    reasons = lines.select("snapshot_date", "source_file", "row_no", "reason")
-    return options.join(reasons, ["snapshot_date", "source_file", "row_no"])
+def reported_positions(holding_rows: DataFrame) -> DataFrame:
+    """Positions of the distinct lines, funds as landed; a missing quantity
+    counts 0."""
+    positions = P.holdings_positions(HS.holdings_history(holding_rows))
+    return positions.withColumn("quantity", F.coalesce("quantity", F.lit(0)).cast(V.QTY))
 
 
 def portfolios_of(book: BookRun) -> DataFrame:
@@ -78,28 +71,20 @@ class HoldingsReportRun:
                  by_fund: bool = False, include_stock: bool = False, exact_strike: bool = False):
         self.spark = spark
         self.desk = Desk(spark, root, as_of)
-        day = self.desk.latest_day
-        rows = self.desk.landed.holding_rows
-        history = HS.typed_holdings(rows, trim_fund=True)
+        day_rows = self.desk.landed.holding_rows.filter(F.col("snapshot_date") == F.lit(self.desk.latest_day))
         self.book = BookRun(
-            valid_holdings_positions(rows.filter(F.col("snapshot_date") == F.lit(day))),
+            reported_positions(day_rows),
             self.desk.contracts,
             self.desk.as_of,
             earnings_responses=self.desk.landed.earnings_responses,
-            lookback_table=H.history_lookbacks(history),
+            lookback_table=self.desk.lookback_table,
             by_fund=by_fund,
             include_stock=include_stock,
             exact_strike=exact_strike,
         )
 
-    def invalid_lines(self) -> DataFrame:
-        """Option lines left out because a field is missing or not typed."""
-        rows = self.desk.landed.holding_rows.filter(F.col("snapshot_date") == F.lit(self.desk.latest_day))
-        return invalid_options(rows).select(*self.book.rejected.columns)
-
     def run(self, out: str, highlight: bool = False) -> DataFrame:
         write_book(self.book, out, highlight)
-        self.invalid_lines().write.mode("append").parquet(f"{out}/rejected")
         return self.spark.read.parquet(f"{out}/exposure")
 
 
@@ -181,7 +166,7 @@ def exposure_for_days(holding_rows: DataFrame, chain_responses: DataFrame, days:
     with its own chains (as_of = snapshot_date)."""
     rows = holding_rows if days is None else holding_rows.filter(F.col("snapshot_date").isin(days))
     chains = chain_responses if days is None else chain_responses.filter(F.col("as_of").isin(days))
-    netted = P.net_positions(valid_holdings_positions(rows))
+    netted = P.net_positions(reported_positions(rows))
     options = C.with_terms(netted.filter(F.col("asset_class") == "OPTION")).filter(
         F.col("expiry") >= F.col("snapshot_date")
     ).withColumn("as_of", F.col("snapshot_date"))
@@ -189,24 +174,57 @@ def exposure_for_days(holding_rows: DataFrame, chain_responses: DataFrame, days:
     return X.greek_exposure(priced, keys=EXPOSURE_HISTORY_KEY)
 
 
+def options_left_out(options: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Options (with their terms and ``as_of``) that cannot be priced, with the
+    reason: ``bad_expiry`` (date digits that are no date), ``no_quote`` or
+    ``null_price``.  Expired options are not among them."""
+    bad = options.filter(F.col("expiry").isNull()).withColumn("reason", F.lit("bad_expiry"))
+    unpriced = R.unpriced_options(options.filter(F.col("expiry") >= F.col("as_of")), contracts)
+    return bad.unionByName(unpriced.select(*bad.columns))
+
+
 def rejected_history(spark: SparkSession, root: str) -> DataFrame:
     """Options left out of the archive-wide exposure, per snapshot day and
-    file, with the reason: ``bad_expiry`` (date digits that are no date),
-    ``no_quote`` or ``null_price`` against the day's own chains, or what makes
-    the line invalid (then one row per line).  Expired options are not
-    rejects.  Together with ``exposure_history`` this accounts for every
-    unexpired option line of every day."""
-    from fundlens.sources.tables import Landed
+    file, with the reason against the day's own chains.  Together with
+    ``exposure_history`` this accounts for every unexpired option of every day."""
+    t = Landed(spark, root)
+    netted = P.net_positions(reported_positions(t.holding_rows))
+    options = C.with_terms(netted.filter(F.col("asset_class") == "OPTION")).withColumn("as_of", F.col("snapshot_date"))
+    contracts = R.first_contract(feeds.option_chains(t.chain_responses))
+    return options_left_out(options, contracts).select(
+        "snapshot_date", "source_file", "fund", "symbol", "quantity", "reason"
+    )
+
+
+def exposure_after_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Each fund's exposure as it stands now: the latest holdings plus the
+    day's trades.  Options that cannot be priced are stored with the reason."""
+    d = Desk(spark, root)
+    options = C.with_terms(
+        X.book_after_trades(d.latest_lines, d.intraday_positions).filter(F.col("asset_class") == "OPTION")
+    ).withColumn("as_of", F.lit(d.as_of))
+    out = run_dir(spark, "exposure_after_trades")
+    options_left_out(options, d.contracts).write.parquet(f"{out}/rejected")
+    live = options.filter(F.col("expiry") >= F.col("as_of"))
+    return X.exposure_after_trades(R.enrich_options(live, d.contracts).filter(R.is_priced()))
+
 
+def broker_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Exposure of the user's own accounts per login, day and underlying.  The
+    options that cannot be priced and each day's cash are stored beside it."""
     t = Landed(spark, root)
-    netted = P.net_positions(valid_holdings_positions(t.holding_rows))
-    options = C.with_terms(netted.filter(F.col("asset_class") == "OPTION"))
-    columns = ["snapshot_date", "source_file", "fund", "symbol", "quantity", "reason"]
-    bad = options.filter(F.col("expiry").isNull()).withColumn("reason", F.lit("bad_expiry"))
-    live = options.filter(F.col("expiry") >= F.col("snapshot_date")).withColumn("as_of", F.col("snapshot_date"))
+    accounts = B.daily_accounts(t.broker_accounts)
+    positions = feeds.broker_positions(accounts).withColumn("day", F.to_date("fetched_at"))
+    options = B.option_terms(positions.filter(F.col("asset_class") == "OPTION"))
     contracts = R.first_contract(feeds.option_chains(t.chain_responses))
-    unpriced = R.unpriced_options(live, contracts).select(*columns)
-    return bad.select(*columns).unionByName(unpriced).unionByName(invalid_options(t.holding_rows).select(*columns))
+    out = run_dir(spark, "broker_report_run")
+    options_left_out(options, contracts).write.parquet(f"{out}/rejected")
+    feeds.account_cash(accounts).select("login_id", F.to_date("fetched_at").alias("day"), "cash_balance").write.parquet(
+        f"{out}/cash"
+    )
+    live = options.filter(F.col("expiry") >= F.col("as_of"))
+    priced = R.enrich_options(live, contracts).filter(R.is_priced())
+    return B.account_exposure(priced, positions.filter(F.col("asset_class") == "STOCK"))
 
 
 def exposure_history(spark: SparkSession, root: str, out: str | None = None,
@@ -218,8 +236,6 @@ def exposure_history(spark: SparkSession, root: str, out: str | None = None,
     chains of those days; a quarter per batch keeps the number of passes low
     on a first run over a long archive while a stop loses at most one
     quarter's work."""
-    from fundlens.sources.tables import Landed
-
     out = out or run_dir(spark, "exposure_history")
     t = Landed(spark, root)
     store.incremental_write(

@@ -45,7 +45,7 @@ def fund_page_manifest(fund_roster: DataFrame, host: str = SITE_HOST, fund_path:
 def fetch_audit(site_pages: DataFrame) -> DataFrame:
     """Every crawled response with ``usable`` true exactly for status 200."""
     return site_pages.select(
-        "fetch_id", "fund", "kind", "url", "status", (F.col("status") == 200).alias("usable")
+        "fetch_id", "fund", "kind", "url", "status", F.col("status").eqNullSafe(200).alias("usable")
     )
 
 

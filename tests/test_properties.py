@@ -94,7 +94,7 @@ def test_archive_options_priced_or_rejected(spark):
 
     root = str(data_dir() / "sf0.01")
     t = Landed(spark, root)
-    netted = P.net_positions(runs.valid_holdings_positions(t.holding_rows))
+    netted = P.net_positions(runs.reported_positions(t.holding_rows))
     options = with_terms(netted.filter(F.col("asset_class") == "OPTION"))
     live = options.filter(F.col("expiry") >= F.col("snapshot_date")).withColumn("as_of", F.col("snapshot_date"))
     contracts = R.first_contract(feeds.option_chains(t.chain_responses))
