@@ -41,7 +41,7 @@ SKETCHES = 16
 PICKS = 3
 MATRIX_CELLS = 500_000
 FINE_SKETCHES = 512
-FINE_PICKS = 20
+FINE_PICKS = 16  # more would lose pairs near the least similarity
 FINE_FROM = 80
 BROADCAST_IDS = 2_000_000
 BUCKET = ["band", "sketch"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundlens.llm import decontamination as D
 from fundlens.llm import jobs, line_runs, mixture, packing
 from fundlens.llm.language import UNDETERMINED, fit_language_trees, predict_language
-from fundlens.llm.near_duplicates import aligned, duplicate_classes
+from fundlens.llm.near_duplicates import FINE_PICKS, FINE_SKETCHES, aligned, duplicate_classes, order_sketches
 from fundlens.llm.quality import fit_quality, score_quality
 from fundlens.llm.toxicity import ToxicityGrammar, fit_toxicity, score_toxicity
 from tests.conftest import data_dir
@@ -96,6 +96,15 @@ def test_near_copies_share_a_class(spark):
     assert got == {i: family.index(f) for i, f in enumerate(family)}
 
 
+def test_fine_sketches_miss_no_pair_at_the_least_similarity():
+    rng = np.random.default_rng(7)
+    for _ in range(400):
+        a = rng.integers(0, 2**64, 100, dtype=np.uint64)
+        b = a.copy()  # 89 shingles in common, 111 in all
+        b[rng.choice(100, 11, replace=False)] = rng.integers(0, 2**64, 11, dtype=np.uint64)
+        assert (order_sketches(a, FINE_SKETCHES, FINE_PICKS) == order_sketches(b, FINE_SKETCHES, FINE_PICKS)).any()
+
+
 def test_alignment_counts_shingles_in_order():
     a, b = np.array([5, 3, 9, 7, 1], dtype=np.uint64), np.array([3, 5, 9, 1, 7], dtype=np.uint64)
     assert aligned(a, b, 5) == 3 and aligned(a, a, 1) == 5 and aligned(a, b + np.uint64(100), 5) == 0
