@@ -27,9 +27,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate class.
-    Documents without an id are kept."""
-    copies = stored(duplicate_classes(docs), "corpus").where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    Rows that repeat an id and its text are one document; different texts under
+    one id are documents of their own.  Documents without an id are kept."""
+    key = F.col("doc_id")
+    repeated = stored(docs.where(key.isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id"), "corpus")
+    if not repeated.isEmpty():
+        again = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        docs = stored(docs.join(repeated, "doc_id", "left_anti").unionByName(again), "corpus")
+        key = F.when(key.isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text")))
+    classes = stored(duplicate_classes(docs.select(key.alias("doc_id"), "text")), "corpus")
+    copies = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", key).join(copies, "_key", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fundlens.llm import decontamination as D
 from fundlens.llm import jobs, line_runs, mixture, packing
 from fundlens.llm.language import UNDETERMINED, fit_language_trees, predict_language
@@ -96,6 +97,18 @@ def test_near_copies_share_a_class(spark):
     assert got == {i: family.index(f) for i, f in enumerate(family)}
 
 
+def test_one_of_each_document_stays_when_ids_repeat(spark):
+    rng = random.Random(6)
+    first, other, third = (invented(rng, 150, 100_000) for _ in range(3))
+    near = " ".join(["new", *first[1:]])
+    first, other, third = (" ".join(words) for words in (first, other, third))
+    # made-up ids: 2 stands for a near copy and for a text of its own, 3 comes twice
+    rows = [(1, first), (2, near), (2, other), (3, third), (3, third), (4, other), (None, first), (None, first)]
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in rows], SCHEMA)
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, first), (2, other), (3, third), (None, first), (None, first)], key=str)
+
+
 def test_fine_sketches_miss_no_pair_at_the_least_similarity():
     rng = np.random.default_rng(7)
     for _ in range(400):
