@@ -23,6 +23,7 @@ from fundlens.llm.packing import with_shards, with_slots
 from fundlens.llm.quality import fit_quality, score_quality
 from fundlens.llm.sampling import held_out
 from fundlens.llm.toxicity import fit_toxicity, score_toxicity
+from fundlens.llm.whitening import fit_whitening, identity_error, whiten
 from fundlens.sources.tables import read_table
 
 QUERY_STEP = 20
@@ -102,3 +103,17 @@ def conversation_digests(conversations: DataFrame, template: ChatTemplate) -> Da
         "conv_id", F.size("turns").cast("long").alias("n_turns"), digest(F.array_join(lines, "")).alias("turns_sha256"),
         F.length("learned_text").cast("long").alias("loss_chars"), digest(F.col("learned_text")).alias("loss_sha256"), "formatted_chars",
     )
+
+
+def whitened_vectors(spark: SparkSession, root: str, components: int = 32) -> DataFrame:
+    """Each usable vector along each leading principal component, in units of
+    the component's standard deviation."""
+    vectors = quantized(read_table(spark, root, "embeddings"))
+    model = fit_whitening(vectors, components)
+    whitened = whiten(vectors, model)
+    error = identity_error(whitened)
+    shares = F.array(*[F.lit(share) for share in model.explained()]).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
