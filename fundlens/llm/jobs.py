@@ -8,9 +8,12 @@ texts that the model has not seen.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.llm.byte_pairs import decode_tokens, encode_texts
 from fundlens.llm.chat import ChatTemplate, format_conversations, read_back
 from fundlens.llm.components import stored
 from fundlens.llm.decontamination import hit_words, is_contaminated, mark_benchmark_passages
@@ -117,3 +120,16 @@ def whitened_vectors(spark: SparkSession, root: str, components: int = 32) -> Da
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
         F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
     )
+
+
+def tokenized_documents(spark: SparkSession, root: str, rank_file: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the bytes they decode to.
+    ``rank_file`` defaults to the vocabulary in the folder ``TOKENIZER_DIR``."""
+    with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    tokens = encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), ranks).drop("text")
+    return decode_tokens(tokens, ranks).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
