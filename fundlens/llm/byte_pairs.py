@@ -34,10 +34,11 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 
 from fundlens.llm.chat import PATTERN
 
-LEAF_BYTES = 4
+LEAF_BYTES = 16
 STRETCH = 1 << 16  # characters or tokens handled at a time
 KNOWN_BYTES = 32  # longer matches are rare and not remembered
-KNOWN_MATCHES = 1 << 18
+KNOWN_MATCHES = 1 << 19
+NO_TOKEN = 1 << 40
 
 
 class BytePairs:
@@ -54,8 +55,26 @@ class BytePairs:
         return cls({base64.b64decode(t): int(r) for t, r in map(bytes.split, content.splitlines()) if t})
 
     def merged(self, data: bytes) -> list[int]:
-        """The encoding of a short stretch: joins the pair of lowest rank, the
-        leftmost first, until no pair is a token."""
+        """The encoding of a stretch without halving it: joins the pair of lowest
+        rank, the leftmost first, until no pair is a token."""
+        if len(data) > 4 * LEAF_BYTES:
+            return self._merged_long(data)
+        rank, ends = self.ranks.get, list(range(len(data) + 1))
+        pairs = [rank(data[i : i + 2], NO_TOKEN) for i in range(len(data) - 1)]
+        while pairs:
+            least = min(pairs)
+            if least == NO_TOKEN:
+                break
+            at = pairs.index(least)
+            del ends[at + 1], pairs[at]
+            if at < len(pairs):
+                pairs[at] = rank(data[ends[at] : ends[at + 2]], NO_TOKEN)
+            if at:
+                pairs[at - 1] = rank(data[ends[at - 1] : ends[at + 1]], NO_TOKEN)
+        return [self.ranks[data[a:b]] for a, b in zip(ends, ends[1:])]
+
+    def _merged_long(self, data: bytes) -> list[int]:
+        """The same with the pairs in a heap, for windows that had to grow."""
         count, rank = len(data), self.ranks.get
         ends, before = list(range(1, count + 1)), list(range(-1, count - 1))
         waiting = [(r, i, i + 2) for i in range(count - 1) if (r := rank(data[i : i + 2])) is not None]
