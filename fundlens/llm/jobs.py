@@ -18,6 +18,7 @@ from fundlens.llm.chat import ChatTemplate, format_conversations, read_back
 from fundlens.llm.components import stored
 from fundlens.llm.decontamination import hit_words, is_contaminated, mark_benchmark_passages
 from fundlens.llm.language import fit_language_trees, predict_language
+from fundlens.llm.lexical import search
 from fundlens.llm.line_runs import without_repeated_runs
 from fundlens.llm.mixture import mix_sources
 from fundlens.llm.near_duplicates import duplicate_classes
@@ -133,3 +134,8 @@ def tokenized_documents(spark: SparkSession, root: str, rank_file: str | None =
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_matches(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` documents that match each benchmark item best."""
+    return search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k)

@@ -150,7 +150,7 @@ def search_shelf(index: pa.Table, queries: pa.Table, known: Pivots, k: int) -> p
             scores[own[:, None] == ids[part]] = NO_SCORE
             best = np.hstack([best, scores])
             best_ids = np.hstack([best_ids, np.broadcast_to(ids[part], scores.shape)])
-            best, best_ids = _largest(best, best_ids, k)
+            best, best_ids = largest(best, best_ids, k)
         hit = (best >= floor[:, None]) & (best > NO_SCORE)
         found["query_id"].append(np.broadcast_to(own[:, None], best.shape)[hit])
         found["vec_id"].append(best_ids[hit])
@@ -158,7 +158,7 @@ def search_shelf(index: pa.Table, queries: pa.Table, known: Pivots, k: int) -> p
     return pa.table({name: pa.array(np.concatenate(parts) if parts else np.empty(0, np.int64), pa.int64()) for name, parts in found.items()})
 
 
-def _largest(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def largest(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Each row's k largest scores in order, ties to the smaller id."""
     if scores.shape[1] > 4 * k:  # rows at the k-th score are all kept for the tie rule
         bar = np.partition(scores, -k, axis=1)[:, -k]
