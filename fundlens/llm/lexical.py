@@ -45,7 +45,7 @@ SLOTS_PER_TERM = 12
 MOST_SLOTS = 1 << 22
 BLOCK_DOCS = 1024
 BLOCK_CELLS = 1 << 25
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 QUERY_TERMS = 20_000  # terms of all queries that search the index together
 
 INDEX = (

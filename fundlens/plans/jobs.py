@@ -561,7 +561,8 @@ def snapshot_download_run(spark: SparkSession, root: str) -> DataFrame:
         F.max_by("status", F.struct("fetched_at", "fetch_id")).alias("file_status")
     )
     manifest = links.unionByName(intraday).dropDuplicates(["fetch_day", "fund", "kind", "url"])
-    store.write_days(manifest.join(files, ["fetch_day", "fund"], "left"), f"{out}/manifest", "fetch_day")
+    manifest = manifest.join(files, ["fetch_day", "fund"], "left")
+    store.write_days(manifest, f"{out}/manifest", "fetch_day")
 
     pages.filter(~F.col("status").eqNullSafe(200)).select("fetch_day", "fetch_id", "fund", "kind", "url", "status").write.parquet(
         f"{out}/failed_fetches"
@@ -576,4 +577,4 @@ def snapshot_download_run(spark: SparkSession, root: str) -> DataFrame:
         t.fund_roster.select("fund", F.explode(F.array(*map(F.lit, days))).alias("fetch_day")).join(
             fund_pages, ["fund", "fetch_day"], "left_anti"
         ).write.parquet(f"{out}/funds_without_page")
-    return spark.read.parquet(f"{out}/manifest").select("fetch_day", "fund", "kind", "url", "file_name", "file_status")
+    return store.read_table(spark, f"{out}/manifest", manifest.schema).select("fetch_day", "fund", "kind", "url", "file_name", "file_status")

@@ -214,3 +214,6 @@ daily_priced AS (
    AND c.call_put = t.call_put AND c.strike = t.strike
   WHERE t.expiry >= t.snapshot_date AND c.c.bid IS NOT NULL AND c.c.ask IS NOT NULL AND c.c.underlying_price IS NOT NULL
 )
+,
+-- Every distinct holdings line typed, funds without surrounding blanks.
+valid_lines AS (SELECT * REPLACE (trim(fund) AS fund) FROM hlines)

@@ -244,4 +244,6 @@ def exposure_history(spark: SparkSession, root: str, out: str | None = None,
         f"{out}/exposure", f"{out}/progress", "snapshot_date",
         batch_days=batch_days, also_read=t.chain_responses.withColumn("day", F.col("as_of")),
     )
-    return spark.read.parquet(f"{out}/exposure").select(*EXPOSURE_HISTORY_KEY, *EXPOSURE_COLUMNS[2:])
+    schema = exposure_for_days(t.holding_rows, t.chain_responses).schema
+    stored = store.Progress(spark, f"{out}/progress").current(f"{out}/exposure", schema, "snapshot_date")
+    return stored.select(*EXPOSURE_HISTORY_KEY, *EXPOSURE_COLUMNS[2:])

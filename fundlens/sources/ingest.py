@@ -45,9 +45,11 @@ class HoldingsArchive:
     def ingest(self, holding_rows: DataFrame) -> None:
         """Type and write every day present in ``holding_rows``, replacing
         those days only."""
-        store.write_days(typed_holdings_table(holding_rows), self.table_path, "snapshot_date")
         prints = store.day_fingerprints(holding_rows, "snapshot_date").withColumnRenamed("snapshot_date", "day")
-        store.Progress(self.spark, self.progress_path).record(prints, "ingest")
+        store.replace_days(
+            typed_holdings_table(holding_rows), prints, self.table_path,
+            store.Progress(self.spark, self.progress_path), "snapshot_date",
+        )
 
     def refresh(self, holding_rows: DataFrame, batch_days: int = 31):
         """Write the days not yet processed (or landed again with other
@@ -60,7 +62,8 @@ class HoldingsArchive:
         )
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path)
+        schema = typed_holdings_table(self.spark.createDataFrame([], HS.LANDED_SCHEMA)).schema
+        return store.Progress(self.spark, self.progress_path).current(self.table_path, schema, "snapshot_date")
 
     def quarantine(self) -> DataFrame:
         """Invalid lines with the reason they could not be typed."""
@@ -73,13 +76,22 @@ class TradesArchive:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.table_path = f"{base.rstrip('/')}/trades"
+        self.progress = store.Progress(spark, f"{base.rstrip('/')}/trades_progress")
 
     def ingest(self, trade_rows: DataFrame) -> None:
-        typed = TS.typed_trades(trade_rows).select(*TS.TRADE_COLUMNS, "reason")
-        store.write_days(typed, self.table_path, "snapshot_date")
+        """Replace every day present in ``trade_rows``, also one that has only
+        blank lines now."""
+        days = trade_rows.groupBy(F.col("snapshot_date").alias("day")).agg(
+            F.count(F.lit(1)).alias("lines"), F.lit(None).alias("fingerprint")
+        )
+        store.replace_days(self._typed(trade_rows), days, self.table_path, self.progress, "snapshot_date")
+
+    def _typed(self, trade_rows: DataFrame) -> DataFrame:
+        return TS.typed_trades(trade_rows).select(*TS.TRADE_COLUMNS, "reason")
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path)
+        schema = self._typed(self.spark.createDataFrame([], TS.LANDED_SCHEMA)).schema
+        return self.progress.current(self.table_path, schema, "snapshot_date")
 
     def quarantine(self) -> DataFrame:
         return self.table().filter(~F.col("valid"))

@@ -16,6 +16,11 @@ from fundlens.functions import values as V
 # Name of the one intraday file in a download folder; any other file is holdings.
 INTRADAY_FILE = "Fund_Intraday - intraday.csv"
 
+LANDED_SCHEMA = (
+    "snapshot_date date, source_file string, row_no long, trade_date string, fund string, ticker string, "
+    "type string, quantity double, price double, order_ref string, broker string"
+)
+
 # The fields a trade file carries; a line with all of them missing is blank.
 TRADE_FILE_FIELDS = ["trade_date", "fund", "ticker", "type", "quantity", "price", "order_ref", "broker"]
 

@@ -16,7 +16,7 @@ ROOT = str(data_dir() / "sf0.001")
 
 
 def rows_of(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
 def stop_after(monkeypatch, batches):
@@ -146,3 +146,42 @@ def test_chain_day_without_contracts_leaves_no_old_ones(spark, scratch):
     empty = ChainArchive(spark, f"{scratch}/empty")
     empty.ingest(spark.createDataFrame([row(3, 500, None)], schema))
     assert empty.table().count() == 0
+
+
+def test_emptied_days_leave_no_old_rows(spark, scratch):
+    from fundlens.plans import runs
+
+    landed, failed = f"{scratch}/landed", f"{scratch}/failed"
+    days = [dt.date(2024, 6, 3), dt.date(2024, 6, 4)]
+    lines = read_table(spark, ROOT, "holding_rows").filter(F.col("snapshot_date").isin(days))
+    chains = read_table(spark, ROOT, "chain_responses").filter(F.col("as_of").isin(days))
+    gone = chains.withColumn("status", F.when(F.col("as_of") == days[0], 500).otherwise(F.col("status")))
+    for folder, seen in ((landed, chains), (failed, gone)):
+        lines.write.parquet(f"{folder}/holding_rows.parquet")
+        seen.write.parquet(f"{folder}/chain_responses.parquet")
+    before = runs.exposure_history(spark, landed, out=f"{scratch}/out")
+    assert {r[0] for r in before.select("snapshot_date").distinct().collect()} == set(days)
+    after = runs.exposure_history(spark, failed, out=f"{scratch}/out")
+    fresh = runs.exposure_history(spark, failed, out=f"{scratch}/fresh")
+    assert rows_of(after, fresh.columns) == rows_of(fresh, fresh.columns) != []
+    assert {r[0] for r in after.select("snapshot_date").distinct().collect()} == {days[1]}
+
+    trades = read_table(spark, ROOT, "trade_rows").filter(F.col("snapshot_date").isin(days))
+    archive_of_trades = TradesArchive(spark, scratch)
+    archive_of_trades.ingest(trades)
+    blank = [F.lit(None).cast(t).alias(c) if c not in ("snapshot_date", "source_file", "row_no") else F.col(c) for c, t in trades.dtypes]
+    archive_of_trades.ingest(trades.filter(F.col("snapshot_date") == days[0]).select(*blank))
+    assert {r[0] for r in archive_of_trades.table().select("snapshot_date").distinct().collect()} == {days[1]}
+
+
+def test_stored_jobs_give_empty_tables_for_empty_input(spark, scratch):
+    from fundlens.plans import jobs, runs
+    from fundlens.sources.tables import LANDED_TABLES
+
+    for name in LANDED_TABLES:
+        read_table(spark, ROOT, name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.holdings_ingest, jobs.incremental_archive_refresh, jobs.trades_ingest, jobs.market_data_ingest,
+                jobs.snapshot_download_run, runs.exposure_history):
+        full = job(spark, ROOT)
+        empty = job(spark, scratch)
+        assert empty.count() == 0 and empty.dtypes == full.dtypes
