@@ -100,3 +100,28 @@ def exposure_after_trades(priced: DataFrame) -> DataFrame:
         *[summed(g, "quantity").alias(g) for g in EXPOSURE_GREEKS],
         calls.cast(V.QTY).alias("covered_call_capacity"),
     )
+
+
+def exposure_rollup(priced: DataFrame) -> DataFrame:
+    """Exposure in money at every level: fund and underlying, each fund, each
+    underlying and all, from one pass over the priced options.
+
+    Money makes underlyings comparable: a contract stands for ``STOCK_LOT`` shares
+    and delta counts at the underlying's price.  Missing Greeks count 0.  A null
+    fund is a fund of its own, and ``level`` tells it from a total."""
+    known = lambda greek: F.coalesce(F.col(greek), F.lit(0))
+    shares = (F.col("quantity") * STOCK_LOT).cast("decimal(22,4)")
+    sized = lambda greek: (known(greek) * shares).cast("decimal(25,8)")
+    money = priced.select(
+        F.trim("fund").alias("fund"), "underlying", (sized("delta") * F.col("underlying_price")).alias("delta_value"),
+        sized("theta").alias("theta_value"), sized("vega").alias("vega_value"),
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,8)").alias(c)
+    levels = money.groupingSets([["fund", "underlying"], ["fund"], ["underlying"], []], "fund", "underlying").agg(
+        F.grouping_id().alias("merged"), F.count(F.lit(1)).alias("options"),
+        total("delta_value"), total("theta_value"), total("vega_value"),
+    )
+    level = F.element_at(F.array(*map(F.lit, ("fund_underlying", "fund", "underlying", "total"))), (F.col("merged") + 1).cast("int"))
+    return levels.filter(F.col("options") > 0).select(
+        level.alias("level"), "fund", "underlying", "options", "delta_value", "theta_value", "vega_value"
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions import values as V
@@ -158,3 +158,30 @@ def unpriced_options(live: DataFrame, contracts: DataFrame) -> DataFrame:
     return matched.filter(~is_priced()).withColumn(
         "reason", F.when(F.col("response_id").isNull(), F.lit("no_quote")).otherwise(F.lit("null_price"))
     )
+
+
+def nearest_listed_contracts(unquoted: DataFrame, contracts: DataFrame) -> DataFrame:
+    """For options without a contract at their strike, the nearest listed strikes
+    below and above with their deltas, and the delta on the line between them.
+
+    ``unquoted`` carries contract terms and ``as_of``.  Options and contracts of
+    one underlying, expiry and side are sorted by strike together, and each
+    option looks at its last and next listed neighbour."""
+    group = CHAIN_KEY[:-1]
+    listed = contracts.filter(F.col("delta").isNotNull()).join(unquoted.select(*group).distinct(), group, "left_semi")
+    along = unquoted.unionByName(
+        listed.select(*CHAIN_KEY, F.struct("strike", "delta").alias("listed")), allowMissingColumns=True
+    )
+    by_strike = Window.partitionBy(*group).orderBy("strike")
+    below = F.last("listed", ignorenulls=True).over(by_strike.rowsBetween(Window.unboundedPreceding, -1))
+    above = F.first("listed", ignorenulls=True).over(by_strike.rowsBetween(1, Window.unboundedFollowing))
+    found = along.withColumn("below", below).withColumn("above", above).filter(F.col("listed").isNull())
+    low, high = (F.col(f"{side}.delta").cast("double") for side in ("below", "above"))
+    share = (F.col("strike") - F.col("below.strike")).cast("double") / (F.col("above.strike") - F.col("below.strike")).cast("double")
+    between = F.greatest(F.least(low + (high - low) * share, F.greatest(low, high)), F.least(low, high))
+    return found.select(
+        *[c for c in unquoted.columns],
+        F.col("below.strike").alias("below_strike"), F.col("below.delta").alias("below_delta"),
+        F.col("above.strike").alias("above_strike"), F.col("above.delta").alias("above_delta"),
+        F.when(low.isNull() | high.isNull(), F.coalesce(low, high)).otherwise(between).alias("estimated_delta"),
+    )

@@ -26,6 +26,7 @@ from fundlens.operators import crosswalks as W
 from fundlens.operators import earnings as E
 from fundlens.operators import exposure as X
 from fundlens.operators import history as H
+from fundlens.operators import ledger as L
 from fundlens.operators import outcomes as O
 from fundlens.operators import positions as P
 from fundlens.operators import pricing as R
@@ -257,6 +258,21 @@ def rejected_positions(spark: SparkSession, root: str,
     return Desk(spark, root, as_of).holdings_book(by_fund=by_fund).rejected.select("source_file", "symbol", "row_no", "fund", "reason")
 
 
+def nearest_listed_contract(spark: SparkSession, root: str,
+                            as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
+    """The listed strikes around each latest option without a quote, and the
+    delta they suggest."""
+    b = Desk(spark, root, as_of).holdings_book(by_fund=by_fund)
+    live = b.unexpired.filter(F.col("asset_class") == "OPTION").withColumn("as_of", F.lit(b.as_of))
+    unquoted = live.join(b.contracts, R.CHAIN_KEY, "left_anti").select(
+        *R.CHAIN_KEY, "source_file", "symbol", "fund", "quantity"
+    )
+    return R.nearest_listed_contracts(unquoted, b.contracts).select(
+        "source_file", "symbol", "fund", "underlying", "expiry", "call_put", "strike", "quantity",
+        "below_strike", "below_delta", "above_strike", "above_delta", "estimated_delta",
+    )
+
+
 def unpriced_exposure_by_fund(spark: SparkSession, root: str,
                               as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
     """Rejected latest options per fund and reason."""
@@ -342,6 +358,22 @@ def volatility_rank(spark: SparkSession, root: str) -> DataFrame:
     return O.volatility_rank(R.first_contract(feeds.option_chains(Landed(spark, root).chain_responses)))
 
 
+def realized_trade_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Realised gain and open quantity per fund and instrument, first in, first out."""
+    return L.realized_gains(L.archive_trades(Landed(spark, root).trade_rows))
+
+
+def trade_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each fund's trades explain how its holdings changed."""
+    t = Landed(spark, root)
+    return L.reconcile_trades(t.holding_rows, L.archive_trades(t.trade_rows))
+
+
+def holding_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken periods in which a fund held an instrument."""
+    return L.holding_spells(Landed(spark, root).holding_rows)
+
+
 # ---------------------------------------------------------------- exposure and reports
 def greek_exposure(spark: SparkSession, root: str, as_of: dt.date | None = None, by_fund: bool = False,
                    include_stock: bool = False) -> DataFrame:
@@ -367,6 +399,12 @@ def exposure_by_underlying(spark: SparkSession, root: str,
     )
 
 
+def exposure_rollup(spark: SparkSession, root: str,
+                    as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
+    """Latest option exposure in money per fund and underlying, with all totals."""
+    return X.exposure_rollup(Desk(spark, root, as_of).holdings_book(by_fund=by_fund).priced)
+
+
 def combined_book(spark: SparkSession, root: str,
                   as_of: dt.date | None = None, by_fund: bool = False) -> DataFrame:
     """Priced options and netted stock of the latest holdings stacked."""
