@@ -66,16 +66,46 @@ def history_lookbacks(history: DataFrame, positions: DataFrame | None = None) ->
     return lookbacks(history, {"weight": "weight", "quantity": "quantity"})
 
 
+def lookbacks_by_day(history: DataFrame, days: int) -> DataFrame:
+    """Weight and quantity look-backs per fund, symbol and snapshot day, as that
+    day's run sees them: still ordered by holding date, but only over lines that
+    had landed by then.  ``days`` is at least the number of snapshot days.
+
+    Each day keeps its ``DEPTH`` newest lines; those of all earlier days are
+    merged in over spans of 1, 2, 4 ... days.  So a symbol needs a few passes over
+    its short rows, all in one sort order, however long its history."""
+    key = [*HISTORY_KEY, "snapshot_date"]
+    in_day = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in ("holding_date", "row_no", "source_file")])
+    lines = history.filter(F.col("fund").isNotNull() & F.col("symbol").isNotNull()).withColumn("_rank", F.dense_rank().over(in_day))
+    line = F.struct("holding_date", "snapshot_date", "row_no", "source_file", "weight", "quantity")
+    table = lines.filter(F.col("_rank") <= DEPTH).groupBy(*key).agg(
+        F.sort_array(F.collect_set(F.when(F.col("holding_date").isNotNull(), line)), asc=False).alias("newest")
+    )
+    by_day = Window.partitionBy(*HISTORY_KEY).orderBy("snapshot_date")
+    span = 1
+    while span < days:
+        earlier = F.lag("newest", span).over(by_day)
+        both = F.sort_array(F.concat("newest", earlier), asc=False)
+        table = table.withColumn("newest", F.when(earlier.isNull(), F.col("newest")).otherwise(F.slice(both, 1, DEPTH)))
+        span *= 2
+    back = lambda name, offset: F.when(F.size("newest") > offset, F.get("newest", F.lit(offset))[name]).otherwise(F.lit(0))
+    columns = [
+        back(name, offset).cast(dict(history.dtypes)[name]).alias(f"{name}_{suffix}")
+        for name in ("weight", "quantity") for suffix, offset in LOOKBACKS
+    ]
+    return table.select(*key, F.size("newest").alias("observations"), *columns)
+
+
 LOOKBACK_COLUMNS = [
     f"{name}_{suffix}" for name in ("weight", "quantity") for suffix, _ in LOOKBACKS
 ]
 
 
-def position_history(positions: DataFrame, table: DataFrame) -> DataFrame:
-    """Attach look-backs to positions on exact fund and symbol.  Positions
+def position_history(positions: DataFrame, table: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Attach look-backs to positions on exact fund and symbol (or ``key``).  Positions
     with no history get 0, and all look-backs are 0 when the position's own
     weight is 0."""
-    joined = positions.join(table.withColumnRenamed("observations", "_observations"), HISTORY_KEY, "left")
+    joined = positions.join(table.withColumnRenamed("observations", "_observations"), key or HISTORY_KEY, "left")
     no_lookback = (F.col("weight") == 0) | F.col("_observations").isNull()
     for name in LOOKBACK_COLUMNS:
         dtype = V.PRICE if name.startswith("weight") else V.QTY

@@ -78,13 +78,17 @@ def option_valuation(enriched: DataFrame) -> DataFrame:
     """Mid price rounded half-even to cents, intrinsic value by side and the
     extrinsic rest, which may be negative.  Rows missing bid, ask or spot are
     left out (the rejects report lists them)."""
-    priced = enriched.filter(is_priced())
+    return valued(enriched.filter(is_priced()))
+
+
+def valued(options: DataFrame) -> DataFrame:
+    """Adds ``price``, ``intrinsic`` and ``extrinsic``, null without a price."""
     spot_minus_strike = F.col("underlying_price") - F.col("strike")
     intrinsic = F.when(
         F.col("call_put") == "CALL", F.greatest(spot_minus_strike, F.lit(0))
     ).otherwise(F.greatest(-spot_minus_strike, F.lit(0))).cast(V.PRICE)
     return (
-        priced.withColumn("price", mid_price())
+        options.withColumn("price", mid_price())
         .withColumn("intrinsic", intrinsic)
         .withColumn("extrinsic", (F.col("price") - F.col("intrinsic")).cast(V.PRICE))
     )
@@ -155,9 +159,11 @@ def unpriced_options(live: DataFrame, contracts: DataFrame) -> DataFrame:
     contract prices: ``reason`` is ``no_quote`` when no contract matches the
     key, ``null_price`` when the match lacks bid, ask or spot."""
     matched = live.join(contracts, CHAIN_KEY, "left")
-    return matched.filter(~is_priced()).withColumn(
-        "reason", F.when(F.col("response_id").isNull(), F.lit("no_quote")).otherwise(F.lit("null_price"))
-    )
+    return matched.filter(~is_priced()).withColumn("reason", unpriced_reason())
+
+
+def unpriced_reason() -> F.Column:
+    return F.when(F.col("response_id").isNull(), F.lit("no_quote")).when(~is_priced(), F.lit("null_price"))
 
 
 def nearest_listed_contracts(unquoted: DataFrame, contracts: DataFrame) -> DataFrame:

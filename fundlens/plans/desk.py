@@ -26,10 +26,10 @@ class Desk:
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date | None = None,
-                 intraday_file: str = TS.INTRADAY_FILE):
+                 intraday_file: str = TS.INTRADAY_FILE, landed: Landed | None = None):
         self.spark = spark
         self.root = root
-        self.landed = Landed(spark, root)
+        self.landed = landed or Landed(spark, root)
         self._as_of = as_of
         self.intraday_file = intraday_file
 

@@ -18,7 +18,7 @@ from fundlens.operators import render as RD
 from fundlens.plans.book import BookRun
 from fundlens.plans.desk import Desk
 from fundlens.session import run_dir
-from fundlens.sources import feeds, store
+from fundlens.sources import archive, feeds, store
 from fundlens.sources import holdings as HS
 from fundlens.sources.tables import Landed
 
@@ -68,9 +68,10 @@ class HoldingsReportRun:
     """The latest snapshot's holdings files, reported per file."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date | None = None,
-                 by_fund: bool = False, include_stock: bool = False, exact_strike: bool = False):
+                 by_fund: bool = False, include_stock: bool = False, exact_strike: bool = False,
+                 landed: Landed | None = None):
         self.spark = spark
-        self.desk = Desk(spark, root, as_of)
+        self.desk = Desk(spark, root, as_of, landed=landed)
         day_rows = self.desk.landed.holding_rows.filter(F.col("snapshot_date") == F.lit(self.desk.latest_day))
         self.book = BookRun(
             reported_positions(day_rows),
@@ -93,9 +94,9 @@ class IntradayReportRun:
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date | None = None,
                  by_fund: bool = False, include_stock: bool = False, exact_strike: bool = False,
-                 unknown_side: str = "carry"):
+                 unknown_side: str = "carry", landed: Landed | None = None):
         self.spark = spark
-        self.desk = Desk(spark, root, as_of)
+        self.desk = Desk(spark, root, as_of, landed=landed)
         self.book = self.desk.intraday_book(
             by_fund=by_fund, include_stock=include_stock, exact_strike=exact_strike, unknown_side=unknown_side
         )
@@ -127,6 +128,19 @@ def intraday_report_run(spark: SparkSession, root: str) -> DataFrame:
     return IntradayReportRun(spark, root).run(out).select(*EXPOSURE_COLUMNS)
 
 
+def csv_folder_report(spark: SparkSession, root: str, folder: str, out: str | None = None) -> DataFrame:
+    """Both exposure reports of a folder of dated CSV files (``folder``), priced
+    with the landed responses below ``root``.
+
+    The files are read once.  Below ``out``, each book's option, stock and cash
+    tables are stored with the lines and options left out, and why."""
+    out = out or run_dir(spark, "csv_folder_report")
+    landed = Landed(spark, root, **archive.land_csv_folder(spark, folder, f"{out}/landed"))
+    holdings = HoldingsReportRun(spark, root, landed=landed).run(f"{out}/holdings")
+    intraday = IntradayReportRun(spark, root, landed=landed).run(f"{out}/intraday")
+    return holdings.unionByName(intraday).select("book", "source_file", *EXPOSURE_COLUMNS)
+
+
 def report_html(spark: SparkSession, root: str) -> DataFrame:
     """HTML lines of every portfolio's four tables (exposure, options, stock,
     cash): the newest intraday file and each latest holdings file, with the

@@ -22,12 +22,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Landed:
-    """Lazy accessor for the landed tables below one folder."""
+    """Lazy accessor for the landed tables below one folder.  ``tables`` gives
+    some of them from elsewhere."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, **tables: DataFrame):
         self.spark = spark
         self.root = root
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(tables)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in LANDED_TABLES:
