@@ -17,20 +17,19 @@ in alphabetical order.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from fundlens.llm.sampling import labelled_sample
+from fundlens.llm.sampling import labelled_sample, text_slice
 from fundlens.llm.textscan import IS_LETTER, LOWER, sums_by_row, text_slices, with_text_results
 
 ORDER = 3
 SAMPLE_ROWS = 300
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _ASCII_LETTER = IS_LETTER & (np.arange(256) < 128)
 
 
@@ -116,7 +115,7 @@ class ContextTrees:
 def fit_language_trees(docs: DataFrame, rows: int = SAMPLE_ROWS, order: int = ORDER) -> ContextTrees | None:
     """Trees from a bounded sample of ``docs`` for each non-null ``lang``."""
     texts: dict[str, list[str]] = {}
-    for lang, text in labelled_sample(docs, "lang", rows).select("lang", "text").toLocalIterator():
+    for lang, text in labelled_sample(docs, "lang", rows).select("lang", text_slice()).toLocalIterator():
         texts.setdefault(lang, []).append(text)
     return ContextTrees(texts, order) if texts else None
 

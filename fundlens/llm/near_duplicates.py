@@ -44,6 +44,7 @@ FINE_SKETCHES = 512
 FINE_PICKS = 16  # more would lose pairs near the least similarity
 FINE_FROM = 80
 BROADCAST_IDS = 2_000_000
+BROADCAST_BUCKETS = 500_000
 BUCKET = ["band", "sketch"]
 
 _SEEDS = mix(np.arange(1, 1001, dtype=np.uint64)) | np.uint64(1)
@@ -161,39 +162,40 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     nodes = signed.where("sketches is not null").join(
         copies.select(F.col("node").alias("doc_id"), *digest), ["doc_id", *digest], "left_semi"
     )
-    labels = _linked(texts, nodes, similarity)
+    again = signed.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    labels = _linked(texts, nodes, similarity, repeated=not again.isEmpty())
     own = F.col("doc_id")
     classes = copies.join(labels, copies.node == labels.id, "left").select(*digest, F.coalesce("root", "node").alias("class_id"))
     return signed.join(classes, digest, "left").select("doc_id", F.when(own.isNotNull(), F.coalesce("class_id", own)).alias("class_id"))
 
 
-def _linked(texts: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """``(id, root)`` of the nodes that are near copies of one with a smaller id."""
+def _linked(texts: DataFrame, nodes: DataFrame, similarity: float, repeated: bool) -> DataFrame:
+    """``(id, root)`` of the nodes that are near copies of one with a smaller id.
+    ``repeated``: some rows share an id."""
     reach = 1 - similarity + 1e-9
-    pool = _shared_buckets(nodes)
-    members = pool.select("doc_id").distinct()
-    if members.count() <= BROADCAST_IDS:
-        members = F.broadcast(members)
-    candidates = stored(texts.join(members, "doc_id"), "near_duplicates")
+    pool = _shared_buckets(nodes, repeated)
+    candidates = stored(_only(texts, pool.select("doc_id")), "near_duplicates")
 
-    def compared(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame, least_ratio: float) -> DataFrame:
         """Distances of ``(a, b)``; pairs of too different length are left out."""
-        near = pairs.groupBy("a", "b").agg(F.first("ratio").alias("ratio")).where(F.col("ratio") >= 2 * similarity - 1)
-        side = lambda name: candidates.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+        near = stored(pairs.where(F.col("ratio") >= least_ratio).select("a", "b").distinct(), "near_duplicates")
+        held = _only(candidates, near.select(F.explode(F.array("a", "b")).alias("doc_id")))
+        side = lambda name: held.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
         return stored(_distances(near.join(side("a"), "a").join(side("b"), "b")), "near_duplicates")
 
     # first, every member of a bucket meets the one with most company in all its buckets
     heaviest = F.min(F.struct((-F.col("company")).alias("order"), F.col("doc_id").alias("b"), F.col("shingles").alias("size_b")))
     centre = pool.groupBy(*BUCKET).agg(heaviest.alias("c")).select(*BUCKET, "c.b", "c.size_b")
     met = pool.join(centre, BUCKET).where("doc_id <> b").select(*BUCKET, F.col("doc_id").alias("a"), "b", _ratio().alias("ratio"))
-    measured = compared(met)
+    measured = compared(met, 2 * similarity - 1)
     links = measured.where(F.col("distance") <= reach).select("a", "b")
     labels = components(links)
     left = stored(_left_open(met, measured, pool, reach), "near_duplicates")
 
     # then the few that are still open share finer buckets and meet more and more
     # centres of other classes there, members of the bucket's largest class first
-    pool = _finer_buckets(left, candidates)
+    pool = _finer_buckets(left, candidates, repeated)
+    pool = stored(pool.join(_nearest_centres(measured), "doc_id", "left"), "near_duplicates")
     centres = 8
     while True:
         alive = pool.join(labels, pool.doc_id == labels.id, "left").select(*pool.columns, F.coalesce("root", "doc_id").alias("root"))
@@ -205,12 +207,17 @@ def _linked(texts: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
         main_first = Window.partitionBy(*BUCKET).orderBy(F.col("root") != F.col("main"), F.desc("company"), "doc_id")
         ranked = alive.withColumn("r", F.row_number().over(main_first))
         centre = ranked.where(F.col("r") <= centres).select(
-            *BUCKET, F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("shingles").alias("size_b"), F.col("r").alias("r_b")
+            *BUCKET, F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("shingles").alias("size_b"), F.col("r").alias("r_b"),
+            F.col("near").alias("near_b"), F.col("apart").alias("apart_b"),
         )
-        met = ranked.join(centre, BUCKET).where("root <> root_b and r_b < r").select(
+        # two documents measured against one centre are at least the difference apart
+        too_far = (F.col("near") == F.col("near_b")) & (F.abs(F.col("apart") - F.col("apart_b")) > reach)
+        open_pair = (F.col("root") != F.col("root_b")) & (F.col("r_b") < F.col("r")) & (_ratio() >= similarity) & ~F.coalesce(too_far, F.lit(False))
+        same_bucket = [ranked[c] == centre[c] for c in BUCKET]
+        met = ranked.join(centre, [*same_bucket, open_pair]).select(
             F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b"), _ratio().alias("ratio")
         )
-        found = compared(met).where(F.col("distance") <= reach).select("a", "b")
+        found = compared(met, similarity).where(F.col("distance") <= reach).select("a", "b")
         if not found.isEmpty():
             links = links.union(found)
             labels = components(links)
@@ -219,30 +226,45 @@ def _linked(texts: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
         centres *= 8
 
 
+def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` with one of ``ids``.  Few ids are broadcast, so that
+    the texts stay where they are."""
+    ids = stored(ids.distinct(), "near_duplicates")
+    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
+def _nearest_centres(measured: DataFrame) -> DataFrame:
+    """``(doc_id, near, apart)``: the closest document that each was compared
+    with, and the distance; a centre is its own."""
+    own = measured.select(F.col("b").alias("doc_id"), F.struct(F.lit(0.0).alias("apart"), F.col("b").alias("near")).alias("c"))
+    other = measured.select(F.col("a").alias("doc_id"), F.struct(F.col("distance").alias("apart"), F.col("b").alias("near")).alias("c"))
+    return own.union(other).groupBy("doc_id").agg(F.min("c").alias("c")).select("doc_id", "c.near", "c.apart")
+
+
 def _ratio():
     return F.least("shingles", "size_b") / F.greatest("shingles", "size_b")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, repeated: bool) -> DataFrame:
     """One row per node and sketch that it shares with others; ``company`` is
     how many rows the node's buckets hold together."""
-    once = nodes.dropDuplicates(["doc_id", "shingles", "sketches"])  # repeated rows, before there is a row per sketch
+    once = nodes.dropDuplicates(["doc_id", "shingles", "sketches"]) if repeated else nodes
     pool = once.select("doc_id", "shingles", F.posexplode("sketches").alias(*BUCKET))
-    shared = pool.groupBy(*BUCKET).agg(F.count("*").alias("n")).where("n > 1")
-    pool = stored(pool.join(shared, BUCKET), "near_duplicates")
+    shared = stored(pool.groupBy(*BUCKET).agg(F.count("*").alias("n")).where("n > 1"), "near_duplicates")
+    pool = stored(pool.join(F.broadcast(shared) if shared.count() <= BROADCAST_BUCKETS else shared, BUCKET), "near_duplicates")
     return pool.join(pool.groupBy("doc_id").agg(F.sum("n").alias("company")), "doc_id").drop("n")
 
 
-def _finer_buckets(left: DataFrame, candidates: DataFrame) -> DataFrame:
+def _finer_buckets(left: DataFrame, candidates: DataFrame, repeated: bool) -> DataFrame:
     """The open rows under sketches of more shingles, which loosely related
     texts rarely share.  Short texts keep their buckets; texts of middling
     length are in both, so every pair that may match still meets."""
-    ids = left.where(F.col("shingles") >= FINE_FROM).select("doc_id").distinct()
-    fine = _signatures(candidates.join(ids, "doc_id"), FINE_SKETCHES, FINE_PICKS).where("sketches is not null")
+    ids = left.where(F.col("shingles") >= FINE_FROM).select("doc_id")
+    fine = _signatures(_only(candidates, ids), FINE_SKETCHES, FINE_PICKS).where("sketches is not null")
     fine = stored(fine, "near_duplicates")
-    finer = _shared_buckets(fine.withColumn("sketches", F.transform("sketches", lambda s: F.xxhash64(s, F.lit("fine")))))
+    finer = _shared_buckets(fine.withColumn("sketches", F.transform("sketches", lambda s: F.xxhash64(s, F.lit("fine")))), repeated)
     short = left.where(F.col("shingles") < FINE_FROM / SIMILARITY)
-    return stored(short.unionByName(finer.select(*short.columns)), "near_duplicates")
+    return short.unionByName(finer.select(*short.columns))
 
 
 def _left_open(met: DataFrame, measured: DataFrame, pool: DataFrame, reach: float) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 
 from fundlens.llm.components import stored
-from fundlens.llm.sampling import labelled_sample
+from fundlens.llm.sampling import labelled_sample, text_slice
 from fundlens.llm.textscan import IS_LETTER, IS_UPPER, IS_WORD, Words, sums_by_row, text_slices, with_text_results
 
 SAMPLE_ROWS = 1500
@@ -137,18 +137,23 @@ class HashedScorer:
         self, features: np.ndarray, target: np.ndarray, good_share: float = 0.5, steps: int = 300, decay: float = 1e-4
     ) -> HashedScorer:
         """``good_share`` is the share of good texts among all, where
-        ``target`` may hold good and bad in another proportion."""
+        ``target`` may hold good and bad in another proportion.  ``features``
+        are scaled in place.  Texts that are all alike teach only that share."""
+        odds = lambda share: np.log((share + 1e-3) / (1 - share + 1e-3))
+        if (features == features[0]).all():
+            self.weights[:], self.middle, self.bias = 0, 0.0, float(odds(good_share))
+            return self
         scale = 1 / (features.std(axis=0) + 1e-3)
         scale[-1] *= 10  # repeats are one column beside thousands of byte pairs
-        x, middle = features * scale, features.mean(axis=0) * scale
+        x = np.multiply(features, scale, out=features)
+        middle = x.mean(axis=0)
         w, b = np.zeros(x.shape[1], dtype=np.float32), 0.0
-        rate = len(x) / max(np.linalg.norm(x - middle) ** 2, 1e-9) * 8
+        rate = 8 / max(float(x.var(axis=0).sum()), 1e-6)
         for _ in range(steps):
             gap = 1 / (1 + np.exp(-np.clip((x @ w - middle @ w) + b, -50, 50))) - target
             w -= rate * ((gap @ x - gap.sum() * middle) / len(x) + decay * w)
             b -= gap.mean()
         self.weights, self.middle, self.bias = (w * scale).astype(np.float32), float(middle @ w), float(b)
-        odds = lambda share: np.log((share + 1e-3) / (1 - share + 1e-3))
         self.bias += float(odds(good_share) - odds(target.mean()))
         return self
 
@@ -179,7 +184,7 @@ def fit_quality(docs: DataFrame, rows: int = SAMPLE_ROWS) -> HashedScorer:
     chosen = judged.join(F.broadcast(shares), "good").where(place < F.col("share")).select("doc_id", "belief", "good").distinct()
     texts = labelled_sample(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "good", rows)
     features, target = [], []
-    for text, belief in texts.select("text", "belief").toLocalIterator():
+    for text, belief in texts.select(text_slice(), "belief").toLocalIterator():
         data = np.frombuffer(text.encode(), dtype=np.uint8)
         features.append(scorer.features(data, np.array([0, len(data)]))[0])
         target.append(belief)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from fundlens.llm.sampling import labelled_sample
+from fundlens.llm.sampling import labelled_sample, text_slice
 from fundlens.llm.textscan import Words, mix, text_slices, with_text_results, word_hash
 
 SAMPLE_ROWS = 3000
@@ -215,7 +215,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     only then do its few ids fetch their texts."""
     marked = docs.select("doc_id", F.length("text").alias("chars")).join(labels.select("doc_id", "toxic"), "doc_id")
     chosen = labelled_sample(marked, "toxic", rows, chars="chars").select("doc_id", "toxic")
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(text_slice().alias("text"), "toxic").distinct()
     return ToxicityGrammar().learn([(r["text"], r["toxic"]) for r in sample.toLocalIterator()])
 
 
