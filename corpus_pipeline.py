@@ -20,16 +20,30 @@ from fundlens.llm.quality import fit_quality, score_quality
 from fundlens.sources.tables import read_table
 
 
+def aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with only the ``used`` columns in reach of an operator; the others
+    ride along in one column, so none is taken for a result of the same name."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*others, F.lit(0).alias("_")).alias("_own"))
+
+
+def restored(result: DataFrame, columns: list[str]) -> DataFrame:
+    """The original ``columns`` of a result of :func:`aside`."""
+    own = result.schema["_own"].dataType.names
+    return result.select(*[F.col("_own")[c].alias(c) if c in own else F.col(c) for c in columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
-    return score_quality(docs, fit_quality(docs)).where("accepted").select(*docs.columns)
+    scored = score_quality(aside(docs, "doc_id", "text"), fit_quality(docs))
+    return restored(scored.where("accepted"), docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate class.
     Rows that repeat an id and its text are one document; different texts under
     one id are documents of their own.  Documents without an id are kept."""
-    key = F.col("doc_id")
+    columns, docs, key = docs.columns, aside(docs, "doc_id", "text"), F.col("doc_id")
     repeated = stored(docs.where(key.isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id"), "corpus")
     if not repeated.isEmpty():
         again = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
@@ -37,23 +51,24 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
         key = F.when(key.isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text")))
     classes = stored(duplicate_classes(docs.select(key.alias("doc_id"), "text")), "corpus")
     copies = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", key).join(copies, "_key", "left_anti").select(*docs.columns)
+    return restored(docs.withColumn("_key", key).join(copies, "_key", "left_anti"), columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which benchmark passages make up a twentieth."""
-    marked = mark_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return marked.where(~is_contaminated(hit_words(), F.col("n_words"))).select(*docs.columns)
+    marked = mark_benchmark_passages(aside(docs, "doc_id", "text"), read_table(spark, sf_dir, "benchmark"))
+    return restored(marked.where(~is_contaminated(hit_words(), F.col("n_words"))), docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats documents of small sources up to their weight in the mix; every
     document appears at least once."""
-    return mix_sources(docs).select(*docs.columns)
+    return restored(mix_sources(aside(docs, "doc_id", "text", "source")), docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds ``shard``: 24 shards of nearly equal bytes."""
+    """Adds ``shard``: 24 shards of nearly equal bytes.  It takes the place of an
+    earlier column of that name."""
     return assign_shards(docs)
 
 
