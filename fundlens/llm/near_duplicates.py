@@ -179,7 +179,7 @@ def _linked(texts: DataFrame, nodes: DataFrame, similarity: float, repeated: boo
     def compared(pairs: DataFrame, least_ratio: float) -> DataFrame:
         """Distances of ``(a, b)``; pairs of too different length are left out."""
         near = stored(pairs.where(F.col("ratio") >= least_ratio).select("a", "b").distinct(), "near_duplicates")
-        held = _only(candidates, near.select(F.explode(F.array("a", "b")).alias("doc_id")))
+        held = _only(candidates, near.select(F.col("a").alias("doc_id")).distinct().union(near.select("b").distinct()))
         side = lambda name: held.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
         return stored(_distances(near.join(side("a"), "a").join(side("b"), "b")), "near_duplicates")
 
