@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundlens.llm.components import stored
 from fundlens.llm.decontamination import hit_words, is_contaminated, mark_benchmark_passages
 from fundlens.llm.mixture import mix_sources
-from fundlens.llm.near_duplicates import duplicate_classes
+from fundlens.llm.near_duplicates import BROADCAST_IDS, duplicate_classes
 from fundlens.llm.packing import assign_shards
 from fundlens.llm.quality import fit_quality, score_quality
 from fundlens.sources.tables import read_table
@@ -50,7 +50,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
         docs = stored(docs.join(repeated, "doc_id", "left_anti").unionByName(again), "corpus")
         key = F.when(key.isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text")))
     classes = stored(duplicate_classes(docs.select(key.alias("doc_id"), "text")), "corpus")
-    copies = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_key")).distinct()
+    copies = stored(classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_key")).distinct(), "corpus")
+    if copies.count() <= BROADCAST_IDS:  # the texts then stay where they are
+        copies = F.broadcast(copies)
     return restored(docs.withColumn("_key", key).join(copies, "_key", "left_anti"), columns)
 
 
@@ -69,7 +71,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds ``shard``: 24 shards of nearly equal bytes.  It takes the place of an
     earlier column of that name."""
-    return assign_shards(docs)
+    kept = [c for c in docs.columns if c.lower() != "shard"]
+    sharded = assign_shards(aside(docs, "doc_id", "text"))
+    return restored(sharded.select("*", F.col("shard").alias("_shard")), [*kept, "_shard"]).withColumnRenamed("_shard", "shard")
 
 
 STAGES = [
