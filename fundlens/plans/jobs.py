@@ -154,7 +154,9 @@ def strike_cut_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Greek exposure per file, underlying and fund of the latest options
     whose one-decimal cut strike differs from the written strike, priced at
     the written strike: what the daily report misses or misprices."""
-    priced = Desk(spark, root).holdings_book(exact_strike=True).priced
+    t = Landed(spark, root)
+    responses = t.chain_responses.unionByName(t.exact_strike_responses)
+    priced = Desk(spark, root, landed=Landed(spark, root, chain_responses=responses)).holdings_book(exact_strike=True).priced
     return X.greek_exposure(priced.filter(F.col("strike_cut") != F.col("strike"))).select(
         "source_file", "underlying", "fund", "delta", "gamma", "vega", "theta", "covered_call_capacity"
     )

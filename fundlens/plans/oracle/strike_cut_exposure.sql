@@ -1,6 +1,9 @@
 -- Exposure of the latest unexpired options whose cut strike differs from the
 -- written strike, priced at the written strike.
-WITH {{book}},
+WITH chain_responses AS (
+  SELECT * FROM main.chain_responses UNION ALL BY NAME SELECT * FROM main.exact_strike_responses
+),
+{{book}},
 exact_terms AS (
   SELECT *,
     (TRY_CAST(substr(cut || regexp_extract(symbol, '\d*([a-zA-Z]+)\s+(\d+)([C|P])(\d+\.?\d*)(\d{2})', 5), 1, 8)

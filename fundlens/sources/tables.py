@@ -8,6 +8,7 @@ LANDED_TABLES = (
     "holding_rows",
     "trade_rows",
     "chain_responses",
+    "exact_strike_responses",
     "earnings_responses",
     "quote_responses",
     "broker_accounts",

@@ -19,3 +19,11 @@ def test_job_matches_sql(spark, name, folder):
     got = job(spark, root).collect()
     want = duck(root).sql(QUERIES[name]).fetchall()
     assert not diff(got, want), diff(got, want)
+
+
+def test_cut_strikes_are_priced_at_their_written_strike(spark):
+    """Only the larger folder holds such options on its newest day."""
+    root = str(data_dir() / "sf0.1")
+    got = jobs.strike_cut_exposure(spark, root).collect()
+    want = duck(root).sql(QUERIES["strike_cut_exposure"]).fetchall()
+    assert got and not diff(got, want), diff(got, want)
