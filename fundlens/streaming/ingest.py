@@ -75,21 +75,23 @@ def read_sink(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def streaming_chain_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Chain responses streamed into contract rows."""
+def streaming_chain_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Chain responses streamed into contract rows.  With a lasting folder
+    ``out``, a later run goes on from its checkpoint."""
     from fundlens.session import run_dir
 
-    base = run_dir(spark, "streaming_chain_ingest")
+    base = (out or run_dir(spark, "streaming_chain_ingest")).rstrip("/")
     ingest_chain_stream(landed_stream(spark, root, "chain_responses"), base)
     return read_sink(spark, f"{base}/chains").select(
         "response_id", "as_of", "underlying", "expiry", "call_put", "strike", "seq", "bid", "ask", "delta"
     )
 
 
-def streaming_trades_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Trade lines streamed into the typed trades table."""
+def streaming_trades_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Trade lines streamed into the typed trades table.  With a lasting folder
+    ``out``, a later run goes on from its checkpoint."""
     from fundlens.session import run_dir
 
-    base = run_dir(spark, "streaming_trades_ingest")
+    base = (out or run_dir(spark, "streaming_trades_ingest")).rstrip("/")
     ingest_trade_stream(landed_stream(spark, root, "trade_rows"), base)
     return read_sink(spark, f"{base}/trades").select(*TS.TRADE_COLUMNS)

@@ -28,3 +28,15 @@ def test_trade_stream_restart_neither_repeats_nor_loses(spark, scratch):
     got = streams.read_sink(spark, f"{scratch}/trades")
     want = TS.typed_trades(read_table(spark, ROOT, "trade_rows"))
     assert bag(got, TS.TRADE_COLUMNS) == bag(want, TS.TRADE_COLUMNS)
+
+
+def test_later_run_adds_newly_landed_files_only(spark, scratch):
+    rows = read_table(spark, ROOT, "trade_rows")
+    landed = f"{scratch}/landed/trade_rows.parquet"
+    newest = "snapshot_date >= '2024-12-30'"
+    rows.filter(f"not ({newest})").write.parquet(landed)
+    first = streams.streaming_trades_ingest(spark, f"{scratch}/landed", out=f"{scratch}/out").count()
+    rows.filter(newest).write.mode("append").parquet(landed)
+    got = streams.streaming_trades_ingest(spark, f"{scratch}/landed", out=f"{scratch}/out")
+    want = TS.typed_trades(rows)
+    assert 0 < first < want.count() and bag(got, TS.TRADE_COLUMNS) == bag(want, TS.TRADE_COLUMNS)
