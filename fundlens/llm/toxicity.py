@@ -11,6 +11,8 @@ the beginning of several words, becomes an insult when it stands in many
 different surroundings in toxic texts and hardly any in others.  Counting
 surroundings, not uses, keeps the rare words of copied texts out.  Terms and
 clause weights are fitted on a bounded sample (``SAMPLE_ROWS`` texts a label).
+How easily a term is taken (``CHANCE_TERMS``) is a setting to choose with
+:func:`cross_validated_loss`, which needs learning texts only.
 
 Defined cases: null and empty texts have no clause and get the score of a text
 without matches; without labelled texts the starting lexicon and weights hold.
@@ -19,6 +21,7 @@ without matches; without labelled texts the starting lexicon and weights hold.
 from __future__ import annotations
 
 import math
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,7 @@ from fundlens.llm.sampling import labelled_sample, text_slice
 from fundlens.llm.textscan import Words, mix, text_slices, with_text_results, word_hash
 
 SAMPLE_ROWS = 3000
+CHANCE_TERMS = 100.0  # terms that chance alone may add to the lexicon
 PREFIXES = (4, 5, 6)
 INSULT, THREAT, TARGET, NEGATION, REPORT = 1, 2, 3, 4, 5
 
@@ -85,7 +89,8 @@ def clause_kinds(tags: list[int]) -> list[tuple[int, int]]:
 class ToxicityGrammar:
     """Tagged terms with weights, and the weight of each kind of clause."""
 
-    def __init__(self):
+    def __init__(self, chance_terms: float = CHANCE_TERMS):
+        self.chance_terms = chance_terms
         self.words: dict[int, tuple[int, float]] = {}
         self.prefixes: dict[int, dict[int, float]] = {n: {} for n in PREFIXES}
         self.kinds, self.bias = START_WEIGHTS.copy(), -4.0
@@ -158,8 +163,8 @@ class ToxicityGrammar:
         for n, (clean, toxic) in seen.items():
             clean, toxic = (_surroundings(parts) for parts in (clean, toxic))
             share = toxic[1].sum() / max(toxic[1].sum() + clean[1].sum(), 1)
-            # enough surroundings that chance alone would make about one term of the whole vocabulary
-            least = math.log(1 / (len(toxic[0]) + len(clean[0]) + 1)) / math.log(min(max(share, 1e-3), 0.95))
+            # enough surroundings that chance alone would make about `chance_terms` terms of the whole vocabulary
+            least = math.log(self.chance_terms / (len(toxic[0]) + len(clean[0]) + 1)) / math.log(min(max(share, 1e-3), 0.95))
             place = np.minimum(np.searchsorted(clean[0], toxic[0]), max(len(clean[0]) - 1, 0))
             other = np.where(clean[0][place] == toxic[0], clean[1][place], 0) if len(clean[0]) else np.zeros(len(toxic[0]))
             odds = np.log((toxic[1] + 0.5) / (other + 0.5) * (1 - share) / share)
@@ -194,6 +199,22 @@ class ToxicityGrammar:
         self.kinds, self.bias = np.maximum(w[:-1], 0), float(w[-1])
 
 
+def cross_validated_loss(texts: list[tuple[str, int]], chance_terms: float, folds: int = 5) -> float:
+    """Mean log loss of ``(text, toxic)`` pairs, each scored by a grammar that
+    learned from the other folds.  Both labels weigh the same; equal texts share
+    a fold."""
+    fold = [crc32(text.encode("utf-8", "replace")) % folds for text, _ in texts]
+    losses: dict[int, list[float]] = {0: [], 1: []}
+    for left_out in range(folds):
+        grammar = ToxicityGrammar(chance_terms).learn([pair for pair, f in zip(texts, fold) if f != left_out])
+        for toxic, found in losses.items():
+            column = pa.array([t for (t, y), f in zip(texts, fold) if f == left_out and y == toxic], pa.string())
+            for _, _, data, offsets in text_slices(column):
+                score = grammar.scores(data, offsets)
+                found += (-np.log(np.maximum(score if toxic else 1 - score, 1e-9))).tolist()
+    return float(np.mean([np.mean(found) for found in losses.values() if found])) if texts else 0.0
+
+
 def _uses(term: np.ndarray, around: np.ndarray) -> np.ndarray:
     """Distinct (term, surroundings) pairs, sorted."""
     pairs = np.empty(len(term), dtype=[("term", np.uint64), ("around", np.uint64)])
@@ -209,14 +230,19 @@ def _surroundings(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(_uses(pairs["term"], pairs["around"])["term"], return_counts=True)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityGrammar:
-    """A grammar fitted on a bounded sample of ``docs`` that ``labels``
-    (``doc_id``, ``toxic``) marks.  The sample is drawn from ids and lengths;
-    only then do its few ids fetch their texts."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> list[tuple[str, int]]:
+    """A bounded sample of the ``docs`` that ``labels`` (``doc_id``, ``toxic``)
+    marks, as ``(text, toxic)``.  It is drawn from ids and lengths; only then do
+    its few ids fetch their texts."""
     marked = docs.select("doc_id", F.length("text").alias("chars")).join(labels.select("doc_id", "toxic"), "doc_id")
     chosen = labelled_sample(marked, "toxic", rows, chars="chars").select("doc_id", "toxic")
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(text_slice().alias("text"), "toxic").distinct()
-    return ToxicityGrammar().learn([(r["text"], r["toxic"]) for r in sample.toLocalIterator()])
+    return [(r["text"], r["toxic"]) for r in sample.toLocalIterator()]
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityGrammar:
+    """A grammar fitted on :func:`labelled_texts`."""
+    return ToxicityGrammar().learn(labelled_texts(docs, labels, rows))
 
 
 def score_toxicity(docs: DataFrame, grammar: ToxicityGrammar) -> DataFrame:

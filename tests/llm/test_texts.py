@@ -14,7 +14,7 @@ from fundlens.llm import jobs, line_runs, mixture, packing
 from fundlens.llm.language import UNDETERMINED, fit_language_trees, predict_language
 from fundlens.llm.near_duplicates import FINE_PICKS, FINE_SKETCHES, aligned, duplicate_classes, order_sketches
 from fundlens.llm.quality import fit_quality, score_quality
-from fundlens.llm.toxicity import ToxicityGrammar, fit_toxicity, score_toxicity
+from fundlens.llm.toxicity import ToxicityGrammar, cross_validated_loss, fit_toxicity, score_toxicity
 from tests.conftest import data_dir
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -186,3 +186,12 @@ def test_models_hold_on_unseen_documents(spark):
     quality = jobs.document_quality(spark, root).join(labels.withColumnRenamed("quality", "good"), "doc_id")
     counts = {(r["good"], r["accepted"]): r["count"] for r in quality.groupBy("good", "accepted").count().collect()}
     assert counts[1, True] > 0.99 * (counts[1, True] + counts.get((1, False), 0)) and counts[0, False] > 0.8 * (counts[0, False] + counts.get((0, True), 0))
+
+
+def test_cross_validation_judges_texts_by_other_folds():
+    # made-up insult in many surroundings, so that every fold can learn it from the others
+    toxic = [(f"a{i} b{i} zorgwit c{i} d{i}.", 1) for i in range(60)]
+    clean = [(f"a{i} b{i} garden c{i} d{i}.", 0) for i in range(60)]
+    assert cross_validated_loss(toxic + clean, 1.0) < 0.3
+    assert cross_validated_loss(toxic + [(t, 0) for t, _ in toxic], 1.0) > 0.6  # nothing to tell them apart
+    assert cross_validated_loss([], 1.0) == 0.0
