@@ -7,7 +7,7 @@ import pytest
 
 from fundlens.llm import jobs
 from fundlens.llm.chat import ChatTemplate, escape, format_conversations, read_back, unescape
-from fundlens.llm.nearest import quantized, top_k
+from fundlens.llm.nearest import VectorIndex, quantized, top_k
 
 
 def test_top_k_matches_brute_force(spark):
@@ -27,6 +27,28 @@ def test_top_k_matches_brute_force(spark):
     assert len(got) == 34
 
 
+def test_queries_skip_most_shelves_of_clustered_vectors(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 16)) * 64
+    whole = np.floor(centres[np.arange(4000) % 40] + rng.normal(size=(4000, 16))).astype(int)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(whole)], "vec_id long, v array<long>")
+    index = VectorIndex(vectors, 4000, 16, float((whole**2).sum(axis=1).max()), shelf_rows=100)
+    hits, routes = index.search(vectors.where("vec_id % 20 = 0"), 5)
+    visited = [len(r["shelves"]) + 1 for r in routes.collect()]
+    assert len(visited) == 200 and np.mean(visited) < 0.5 * 40
+    got = {}
+    for r in hits.collect():
+        got.setdefault(r["query_id"], []).append((-r["score"], r["vec_id"]))
+    for query in range(0, 4000, 20):
+        scores = whole @ whole[query]
+        assert sorted(got[query])[:5] == sorted((-int(s), i) for i, s in enumerate(scores) if i != query)[:5]
+
+
+def test_rows_without_id_and_repeated_queries(spark):
+    rows = spark.createDataFrame([(None, [9, 9]), (0, [1, 2]), (0, [1, 2]), (1, [3, 4])], "vec_id long, v array<long>")
+    assert [tuple(r) for r in top_k(rows, rows.where("vec_id = 0 or vec_id is null"), 5).collect()] == [(0, 1, 1, 11)]
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1, 2]), (1, [3, 4])], "vec_id long, v array<long>")
     assert [tuple(r) for r in top_k(few, few.where("vec_id = 0"), 5).collect()] == [(0, 1, 1, 11)]
