@@ -15,6 +15,7 @@ from fundlens.functions import values as V
 # Observations back that the reports show, as (suffix, offset) pairs.
 LOOKBACKS = ((1, 1), (2, 2), (5, 5))
 HISTORY_KEY = ["fund", "symbol"]
+LINE_ORDER = ["holding_date", "snapshot_date", "row_no", "source_file"]
 DEPTH = max(offset for _, offset in LOOKBACKS) + 1
 
 
@@ -96,6 +97,33 @@ def lookbacks_by_day(history: DataFrame, days: int) -> DataFrame:
     return table.select(*key, F.size("newest").alias("observations"), *columns)
 
 
+def newest_lines(history: DataFrame) -> DataFrame:
+    """``newest`` per (fund, symbol): its ``DEPTH`` newest lines in order, all
+    that look-backs need.  Copies of a line count once."""
+    key = HISTORY_KEY
+    newest_first = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in LINE_ORDER])
+    present = [F.col(c).isNotNull() for c in ("holding_date", *key)]
+    lines = history.filter(present[0] & present[1] & present[2]).withColumn("_rank", F.dense_rank().over(newest_first))
+    line = F.struct(*LINE_ORDER, "weight", "quantity")
+    return lines.filter(F.col("_rank") <= DEPTH).groupBy(*key).agg(F.sort_array(F.collect_set(line), asc=False).alias("newest"))
+
+
+def merged_newest(state: DataFrame, added: DataFrame) -> DataFrame:
+    """Two tables of :func:`newest_lines` as one: equal to that of all their
+    lines together, since a line outside the newest of its part is outside
+    those of the whole."""
+    both = F.array_distinct(F.flatten(F.collect_list("newest")))  # at most one list from either side
+    return state.unionByName(added).groupBy(*HISTORY_KEY).agg(F.slice(F.sort_array(both, asc=False), 1, DEPTH).alias("newest"))
+
+
+def lookbacks_of_newest(state: DataFrame) -> DataFrame:
+    """Weight and quantity look-backs from a table of :func:`newest_lines`."""
+    back = lambda name, offset: F.when(F.size("newest") > offset, F.get("newest", F.lit(offset))[name]).otherwise(F.lit(0))
+    types = {"weight": V.PRICE, "quantity": V.QTY}
+    columns = [back(name, offset).cast(kind).alias(f"{name}_{suffix}") for name, kind in types.items() for suffix, offset in LOOKBACKS]
+    return state.select(*HISTORY_KEY, *columns)
+
+
 LOOKBACK_COLUMNS = [
     f"{name}_{suffix}" for name in ("weight", "quantity") for suffix, _ in LOOKBACKS
 ]

@@ -4,6 +4,7 @@ reports, the daily HTML document and Greek exposure over the whole archive."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from fundlens.functions import values as V
 from fundlens.operators import broker as B
 from fundlens.operators import contracts as C
 from fundlens.operators import exposure as X
+from fundlens.operators import history as H
 from fundlens.operators import positions as P
 from fundlens.operators import pricing as R
 from fundlens.operators import render as RD
@@ -261,3 +263,36 @@ def exposure_history(spark: SparkSession, root: str, out: str | None = None,
     schema = exposure_for_days(t.holding_rows, t.chain_responses).schema
     stored = store.Progress(spark, f"{out}/progress").current(f"{out}/exposure", schema, "snapshot_date")
     return stored.select(*EXPOSURE_HISTORY_KEY, *EXPOSURE_COLUMNS[2:])
+
+
+def lookback_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Weight and quantity look-backs of every fund and symbol, from a stored
+    state of their newest lines.
+
+    With a lasting folder ``out``, a later run reads the lines of newly landed
+    days only and merges them into the state.  A known day that lands again with
+    another number of lines makes the run read all landed days once more; one
+    rewritten with as many lines is not noticed.  Until then, days that are no
+    longer landed stay in the state.  Each run that finds something new writes a new version
+    beside the old ones; the last recorded version counts, so a stopped run
+    changes nothing."""
+    base = (out or run_dir(spark, "lookback_state")).rstrip("/")
+    versions = store.read_table(spark, f"{base}/versions", "version int, folder string, day date, lines long")
+    newest = versions.agg(F.max("version")).first()[0] or 0
+    recorded = versions.filter(F.col("version") == newest).collect()  # one row for each day
+    known = {r["day"]: r["lines"] for r in recorded}
+    rows = Landed(spark, root).holding_rows
+    landed = {r["snapshot_date"]: r["count"] for r in rows.groupBy("snapshot_date").count().collect()}
+    changed = [day for day, lines in landed.items() if known.get(day) != lines]
+    folder = recorded[0]["folder"] if recorded else None
+    if changed or not recorded:
+        whole = not recorded or None in changed or any(day in known for day in changed)
+        state = H.newest_lines(HS.typed_holdings(rows if whole else rows.filter(F.col("snapshot_date").isin(changed))))
+        if not whole:
+            state = H.merged_newest(spark.read.parquet(f"{base}/{folder}"), state)
+        folder = f"state-{uuid.uuid4().hex}"
+        state.write.parquet(f"{base}/{folder}")
+        days = landed if whole else {**known, **landed}
+        record = [(newest + 1, folder, day, lines) for day, lines in days.items()]
+        spark.createDataFrame(record, versions.schema).coalesce(1).write.mode("append").parquet(f"{base}/versions")
+    return H.lookbacks_of_newest(spark.read.parquet(f"{base}/{folder}"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundlens.sources import feeds
+from fundlens.operators import pricing as R
+from fundlens.sources import feeds, store
 from fundlens.sources import trades as TS
 
 
@@ -70,6 +72,39 @@ def ingest_trade_stream(trade_rows: DataFrame, base: str) -> None:
     _run(typed, f"{base}/trades", f"{base}/_checkpoints/trades", "snapshot_date")
 
 
+def ingest_first_contracts(responses: DataFrame, base: str) -> None:
+    """Keep the contract that prices each key, from streamed chain responses.
+
+    The stream's state holds one contract per key; an earlier request that
+    arrives late replaces it.  Each batch appends the keys it touched, with
+    their contract as of then, to ``<base>/first_contracts``.  A batch repeated
+    after a stop appends equal rows.  Keys are kept for good, as a response may be
+    late by any time; with many of them, use Spark's RocksDB state store."""
+    base = base.rstrip("/")
+
+    def append(touched: DataFrame, batch: int) -> None:
+        touched.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(f"{base}/first_contracts")
+
+    query = (
+        R.first_contract(feeds.option_chains(responses))
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", f"{base}/_checkpoints/first_contracts")
+        .trigger(availableNow=True)
+        .foreachBatch(append)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def first_contracts(spark: SparkSession, base: str) -> DataFrame:
+    """The contract of each key after its last change."""
+    columns = ["response_id", *R.VENDOR_FIELDS]
+    empty = R.first_contract(feeds.option_chains(spark.createDataFrame([], feeds.CHAIN_RESPONSE_SCHEMA)))
+    touched = store.read_table(spark, f"{base.rstrip('/')}/first_contracts", empty.withColumn("batch", F.lit(0).cast("long")).schema)
+    last = touched.groupBy(*R.CHAIN_KEY).agg(F.max_by(F.struct(*columns), "batch").alias("c"))
+    return last.select(*R.CHAIN_KEY, "c.*")
+
+
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
     """The committed output of a file sink (its log decides which files count)."""
     return spark.read.parquet(path)
@@ -95,3 +130,14 @@ def streaming_trades_ingest(spark: SparkSession, root: str, out: str | None = No
     base = (out or run_dir(spark, "streaming_trades_ingest")).rstrip("/")
     ingest_trade_stream(landed_stream(spark, root, "trade_rows"), base)
     return read_sink(spark, f"{base}/trades").select(*TS.TRADE_COLUMNS)
+
+
+def streaming_first_contract(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The contract that prices each key, kept up to date from a stream of chain
+    responses in any order.  With a lasting folder ``out``, a later run goes on
+    from its checkpoint."""
+    from fundlens.session import run_dir
+
+    base = out or run_dir(spark, "streaming_first_contract")
+    ingest_first_contracts(landed_stream(spark, root, "chain_responses"), base)
+    return first_contracts(spark, base)

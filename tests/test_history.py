@@ -6,6 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from fundlens.operators import history as H
+from fundlens.plans import runs
 from fundlens.sources import holdings as HS
 
 RAW = (
@@ -58,3 +59,26 @@ def test_weight_text_forms(spark):
     rows = [(dt.date(2025, 1, 1), n, "2025-01-01", 1.0, w) for n, w in enumerate([" 4.5%", "4.5", "4.5%%", "x"])]
     got = [r["weight"] for r in HS.typed_holdings(raw(spark, rows)).orderBy("row_no").collect()]
     assert got == [D("4.5"), D("4.5"), None, None]
+
+
+def test_state_reads_new_days_only_and_equals_the_whole_history(spark, scratch, monkeypatch):
+    day = lambda d: dt.date(2025, 1, d)
+    landed = f"{scratch}/landed/holding_rows.parquet"
+    days = {d: [(day(d), 1, f"2025-01-{d:02}", float(d), f"{d}")] for d in range(1, 10)}
+    days[9].append((day(9), 2, "2025-01-02", 90.0, "90"))  # an old holding date that lands late
+    read = []
+    whole = H.newest_lines
+    monkeypatch.setattr(H, "newest_lines", lambda lines: read.append(lines.count()) or whole(lines))
+
+    def land(*new):
+        raw(spark, [r for d in new for r in days[d]]).write.mode("append").parquet(landed)
+        got = runs.lookback_state(spark, f"{scratch}/landed", out=f"{scratch}/out")
+        want = H.history_lookbacks(HS.typed_holdings(spark.read.parquet(landed))).select(*got.columns)
+        assert got.collect() == want.collect() and got.count() == 1
+
+    land(1, 2, 3)
+    land(5, 6, 7, 8)
+    land(4, 9)
+    runs.lookback_state(spark, f"{scratch}/landed", out=f"{scratch}/out")  # nothing new: nothing read
+    land(9)  # a known day with more lines
+    assert read == [3, 4, 3, 12]

@@ -1,5 +1,6 @@
 """Streams end equal to the batch jobs, and a restart adds nothing."""
 
+from fundlens.operators import pricing as R
 from fundlens.sources import feeds
 from fundlens.sources import trades as TS
 from fundlens.sources.tables import read_table
@@ -40,3 +41,16 @@ def test_later_run_adds_newly_landed_files_only(spark, scratch):
     got = streams.streaming_trades_ingest(spark, f"{scratch}/landed", out=f"{scratch}/out")
     want = TS.typed_trades(rows)
     assert 0 < first < want.count() and bag(got, TS.TRADE_COLUMNS) == bag(want, TS.TRADE_COLUMNS)
+
+
+def test_an_earlier_request_that_arrives_late_replaces_the_contract(spark, scratch):
+    rows = read_table(spark, ROOT, "chain_responses")
+    landed = f"{scratch}/landed/chain_responses.parquet"
+    repeated = rows.selectExpr("* except (response_id, requested_at)", "response_id + 1000000 response_id", "requested_at + interval 1 day requested_at")
+    repeated.select(*rows.columns).write.parquet(landed)  # the same requests a day later, landed first
+    first = streams.streaming_first_contract(spark, f"{scratch}/landed", out=f"{scratch}/out")
+    assert first.count() and first.filter("response_id < 1000000").count() == 0
+    rows.write.mode("append").parquet(landed)
+    want = bag(R.first_contract(feeds.option_chains(read_table(spark, ROOT, "chain_responses"))), first.columns)
+    for _ in range(2):  # the second run finds nothing new
+        assert bag(streams.streaming_first_contract(spark, f"{scratch}/landed", out=f"{scratch}/out"), first.columns) == want
