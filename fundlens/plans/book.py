@@ -78,7 +78,7 @@ class BookRun:
             self.lookback_table = stored(self.lookback_table, "lookbacks")
         self.__dict__["earnings_days"] = stored(self.earnings_days, "earnings_days")
         for name in ("unexpired", "enriched", "priced", "option_rows", "option_report", "cash_report",
-                     "exposure_input", "exposure"):
+                     "exposure_input", "exposure", "rejected"):
             self.__dict__.pop(name, None)
         self.__dict__["priced"] = stored(self.priced, "priced")
 

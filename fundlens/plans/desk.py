@@ -32,6 +32,7 @@ class Desk:
         self.landed = landed or Landed(spark, root)
         self._as_of = as_of
         self.intraday_file = intraday_file
+        self._contracts_stored = False
 
     @cached_property
     def latest_day(self) -> dt.date | None:
@@ -95,6 +96,14 @@ class Desk:
     def contracts(self) -> DataFrame:
         return R.first_contract(self.chains_on(self.as_of))
 
+    def stored_contracts(self, path: str) -> DataFrame:
+        """``contracts``, written to ``path`` by the first call.  All books and
+        reports of a run read them there, so each chain response is parsed once."""
+        if not self._contracts_stored:
+            self.contracts.write.mode("overwrite").parquet(path)
+            self.contracts, self._contracts_stored = self.spark.read.parquet(path), True
+        return self.contracts
+
     # books ----------------------------------------------------------------
     def holdings_book(self, by_fund: bool = False, include_stock: bool = False,
                       exact_strike: bool = False) -> BookRun:

@@ -45,10 +45,12 @@ def book_lines(book: BookRun, highlight: bool = False) -> DataFrame:
     )
 
 
-def write_book(book: BookRun, out: str, highlight: bool = False) -> None:
+def write_book(book: BookRun, desk: Desk, out: str, highlight: bool = False) -> None:
     """Store the book's report tables, rejects and HTML section lines; the
-    HTML lines are built from the stored tables, not recomputed."""
+    HTML lines are built from the stored tables, not recomputed.  Options are
+    priced with the contracts that ``desk`` stores once for all its books."""
     spark = book.positions.sparkSession
+    book.contracts = desk.stored_contracts(f"{out}/work/contracts")
     book.materialize(f"{out}/work")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
@@ -71,9 +73,9 @@ class HoldingsReportRun:
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date | None = None,
                  by_fund: bool = False, include_stock: bool = False, exact_strike: bool = False,
-                 landed: Landed | None = None):
+                 desk: Desk | None = None):
         self.spark = spark
-        self.desk = Desk(spark, root, as_of, landed=landed)
+        self.desk = desk or Desk(spark, root, as_of)
         day_rows = self.desk.landed.holding_rows.filter(F.col("snapshot_date") == F.lit(self.desk.latest_day))
         self.book = BookRun(
             reported_positions(day_rows),
@@ -87,7 +89,7 @@ class HoldingsReportRun:
         )
 
     def run(self, out: str, highlight: bool = False) -> DataFrame:
-        write_book(self.book, out, highlight)
+        write_book(self.book, self.desk, out, highlight)
         return self.spark.read.parquet(f"{out}/exposure")
 
 
@@ -96,9 +98,9 @@ class IntradayReportRun:
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date | None = None,
                  by_fund: bool = False, include_stock: bool = False, exact_strike: bool = False,
-                 unknown_side: str = "carry", landed: Landed | None = None):
+                 unknown_side: str = "carry", desk: Desk | None = None):
         self.spark = spark
-        self.desk = Desk(spark, root, as_of, landed=landed)
+        self.desk = desk or Desk(spark, root, as_of)
         self.book = self.desk.intraday_book(
             by_fund=by_fund, include_stock=include_stock, exact_strike=exact_strike, unknown_side=unknown_side
         )
@@ -112,7 +114,7 @@ class IntradayReportRun:
         )
 
     def run(self, out: str, highlight: bool = False) -> DataFrame:
-        write_book(self.book, out, highlight)
+        write_book(self.book, self.desk, out, highlight)
         self.rejected_trades().write.mode("overwrite").parquet(f"{out}/rejected_trades")
         return self.spark.read.parquet(f"{out}/exposure")
 
@@ -137,9 +139,9 @@ def csv_folder_report(spark: SparkSession, root: str, folder: str, out: str | No
     The files are read once.  Below ``out``, each book's option, stock and cash
     tables are stored with the lines and options left out, and why."""
     out = out or run_dir(spark, "csv_folder_report")
-    landed = Landed(spark, root, **archive.land_csv_folder(spark, folder, f"{out}/landed"))
-    holdings = HoldingsReportRun(spark, root, landed=landed).run(f"{out}/holdings")
-    intraday = IntradayReportRun(spark, root, landed=landed).run(f"{out}/intraday")
+    desk = Desk(spark, root, landed=Landed(spark, root, **archive.land_csv_folder(spark, folder, f"{out}/landed")))
+    holdings = HoldingsReportRun(spark, root, desk=desk).run(f"{out}/holdings")
+    intraday = IntradayReportRun(spark, root, desk=desk).run(f"{out}/intraday")
     return holdings.unionByName(intraday).select("book", "source_file", *EXPOSURE_COLUMNS)
 
 
@@ -149,8 +151,9 @@ def report_html(spark: SparkSession, root: str) -> DataFrame:
     highlight rules on.  Both books are stored first, so each table is built
     from stored rows."""
     out = run_dir(spark, "report_html")
-    write_book(IntradayReportRun(spark, root).book, f"{out}/intraday", highlight=True)
-    write_book(HoldingsReportRun(spark, root).book, f"{out}/holdings", highlight=True)
+    desk = Desk(spark, root)
+    write_book(IntradayReportRun(spark, root, desk=desk).book, desk, f"{out}/intraday", highlight=True)
+    write_book(HoldingsReportRun(spark, root, desk=desk).book, desk, f"{out}/holdings", highlight=True)
     lines = spark.read.parquet(f"{out}/intraday/html_lines").unionByName(
         spark.read.parquet(f"{out}/holdings/html_lines")
     )
@@ -161,10 +164,9 @@ def daily_report(spark: SparkSession, root: str) -> DataFrame:
     """The daily document: the intraday section, then every holdings file;
     written as text in document order and returned as ordered lines."""
     out = run_dir(spark, "daily_report")
-    intraday = IntradayReportRun(spark, root)
-    holdings = HoldingsReportRun(spark, root)
-    write_book(intraday.book, f"{out}/intraday")
-    write_book(holdings.book, f"{out}/holdings")
+    desk = Desk(spark, root)
+    write_book(IntradayReportRun(spark, root, desk=desk).book, desk, f"{out}/intraday")
+    write_book(HoldingsReportRun(spark, root, desk=desk).book, desk, f"{out}/holdings")
     sections = spark.read.parquet(f"{out}/intraday/html_lines").unionByName(
         spark.read.parquet(f"{out}/holdings/html_lines")
     )
@@ -220,9 +222,10 @@ def exposure_after_trades(spark: SparkSession, root: str) -> DataFrame:
         X.book_after_trades(d.latest_lines, d.intraday_positions).filter(F.col("asset_class") == "OPTION")
     ).withColumn("as_of", F.lit(d.as_of))
     out = run_dir(spark, "exposure_after_trades")
-    options_left_out(options, d.contracts).write.parquet(f"{out}/rejected")
+    contracts = d.stored_contracts(f"{out}/contracts")
+    options_left_out(options, contracts).write.parquet(f"{out}/rejected")
     live = options.filter(F.col("expiry") >= F.col("as_of"))
-    return X.exposure_after_trades(R.enrich_options(live, d.contracts).filter(R.is_priced()))
+    return X.exposure_after_trades(R.enrich_options(live, contracts).filter(R.is_priced()))
 
 
 def broker_report_run(spark: SparkSession, root: str) -> DataFrame:
@@ -232,8 +235,11 @@ def broker_report_run(spark: SparkSession, root: str) -> DataFrame:
     accounts = B.daily_accounts(t.broker_accounts)
     positions = feeds.broker_positions(accounts).withColumn("day", F.to_date("fetched_at"))
     options = B.option_terms(positions.filter(F.col("asset_class") == "OPTION"))
-    contracts = R.first_contract(feeds.option_chains(t.chain_responses))
+    days = F.broadcast(options.select("as_of").distinct())  # the accounts' days, one row each
+    contracts = R.first_contract(feeds.option_chains(t.chain_responses.join(days, "as_of", "left_semi")))
     out = run_dir(spark, "broker_report_run")
+    contracts.write.parquet(f"{out}/contracts")
+    contracts = spark.read.parquet(f"{out}/contracts")
     options_left_out(options, contracts).write.parquet(f"{out}/rejected")
     feeds.account_cash(accounts).select("login_id", F.to_date("fetched_at").alias("day"), "cash_balance").write.parquet(
         f"{out}/cash"

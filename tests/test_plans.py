@@ -2,7 +2,8 @@
 
 import pytest
 
-from fundlens.plans import jobs
+from fundlens.plans import jobs, runs
+from fundlens.plans.desk import Desk
 from tests.conftest import data_dir
 
 ROOT = str(data_dir() / "sf0.001")
@@ -31,3 +32,13 @@ def test_lookback_limits_before_shuffle(spark):
 def test_latest_day_filter_reaches_the_scan(spark):
     df = jobs.latest_holdings(spark, ROOT)
     assert "PushedFilters: [IsNotNull(snapshot_date), EqualTo(snapshot_date" in plan(df)
+
+
+def test_books_of_a_run_share_contracts_parsed_once(spark, scratch):
+    desk = Desk(spark, ROOT)
+    books = [runs.IntradayReportRun(spark, ROOT, desk=desk), runs.HoldingsReportRun(spark, ROOT, desk=desk)]
+    assert "from_json" in plan(books[0].book.rejected)
+    for n, run in enumerate(books):
+        run.run(f"{scratch}/{n}")
+        assert "from_json" not in plan(run.book.rejected) and "from_json" not in plan(run.book.enriched)
+    assert books[0].book.contracts is books[1].book.contracts
