@@ -80,14 +80,15 @@ def position_changes(history: DataFrame) -> DataFrame:
     looks at the symbol's neighbouring totals and at the fund's calendar (one
     row per fund and day): a neighbour that is not on the fund's previous day
     means the symbol is new, and one that is not on its next day means that it
-    vanished then.
+    vanished then.  A day whose lines of the fund all lack a symbol counts too:
+    everything held before has vanished.
     """
     lines = history.filter(F.col("fund").isNotNull() & F.col("symbol").isNotNull())
     totals = lines.groupBy("snapshot_date", "fund", "symbol").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast(V.QTY).alias("quantity")
     )
     by_day = Window.partitionBy("fund").orderBy("snapshot_date")
-    calendar = lines.select("fund", "snapshot_date").distinct().select(
+    calendar = history.filter(F.col("fund").isNotNull()).select("fund", "snapshot_date").distinct().select(
         "fund", "snapshot_date",
         F.lag("snapshot_date").over(by_day).alias("day_before"),
         F.lead("snapshot_date").over(by_day).alias("day_after"),

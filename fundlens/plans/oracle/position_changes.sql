@@ -1,7 +1,7 @@
 WITH {{book}},
 l AS (SELECT * FROM hlines WHERE fund IS NOT NULL AND symbol IS NOT NULL),
 q AS (SELECT snapshot_date, fund, symbol, sum(quantity)::DECIMAL(18,4) AS quantity FROM l GROUP BY 1, 2, 3),
-days AS (SELECT DISTINCT fund, snapshot_date FROM l),
+days AS (SELECT DISTINCT fund, snapshot_date FROM hlines WHERE fund IS NOT NULL),
 pairs AS (
   SELECT * FROM (SELECT fund, snapshot_date, lag(snapshot_date) OVER (PARTITION BY fund ORDER BY snapshot_date) AS previous_date FROM days)
   WHERE previous_date IS NOT NULL

@@ -5,6 +5,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from fundlens.operators import audits as A
 from fundlens.operators import history as H
 from fundlens.plans import runs
 from fundlens.sources import holdings as HS
@@ -82,3 +83,11 @@ def test_state_reads_new_days_only_and_equals_the_whole_history(spark, scratch,
     runs.lookback_state(spark, f"{scratch}/landed", out=f"{scratch}/out")  # nothing new: nothing read
     land(9)  # a known day with more lines
     assert read == [3, 4, 3, 12]
+
+
+def test_a_day_without_symbols_ends_all_holdings(spark):
+    schema = "snapshot_date date, fund string, symbol string, quantity decimal(18,4)"
+    day = lambda d: dt.date(2025, 1, d)
+    rows = [(day(1), "F", "X", D(5)), (day(2), "F", None, D(5)), (day(3), "F", "X", D(5)), (day(2), None, "X", D(1))]
+    changes = A.position_changes(spark.createDataFrame(rows, schema)).orderBy("snapshot_date").collect()
+    assert [(r["snapshot_date"], r["change"]) for r in changes] == [(day(2), D(-5)), (day(3), D(5))]
