@@ -1,6 +1,7 @@
 """Stored tables: day replacement, resume after a stop, and archive merges."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -93,6 +94,7 @@ def test_archive_arrival_replaces_same_named_files_only(spark, scratch):
     second = spark.createDataFrame([(day, "A", 1, "a1-new")], schema)
     archive.store_arrival(spark, first, f"{scratch}/archive", f"{scratch}/stage0")
     archive.store_arrival(spark, second, f"{scratch}/archive", f"{scratch}/stage1")
+    assert not os.path.exists(f"{scratch}/stage0") and not os.path.exists(f"{scratch}/stage1")  # lines are written once
     got = rows_of(spark.read.parquet(f"{scratch}/archive"), archive.ARCHIVE_COLUMNS)
     assert got == [(other, "A", 1, "old"), (day, "A", 1, "a1-new"), (day, "B", 1, "b1")]
 
