@@ -12,9 +12,15 @@ the similarity allows.  With ``m`` aligned shingles, similarity is
 ``m / (n1 + n2 - m)``: the Jaccard similarity of the shingles that keep their
 order.  One minus it obeys the triangle inequality, which the search uses: the
 documents of a bucket are compared with one centre of the bucket, not with each
-other, and only documents that the inequality leaves open are compared further,
-in finer buckets and only across classes.  A bucket whose documents all belong
-to one class is finished.
+other, and only documents that the inequality leaves open are compared further.
+
+Those are found by their rarest shingles.  Two documents within the least
+similarity lack so few of each other's shingles that they share one of the
+rarest of each, whatever the order of rarity, so this step loses no pair.  In a
+large group of near copies the rarest shingles are each copy's own changes: a
+copy with too many of them shares none with others and is finished at once.
+Only documents of different classes are compared, and a bucket whose documents
+all belong to one class is finished.
 
 Defined cases: documents with equal word sequences are one node and never
 expanded into pairs; texts without any word belong together only when they are
@@ -25,6 +31,7 @@ one ``doc_id`` are one document; a null ``doc_id`` gets no class.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +47,11 @@ SIMILARITY = 0.8
 SKETCHES = 16
 PICKS = 3
 MATRIX_CELLS = 500_000
+# with these, sketches alone miss hardly any pair at the least similarity
 FINE_SKETCHES = 512
-FINE_PICKS = 16  # more would lose pairs near the least similarity
-FINE_FROM = 80
+FINE_PICKS = 16
+COMMON_FROM = 8
+MOST_COMMON = 500_000
 BROADCAST_IDS = 2_000_000
 BROADCAST_BUCKETS = 500_000
 BUCKET = ["band", "sketch"]
@@ -132,17 +141,10 @@ def aligned(a: np.ndarray, b: np.ndarray, band: int) -> int:
 def _distances(pairs: DataFrame) -> DataFrame:
     """``(a, b, distance)`` of pairs that carry both texts."""
 
-    def shingles(column: pa.Array):
-        for _, _, data, offsets in text_slices(column):
-            values, rows = grams(Words(data, offsets), SHINGLE)
-            values = labelled(values, rows)
-            for row in range(len(rows) - 1):
-                yield values[rows[row] : rows[row + 1]]
-
     def run(batches):
         for batch in batches:
             found = []
-            for a, b in zip(shingles(batch.column(2)), shingles(batch.column(3))):
+            for a, b in zip(_shingles(batch.column(2)), _shingles(batch.column(3))):
                 both = len(a) + len(b)
                 same = aligned(a, b, both // 4 + 1) if len(a) and len(b) else 0
                 found.append(1 - same / max(both - same, 1))
@@ -192,38 +194,37 @@ def _linked(texts: DataFrame, nodes: DataFrame, similarity: float, repeated: boo
     labels = components(links)
     left = stored(_left_open(met, measured, pool, reach), "near_duplicates")
 
-    # then the few that are still open share finer buckets and meet more and more
-    # centres of other classes there, members of the bucket's largest class first
-    pool = _finer_buckets(left, candidates, repeated)
-    pool = stored(pool.join(_nearest_centres(measured), "doc_id", "left"), "near_duplicates")
+    # then those that are still open meet others that share one of their rarest
+    # shingles, the members of the largest class with the fewest rare ones first
+    pool = _rare_buckets(_only(candidates, left.select("doc_id")), similarity, repeated)
     centres = 8
     while True:
         alive = pool.join(labels, pool.doc_id == labels.id, "left").select(*pool.columns, F.coalesce("root", "doc_id").alias("root"))
-        sizes = alive.groupBy(*BUCKET, "root").agg(F.count("*").alias("n"))
-        largest = sizes.groupBy(*BUCKET).agg(F.max(F.struct("n", "root")).alias("m"), F.count("*").alias("classes"))
-        alive = stored(alive.join(largest.where("classes > 1").select(*BUCKET, F.col("m.root").alias("main")), BUCKET), "near_duplicates")
+        sizes = alive.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+        largest = sizes.groupBy("shingle").agg(F.max(F.struct("n", "root")).alias("m"), F.count("*").alias("classes"))
+        alive = stored(alive.join(largest.where("classes > 1").select("shingle", F.col("m.root").alias("main")), "shingle"), "near_duplicates")
         if alive.isEmpty():
             return labels
-        main_first = Window.partitionBy(*BUCKET).orderBy(F.col("root") != F.col("main"), F.desc("company"), "doc_id")
+        main_first = Window.partitionBy("shingle").orderBy(F.col("root") != F.col("main"), "place", "doc_id")
         ranked = alive.withColumn("r", F.row_number().over(main_first))
         centre = ranked.where(F.col("r") <= centres).select(
-            *BUCKET, F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("shingles").alias("size_b"), F.col("r").alias("r_b"),
-            F.col("near").alias("near_b"), F.col("apart").alias("apart_b"),
+            "shingle", F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("shingles").alias("size_b"),
+            F.col("place").alias("place_b"), F.col("r").alias("r_b"),
         )
-        # two documents measured against one centre are at least the difference apart
-        too_far = (F.col("near") == F.col("near_b")) & (F.abs(F.col("apart") - F.col("apart_b")) > reach)
-        open_pair = (F.col("root") != F.col("root_b")) & (F.col("r_b") < F.col("r")) & (_ratio() >= similarity) & ~F.coalesce(too_far, F.lit(False))
-        same_bucket = [ranked[c] == centre[c] for c in BUCKET]
-        met = ranked.join(centre, [*same_bucket, open_pair]).select(
+        # at the first shingle that two documents share, all that they have in common is still to come
+        common = F.least(F.col("shingles") - F.col("place"), F.col("size_b") - F.col("place_b"))
+        enough = common >= similarity / (1 + similarity) * (F.col("shingles") + F.col("size_b")) - 1e-6
+        open_pair = (F.col("root") != F.col("root_b")) & (F.col("r_b") < F.col("r")) & enough
+        met = ranked.join(centre, [ranked.shingle == centre.shingle, open_pair]).select(
             F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b"), _ratio().alias("ratio")
         )
-        found = compared(met, similarity).where(F.col("distance") <= reach).select("a", "b")
+        found = compared(met, similarity - 1e-9).where(F.col("distance") <= reach).select("a", "b")
         if not found.isEmpty():
             links = links.union(found)
             labels = components(links)
-        met_all = centre.select(*BUCKET, F.col("b").alias("doc_id"))
-        pool = stored(alive.join(met_all, [*BUCKET, "doc_id"], "left_anti").select(*pool.columns), "near_duplicates")
-        centres *= 8
+        met_all = centre.select("shingle", F.col("b").alias("doc_id"))
+        pool = stored(alive.join(met_all, ["shingle", "doc_id"], "left_anti").select(*pool.columns), "near_duplicates")
+        centres *= 64
 
 
 def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -233,14 +234,6 @@ def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
-def _nearest_centres(measured: DataFrame) -> DataFrame:
-    """``(doc_id, near, apart)``: the closest document that each was compared
-    with, and the distance; a centre is its own."""
-    own = measured.select(F.col("b").alias("doc_id"), F.struct(F.lit(0.0).alias("apart"), F.col("b").alias("near")).alias("c"))
-    other = measured.select(F.col("a").alias("doc_id"), F.struct(F.col("distance").alias("apart"), F.col("b").alias("near")).alias("c"))
-    return own.union(other).groupBy("doc_id").agg(F.min("c").alias("c")).select("doc_id", "c.near", "c.apart")
-
-
 def _ratio():
     return F.least("shingles", "size_b") / F.greatest("shingles", "size_b")
 
@@ -249,22 +242,74 @@ def _shared_buckets(nodes: DataFrame, repeated: bool) -> DataFrame:
     """One row per node and sketch that it shares with others; ``company`` is
     how many rows the node's buckets hold together."""
     once = nodes.dropDuplicates(["doc_id", "shingles", "sketches"]) if repeated else nodes
-    pool = once.select("doc_id", "shingles", F.posexplode("sketches").alias(*BUCKET))
-    shared = stored(pool.groupBy(*BUCKET).agg(F.count("*").alias("n")).where("n > 1"), "near_duplicates")
-    pool = stored(pool.join(F.broadcast(shared) if shared.count() <= BROADCAST_BUCKETS else shared, BUCKET), "near_duplicates")
+    pool = _with_others(once.select("doc_id", "shingles", F.posexplode("sketches").alias(*BUCKET)), BUCKET)
     return pool.join(pool.groupBy("doc_id").agg(F.sum("n").alias("company")), "doc_id").drop("n")
 
 
-def _finer_buckets(left: DataFrame, candidates: DataFrame, repeated: bool) -> DataFrame:
-    """The open rows under sketches of more shingles, which loosely related
-    texts rarely share.  Short texts keep their buckets; texts of middling
-    length are in both, so every pair that may match still meets."""
-    ids = left.where(F.col("shingles") >= FINE_FROM).select("doc_id")
-    fine = _signatures(_only(candidates, ids), FINE_SKETCHES, FINE_PICKS).where("sketches is not null")
-    fine = stored(fine, "near_duplicates")
-    finer = _shared_buckets(fine.withColumn("sketches", F.transform("sketches", lambda s: F.xxhash64(s, F.lit("fine")))), repeated)
-    short = left.where(F.col("shingles") < FINE_FROM / SIMILARITY)
-    return short.unionByName(finer.select(*short.columns))
+def _with_others(pool: DataFrame, bucket: list[str]) -> DataFrame:
+    """The rows of ``pool`` whose bucket holds others too; ``n`` is their number."""
+    shared = stored(pool.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1"), "near_duplicates")
+    return stored(pool.join(F.broadcast(shared) if shared.count() <= BROADCAST_BUCKETS else shared, bucket), "near_duplicates")
+
+
+def _shingles(column: pa.Array) -> Iterator[np.ndarray]:
+    """The labelled shingles of each text."""
+    for _, _, data, offsets in text_slices(column):
+        values, rows = grams(Words(data, offsets), SHINGLE)
+        values = labelled(values, rows)
+        for row in range(len(rows) - 1):
+            yield values[rows[row] : rows[row + 1]]
+
+
+def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles in ascending order, at most ``MOST_COMMON``, and
+    how often each occurs."""
+
+    def run(batches):
+        for batch in batches:
+            own = list(_shingles(batch.column(0)))
+            found, n = np.unique(np.concatenate(own) if own else np.empty(0, np.uint64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], ["shingle", "n"])
+
+    counted = texts.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    common = stored(counted.where(F.col("n") >= COMMON_FROM).withColumn("level", F.floor(F.log2("n"))), "near_duplicates")
+    least, total = 64, 0
+    for level, count in sorted(common.groupBy("level").count().collect(), reverse=True):
+        total += count
+        if total > MOST_COMMON:
+            break
+        least = level
+    kept = common.where(F.col("level") >= least).select("shingle", "n").toPandas().sort_values("shingle")
+    return kept["shingle"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)
+
+
+def rarest(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray, similarity: float) -> np.ndarray:
+    """The rarest of one document's shingles, rarest first: as many as it takes to
+    share one with every document of at least ``similarity``.  Shingles that are
+    not in ``common`` count as equally rare."""
+    often = np.zeros(len(shingles), dtype=np.int64)
+    if len(common):
+        place = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        often = np.where(common[place] == shingles, counts[place], 0)
+    order = np.lexsort((shingles, often))
+    return shingles[order[: int((1 - similarity) * len(shingles) + 1e-6) + 1]]
+
+
+def _rare_buckets(texts: DataFrame, similarity: float, repeated: bool) -> DataFrame:
+    """One row per document and rare shingle that it shares with others; ``place``
+    counts the document's shingles that are rarer."""
+    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts))
+
+    def compute(column: pa.Array) -> list[pa.Array]:
+        own = [shingles.view(np.int64) for shingles in _shingles(column)]
+        rare = [rarest(shingles, *common.value, similarity) if len(shingles) else None for shingles in own]
+        return [pa.array([len(shingles) for shingles in own], pa.int64()), pa.array(rare, pa.list_(pa.int64()))]
+
+    fields = [StructField("shingles", LongType()), StructField("rare", ArrayType(LongType()))]
+    rare = stored(with_text_results(texts, compute, fields).drop("text"), "near_duplicates")
+    if repeated:
+        rare = rare.dropDuplicates(["doc_id", "rare"])
+    return _with_others(rare.select("doc_id", "shingles", F.posexplode("rare").alias("place", "shingle")), ["shingle"]).drop("n")
 
 
 def _left_open(met: DataFrame, measured: DataFrame, pool: DataFrame, reach: float) -> DataFrame:

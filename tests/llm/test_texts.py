@@ -12,7 +12,7 @@ import corpus_pipeline
 from fundlens.llm import decontamination as D
 from fundlens.llm import jobs, line_runs, mixture, packing
 from fundlens.llm.language import UNDETERMINED, fit_language_trees, predict_language
-from fundlens.llm.near_duplicates import FINE_PICKS, FINE_SKETCHES, aligned, duplicate_classes, order_sketches
+from fundlens.llm.near_duplicates import FINE_PICKS, FINE_SKETCHES, aligned, duplicate_classes, order_sketches, rarest
 from fundlens.llm.quality import fit_quality, score_quality
 from fundlens.llm.toxicity import ToxicityGrammar, cross_validated_loss, fit_toxicity, score_toxicity
 from tests.conftest import data_dir
@@ -118,6 +118,25 @@ def test_fine_sketches_miss_no_pair_at_the_least_similarity():
         assert (order_sketches(a, FINE_SKETCHES, FINE_PICKS) == order_sketches(b, FINE_SKETCHES, FINE_PICKS)).any()
 
 
+def test_near_copies_share_one_of_their_rarest_shingles_and_far_ones_none():
+    rng = np.random.default_rng(8)
+    base = rng.integers(0, 2**62, 100)
+    common = np.sort(base)
+    counts = rng.integers(8, 3000, 100)
+
+    def changed(places):
+        copy = base.copy()
+        copy[places] = rng.integers(0, 2**62, len(places))
+        return copy, rarest(copy, common, counts, 0.8)
+
+    for _ in range(200):
+        (a, rare_a), (b, rare_b) = changed(np.arange(5)), changed(rng.choice(100, 6, replace=False))
+        shared = len(np.intersect1d(a, b))
+        assert shared >= 89 and len(np.intersect1d(rare_a, rare_b))  # 0.8 at least
+        (_, rare_a), (_, rare_b) = changed(rng.choice(100, 25, replace=False)), changed(rng.choice(100, 25, replace=False))
+        assert not len(np.intersect1d(rare_a, rare_b))  # copies of one text, each with many changes of its own
+
+
 def test_alignment_counts_shingles_in_order():
     a, b = np.array([5, 3, 9, 7, 1], dtype=np.uint64), np.array([3, 5, 9, 1, 7], dtype=np.uint64)
     assert aligned(a, b, 5) == 3 and aligned(a, a, 1) == 5 and aligned(a, b + np.uint64(100), 5) == 0
