@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from fundlens.session import run_dir
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, **options: int) -> DataFrame:
     """``df`` written below the shared folder and read back: later steps
-    neither recompute it nor depend on the executor that made it."""
+    neither recompute it nor depend on the executor that made it.  ``options``
+    go to the Parquet writer."""
     folder = run_dir(df.sparkSession, job)
-    df.write.parquet(folder)
+    df.write.options(**options).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -47,6 +47,8 @@ BLOCK_DOCS = 1024
 BLOCK_CELLS = 1 << 25
 SLICE_BYTES = 1 << 22
 QUERY_TERMS = 20_000  # terms of all queries that search the index together
+BOUND_DOCS = 64  # documents of a block that are bounded at a time, a multiple of 8
+READ_BLOCKS = {"parquet.block.row.count.limit": 4}  # blocks that a task reads at once
 
 INDEX = (
     "doc_ids array<long>, lengths array<long>, slots int, most int, slices binary, "
@@ -154,21 +156,30 @@ class Queries:
         relative = self.relative_length(lengths)
         holding = np.bitwise_and.reduce(slices[slots_of(self.terms, 0, slots)], axis=1)
         held = np.flatnonzero(holding.any(axis=1))
-        worth = np.zeros((len(held) + 1, len(lengths)), dtype=np.int64)  # the last row stands for absent terms
         alive, holding, below = np.arange(len(held)), holding[held], 0
-        for level, reached in enumerate(LEVELS[LEVELS <= most]):
+        steps = []  # per level: the terms that reach it, in which documents, and what that adds
+        for level in range(int((LEVELS <= most).sum())):
             if level:
                 holding = holding & np.bitwise_and.reduce(slices[slots_of(self.terms[held[alive]], level, slots)], axis=1)
                 some = holding.any(axis=1)
                 alive, holding = alive[some], holding[some]
             highest = min(most, LEVELS[level + 1] - 1) if level + 1 < len(LEVELS) else most
             value = impact(np.int64(highest), relative)
-            worth[alive] += np.unpackbits(holding, axis=1, count=len(lengths)) * (value - below)
+            steps.append((alive, holding, value - below))
             below = value
-        worth[:-1] *= self.weights[held, None]
         place = np.full(len(self.terms), len(held))
         place[held] = np.arange(len(held))
-        return np.stack([worth[place[self.of(q)]].sum(axis=0) for q in range(len(self))])
+        places = [place[self.of(q)] for q in range(len(self))]
+        out = np.empty((len(self), len(lengths)), dtype=np.int64)
+        for first in range(0, len(lengths), BOUND_DOCS):
+            some = slice(first, min(first + BOUND_DOCS, len(lengths)))
+            worth = np.zeros((len(held) + 1, some.stop - first), dtype=np.int64)  # the last row stands for absent terms
+            for alive, holding, more in steps:
+                worth[alive] += np.unpackbits(holding[:, first // 8 : -(-some.stop // 8)], axis=1, count=some.stop - first) * more[some]
+            worth[:-1] *= self.weights[held, None]
+            for q, own in enumerate(places):
+                out[q, some] = worth[own].sum(axis=0)
+        return out
 
 
 def _bounded(index: DataFrame, queries: Queries, k: int) -> DataFrame:
@@ -268,7 +279,7 @@ def search(docs: DataFrame, items: DataFrame, k: int = 10, index: DataFrame | No
     ``items`` (``item_id``, ``text``) best.  ``index`` is a stored result of
     :func:`index_documents`; without it one is made."""
     spark = docs.sparkSession
-    index = stored(index_documents(docs), "lexical") if index is None else index
+    index = stored(index_documents(docs), "lexical", **READ_BLOCKS) if index is None else index
     documents, words = index.agg(F.sum("documents"), F.sum("words")).first()
     asked = stored(_item_terms(items).where(F.size("terms") > 0), "lexical")
     size = asked.agg(F.sum(F.size("terms"))).first()[0]

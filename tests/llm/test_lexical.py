@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -88,3 +89,18 @@ def test_bounds_never_fall_below_scores():
         assert (bounds >= exact[:, block["doc_ids"]]).all()
         over += ((bounds > 0) & (exact[:, block["doc_ids"]] == 0)).sum()
     assert over < 0.02 * exact.size
+
+
+def test_bounding_a_block_takes_little_memory():
+    rng = np.random.default_rng(6)
+    terms = np.sort(rng.integers(1, 1 << 63, size=4000, dtype=np.uint64))
+    slots, docs = 1 << 12, 1000
+    slices = rng.integers(0, 256, size=(slots, docs // 8), dtype=np.uint8) | np.uint8(0xEE)
+    members = rng.permutation(4000)
+    queries = lexical.Queries(terms, np.full(4000, 3), members, np.arange(0, 4001, 40), docs, docs * 50)
+    tracemalloc.start()
+    bounds = queries.bounds(np.full(docs, 50), slots, 2, slices.tobytes())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert bounds.shape == (100, docs) and bounds.any(axis=1).all()
+    assert peak < 4000 * docs * 8 / 2  # less than half of one number for each term and document
