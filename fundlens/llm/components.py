@@ -21,7 +21,7 @@ def components(links: DataFrame) -> DataFrame:
     """``(id, root)`` for every id that ``links`` (columns ``a``, ``b``)
     joins to a smaller one; ``root`` is the smallest id of its component.
 
-    Two steps alternate until nothing changes.  Each turns a node's links
+    Two steps alternate until every link leads straight to a root.  Each turns a node's links
     towards the smallest neighbour it knows: first those of its larger
     neighbours, then those of its smaller ones.  The number of links never
     grows, and a node's minimum is pre-aggregated before the shuffle, so a
@@ -31,12 +31,13 @@ def components(links: DataFrame) -> DataFrame:
         links.where("a <> b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root")).distinct(),
         "components",
     )
-    state = None
     while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("id", "root").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
+        ends = edges.select(F.explode(F.array(
+            F.struct("id", F.lit(1).alias("up"), F.lit(0).alias("down")), F.struct(F.col("root").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+        )).alias("e"))
+        roles = ends.groupBy("e.id").agg((F.sum("e.up") + F.max("e.down")).alias("roles"))
+        if (roles.agg(F.max("roles")).first()[0] or 0) <= 1:  # each id has one root, and no root has another
             return edges
-        state = now
         both = edges.union(edges.select("root", "id"))
         least = both.groupBy("id").agg(F.least("id", F.min("root")).alias("least"))
         larger = both.where("root > id").join(least, "id")

@@ -189,9 +189,9 @@ def _linked(texts: DataFrame, nodes: DataFrame, similarity: float, repeated: boo
     heaviest = F.min(F.struct((-F.col("company")).alias("order"), F.col("doc_id").alias("b"), F.col("shingles").alias("size_b")))
     centre = pool.groupBy(*BUCKET).agg(heaviest.alias("c")).select(*BUCKET, "c.b", "c.size_b")
     met = pool.join(centre, BUCKET).where("doc_id <> b").select(*BUCKET, F.col("doc_id").alias("a"), "b", _ratio().alias("ratio"))
+    met = stored(met, "near_duplicates")
     measured = compared(met, 2 * similarity - 1)
-    links = measured.where(F.col("distance") <= reach).select("a", "b")
-    labels = components(links)
+    labels = components(measured.where(F.col("distance") <= reach))
     left = stored(_left_open(met, measured, pool, reach), "near_duplicates")
 
     # then those that are still open meet others that share one of their rarest
@@ -220,8 +220,7 @@ def _linked(texts: DataFrame, nodes: DataFrame, similarity: float, repeated: boo
         )
         found = compared(met, similarity - 1e-9).where(F.col("distance") <= reach).select("a", "b")
         if not found.isEmpty():
-            links = links.union(found)
-            labels = components(links)
+            labels = components(labels.select(F.col("id").alias("a"), F.col("root").alias("b")).union(found))
         met_all = centre.select("shingle", F.col("b").alias("doc_id"))
         pool = stored(alive.join(met_all, ["shingle", "doc_id"], "left_anti").select(*pool.columns), "near_duplicates")
         centres *= 64
@@ -243,7 +242,7 @@ def _shared_buckets(nodes: DataFrame, repeated: bool) -> DataFrame:
     how many rows the node's buckets hold together."""
     once = nodes.dropDuplicates(["doc_id", "shingles", "sketches"]) if repeated else nodes
     pool = _with_others(once.select("doc_id", "shingles", F.posexplode("sketches").alias(*BUCKET)), BUCKET)
-    return pool.join(pool.groupBy("doc_id").agg(F.sum("n").alias("company")), "doc_id").drop("n")
+    return stored(pool.join(pool.groupBy("doc_id").agg(F.sum("n").alias("company")), "doc_id").drop("n"), "near_duplicates")
 
 
 def _with_others(pool: DataFrame, bucket: list[str]) -> DataFrame:

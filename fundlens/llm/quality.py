@@ -112,6 +112,12 @@ def believe(counts: dict[str, int], rounds: int = 100) -> dict[str, float]:
     return dict(zip(patterns, belief.tolist()))
 
 
+def _by_columns(measure, x: np.ndarray, parts: int = 32) -> np.ndarray:
+    """``measure`` of each column, taken of a part of them at a time: numpy copies
+    what it measures."""
+    return np.concatenate([measure(part, axis=0) for part in np.array_split(x, parts, axis=1)])
+
+
 class HashedScorer:
     """A linear model over the shares of hashed byte pairs and word repeats."""
 
@@ -140,15 +146,15 @@ class HashedScorer:
         ``target`` may hold good and bad in another proportion.  ``features``
         are scaled in place.  Texts that are all alike teach only that share."""
         odds = lambda share: np.log((share + 1e-3) / (1 - share + 1e-3))
-        if (features == features[0]).all():
+        if all(np.array_equal(row, features[0]) for row in features):
             self.weights[:], self.middle, self.bias = 0, 0.0, float(odds(good_share))
             return self
-        scale = 1 / (features.std(axis=0) + 1e-3)
+        scale = 1 / (_by_columns(np.std, features) + 1e-3)
         scale[-1] *= 10  # repeats are one column beside thousands of byte pairs
         x = np.multiply(features, scale, out=features)
         middle = x.mean(axis=0)
         w, b = np.zeros(x.shape[1], dtype=np.float32), 0.0
-        rate = 8 / max(float(x.var(axis=0).sum()), 1e-6)
+        rate = 8 / max(float(_by_columns(np.var, x).sum()), 1e-6)
         for _ in range(steps):
             gap = 1 / (1 + np.exp(-np.clip((x @ w - middle @ w) + b, -50, 50))) - target
             w -= rate * ((gap @ x - gap.sum() * middle) / len(x) + decay * w)
@@ -183,15 +189,19 @@ def fit_quality(docs: DataFrame, rows: int = SAMPLE_ROWS) -> HashedScorer:
     place = F.abs(F.xxhash64("doc_id", F.lit("quality")) % 1_000_000) / 1_000_000.0
     chosen = judged.join(F.broadcast(shares), "good").where(place < F.col("share")).select("doc_id", "belief", "good").distinct()
     texts = labelled_sample(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "good", rows)
-    features, target = [], []
-    for text, belief in texts.select(text_slice(), "belief").toLocalIterator():
-        data = np.frombuffer(text.encode(), dtype=np.uint8)
-        features.append(scorer.features(data, np.array([0, len(data)]))[0])
-        target.append(belief)
-    if not features:
+    target = []
+
+    def rows_of_features():
+        for text, belief in texts.select(text_slice(), "belief").toLocalIterator():
+            data = np.frombuffer(text.encode(), dtype=np.uint8)
+            target.append(belief)
+            yield scorer.features(data, np.array([0, len(data)]))[0]
+
+    features = np.fromiter(rows_of_features(), dtype=(np.float32, scorer.buckets + 1))
+    if not target:
         return scorer
     good_share = sum(n * b for n, b in zip(counts.values(), map(beliefs_of.get, counts))) / sum(counts.values())
-    return scorer.fit(np.array(features), np.array(target, dtype=np.float32), good_share)
+    return scorer.fit(features, np.array(target, dtype=np.float32), good_share)
 
 
 def score_quality(docs: DataFrame, scorer: HashedScorer, reject_below: float = REJECT_BELOW) -> DataFrame:

@@ -1,12 +1,14 @@
 """No document, language or column of the user's own gets lost."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
 import corpus_pipeline
 from fundlens.llm.language import fit_language_trees, predict_language
 from fundlens.llm.near_duplicates import SHINGLE, aligned, duplicate_classes, labelled
-from fundlens.llm.quality import fit_quality, score_quality
+from fundlens.llm.quality import HashedScorer, fit_quality, score_quality
 from fundlens.llm.textscan import Words, grams, text_slices
 from tests.conftest import data_dir
 
@@ -32,6 +34,16 @@ def test_equal_clean_texts_are_accepted(spark):
     assert score_quality(docs, fit_quality(docs)).where("accepted and quality between 0.5 and 1").count() == 5
 
 
+def test_a_quality_fit_copies_no_features():
+    features = np.random.default_rng(3).random((800, 4097), dtype=np.float32)
+    target = (features[:, 0] > 0.5).astype(np.float32)
+    tracemalloc.start()
+    scorer = HashedScorer().fit(features, target, steps=3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scorer.weights.any() and peak < features.nbytes / 4
+
+
 def test_pipeline_keeps_own_columns_and_odd_tables(spark, tmp_path):
     own = "quality string, n_words string, epoch int, position string, _key string, hit_items int, `a.b` int"
     rows = [(i, f"{CLEAN} Number {i} of many. " + " ".join(f"w{i}x{n}" for n in range(60)), "web", "q", "n", 77, "p", "k", 5, 6) for i in range(8)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fundlens.llm import decontamination as D
 from fundlens.llm import jobs, line_runs, mixture, packing
+from fundlens.llm.components import components
 from fundlens.llm.language import UNDETERMINED, fit_language_trees, predict_language
 from fundlens.llm.near_duplicates import FINE_PICKS, FINE_SKETCHES, aligned, duplicate_classes, order_sketches, rarest
 from fundlens.llm.quality import fit_quality, score_quality
@@ -97,6 +98,19 @@ def test_near_copies_share_a_class(spark):
     assert got == {i: family.index(f) for i, f in enumerate(family)}
 
 
+def test_linked_ids_share_the_smallest_one(spark):
+    rng = random.Random(4)
+    chain = [(i, i + 1) for i in range(100, 140)]
+    links = [*chain, *[(200, i) for i in range(201, 230)], *[(rng.randrange(300, 360), rng.randrange(300, 360)) for _ in range(45)], (7, 7)]
+    root = {i: i for link in links for i in link}
+    for _ in root:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    found = components(spark.createDataFrame(links, "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == sorted((i, r) for i, r in root.items() if i != r)
+    assert components(found.limit(0).toDF("a", "b")).count() == 0
+
+
 def test_one_of_each_document_stays_when_ids_repeat(spark):
     rng = random.Random(6)
     first, other, third = (invented(rng, 150, 100_000) for _ in range(3))
